@@ -19,6 +19,11 @@ def is_json_object(line: Column | str) -> Column:
     return F.json_object_keys(line).isNotNull() & line.rlike(r"\}\s*$")
 
 
+def is_json_object_sql(x: str) -> str:
+    """SQL form of :func:`is_json_object`."""
+    return f"(json_object_keys({x}) IS NOT NULL AND {x} rlike '[}}][ \\t\\r\\n]*$')"
+
+
 def json_fields(line: Column | str, keys: Iterable[str]) -> Column:
     """Read every key of the line as text in a single parse.
 

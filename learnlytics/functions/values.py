@@ -1,4 +1,10 @@
-"""Typing, masking and banding expressions."""
+"""Typing, masking and banding expressions.
+
+Each expression exists as SQL text (``*_sql``, taking the SQL text of its
+input) and as a :class:`Column` (taking a column name or SQL text).  Wide
+projections are built from the text and sent to Spark in one
+``selectExpr`` call rather than one call per sub-expression.
+"""
 
 from __future__ import annotations
 
@@ -6,73 +12,102 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(c: str) -> str:
+    # A plain name is quoted; anything else is taken as SQL text already.
+    return quote(c) if c.replace("_", "").isalnum() else c
 
 
-def lenient_int(text: Column | str) -> Column:
-    """A JSON number or numeric string as an int, the fraction truncated; NULL if not numeric.
+def lenient_int_sql(x: str, target: str = "int") -> str:
+    """SQL for a JSON number or numeric string as an integer, fraction truncated; NULL if not numeric.
 
     The text goes through a wide decimal first, so ``"7"``, ``" 7 "`` and
     ``"7.9"`` all give 7 where a direct cast to int would refuse ``"7.9"``.
     """
-    return _cast_via_decimal(_col(text), "int")
+    return f"try_cast(try_cast({x} as decimal(38,10)) as {target})"
 
 
-def lenient_long(text: Column | str) -> Column:
+def lenient_int(text: str) -> Column:
+    """Column form of :func:`lenient_int_sql`."""
+    return F.expr(lenient_int_sql(_text(text)))
+
+
+def lenient_long(text: str) -> Column:
     """As :func:`lenient_int`, as a 64-bit value (epoch milliseconds)."""
-    return _cast_via_decimal(_col(text), "bigint")
+    return F.expr(lenient_int_sql(_text(text), "bigint"))
+
 
+def lenient_decimal_sql(x: str, precision: int, scale: int) -> str:
+    """SQL for numeric text as a decimal rounded half up to ``scale`` places; NULL if not numeric or too large."""
+    return f"try_cast({x} as decimal({precision},{scale}))"
 
-def _cast_via_decimal(text: Column, target: str) -> Column:
-    return text.try_cast("decimal(38,10)").try_cast(target)
 
+def lenient_decimal(text: str, precision: int, scale: int) -> Column:
+    return F.expr(lenient_decimal_sql(_text(text), precision, scale))
 
-def lenient_decimal(text: Column | str, precision: int, scale: int) -> Column:
-    """Numeric text as a decimal rounded half up to ``scale`` places; NULL if not numeric or too large."""
-    return _col(text).try_cast(f"decimal({precision},{scale})")
 
+def utc_timestamp_sql(x: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> str:
+    """SQL for text in ``pattern`` read as a UTC time, whatever the session time zone; NULL if it does not parse."""
+    return f"try_to_timestamp(concat({x}, ' UTC'), '{pattern} z')"
 
-def utc_timestamp_text(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text in ``pattern`` read as a UTC time, whatever the session time zone; NULL if it does not parse."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit(" UTC")), F.lit(pattern + " z"))
 
+def utc_timestamp_text(text: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    return F.expr(utc_timestamp_sql(_text(text), pattern))
 
-def is_signed_integer_text(text: Column | str) -> Column:
-    """True for an optionally signed run of decimal digits with no spaces."""
-    return _col(text).rlike(r"^[+-]?[0-9]+$")
 
+def is_signed_integer_sql(x: str) -> str:
+    """SQL test for an optionally signed run of decimal digits with no spaces."""
+    return f"({x} rlike '^[+-]?[0-9]+$')"
 
-def mask_fullname(name: Column | str) -> Column:
+
+def is_signed_integer_text(text: str) -> Column:
+    return F.expr(is_signed_integer_sql(_text(text)))
+
+
+def mask_fullname_sql(x: str) -> str:
     """First character followed by ``xx``; an empty name gives ``xx``, NULL stays NULL."""
-    return F.concat(F.substring(_col(name), 1, 1), F.lit("xx"))
+    return f"concat(substring({x}, 1, 1), 'xx')"
 
 
-def mask_phone(phone: Column | str) -> Column:
+def mask_phone_sql(x: str) -> str:
     """Characters 1-3, five asterisks, characters 8-11; shorter than 11 characters becomes all asterisks."""
-    p = _col(phone)
-    return F.when(
-        F.length(p) >= 11,
-        F.concat(F.substring(p, 1, 3), F.lit("*****"), F.substring(p, 8, 4)),
-    ).otherwise(F.repeat(F.lit("*"), F.length(p)))
+    return (f"CASE WHEN length({x}) >= 11 THEN concat(substring({x}, 1, 3), '*****', substring({x}, 8, 4)) "
+            f"ELSE repeat('*', length({x})) END")
 
 
-def mask_password(password: Column | str) -> Column:
+def mask_password_sql(x: str) -> str:
     """Six asterisks; NULL stays NULL."""
-    return F.when(_col(password).isNotNull(), F.lit("******"))
+    return f"CASE WHEN {x} IS NOT NULL THEN '******' END"
+
+
+def mask_fullname(name: str) -> Column:
+    return F.expr(mask_fullname_sql(_text(name)))
+
+
+def mask_phone(phone: str) -> Column:
+    return F.expr(mask_phone_sql(_text(phone)))
+
+
+def mask_password(password: str) -> Column:
+    return F.expr(mask_password_sql(_text(password)))
 
 
 # Registration channel codes of the member log and their names.
 REGISTER_SOURCE_NAMES = {"1": "PC", "2": "Mobile", "3": "App", "4": "WeChat"}
 
 
-def decode_register_source(code: Column | str) -> Column:
+def decode_register_source_sql(x: str) -> str:
     """The channel name for a registration source code; anything else, NULL included, is ``other``."""
-    c = _col(code)
-    expr = None
-    for value, name in REGISTER_SOURCE_NAMES.items():
-        expr = F.when(c == value, name) if expr is None else expr.when(c == value, name)
-    return expr.otherwise("other")
+    whens = " ".join(f"WHEN {x} = '{code}' THEN '{name}'" for code, name in REGISTER_SOURCE_NAMES.items())
+    return f"CASE {whens} ELSE 'other' END"
+
+
+def decode_register_source(code: str) -> Column:
+    return F.expr(decode_register_source_sql(_text(code)))
 
 
 # Score bands of the paper reports: (lower bound, upper bound, label); the
@@ -80,32 +115,50 @@ def decode_register_source(code: Column | str) -> Column:
 SCORE_BANDS = [(0, 20, "0-20"), (20, 40, "20-40"), (40, 60, "40-60"), (60, 80, "60-80"), (80, 100, "80-100")]
 
 
-def score_segment(score: Column | str) -> Column:
+def score_segment_sql(x: str) -> str:
     """The band label of a score; scores outside [0, 100] and NULL give NULL."""
-    s = _col(score)
-    expr = None
+    whens = []
     for i, (low, high, label) in enumerate(SCORE_BANDS):
-        cond = (s >= low) & (s <= high) if i == 0 else (s > low) & (s <= high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+        lower = f"{x} >= {low}" if i == 0 else f"{x} > {low}"
+        whens.append(f"WHEN {lower} AND {x} <= {high} THEN '{label}'")
+    return f"CASE {' '.join(whens)} END"
+
 
+def score_segment(score: str) -> Column:
+    return F.expr(score_segment_sql(_text(score)))
 
-def partition_day_to_date(day: Column | str) -> Column:
+
+def partition_day_to_date(day: str) -> Column:
     """A ``yyyyMMdd`` partition day as a date; NULL when it is not a valid day."""
-    return F.try_to_date(_col(day), "yyyyMMdd")
+    return F.expr(f"try_to_date({_text(day)}, 'yyyyMMdd')")
 
 
-def utc_day_of(ts: Column | str) -> Column:
+def utc_day_of(ts: str) -> Column:
     """The UTC day of a timestamp as ``yyyyMMdd``, independent of the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyyMMdd")
+    return F.expr(f"date_format(to_utc_timestamp({_text(ts)}, current_timezone()), 'yyyyMMdd')")
 
 
-def play_seconds(ts: Column | str, te: Column | str) -> Column:
+def play_seconds_sql(ts: str, te: str) -> str:
     """Wall-clock seconds of a playback event: ``te - ts`` milliseconds over 1000, truncated toward zero."""
-    return _truncating_div(_col(te) - _col(ts), 1000)
+    return f"CAST(({te} - {ts}) div 1000 AS BIGINT)"
+
+
+def play_seconds(ts: str, te: str) -> Column:
+    return F.expr(play_seconds_sql(_text(ts), _text(te)))
 
 
-def _truncating_div(numerator: Column, divisor: int) -> Column:
-    # `%` keeps the dividend's sign, so subtracting it leaves an exact multiple
-    # of the divisor and the division below is exact.
-    return ((numerator - numerator % divisor) / divisor).cast("bigint")
+def round_half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """``numerator / denominator`` rounded half away from zero to ``places`` decimals, exactly.
+
+    Both sides are whole numbers; the rounding is done in integer arithmetic
+    (``(2 * 10**places * |n| + d) div (2 * d)``) so a large group never
+    suffers a double rounding.  NULL when the denominator is 0 or NULL.
+    """
+    scale = 10 ** places
+    n = numerator.cast("decimal(38,0)")
+    d = denominator.cast("decimal(38,0)")
+    top = F.abs(n) * F.lit(2 * scale) + d
+    bottom = d * F.lit(2)
+    quotient = (top - top % bottom) / bottom
+    signed = F.when(n < 0, -quotient).otherwise(quotient)
+    return F.when(d > 0, signed / F.lit(scale))

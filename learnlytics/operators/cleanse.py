@@ -1,27 +1,26 @@
 """Turning raw log lines into typed, cleaned rows.
 
 One spec-driven loader serves every cleaned table: keep the lines that are
-JSON objects, read each key as text, then type the text.  Nothing is
-deduplicated: a line shipped twice gives two rows.
+JSON objects, read each key as text in one parse, then type the text.
+Nothing is deduplicated: a line shipped twice gives two rows.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from learnlytics.functions import (
-    decode_register_source,
-    is_json_object,
-    json_fields,
-    lenient_decimal,
-    lenient_int,
-    mask_fullname,
-    mask_password,
-    mask_phone,
-    utc_timestamp_text,
+    decode_register_source_sql,
+    is_json_object_sql,
+    lenient_decimal_sql,
+    lenient_int_sql,
+    mask_fullname_sql,
+    mask_password_sql,
+    mask_phone_sql,
+    quote,
+    utc_timestamp_sql,
 )
 from learnlytics.sources.logs import LogSpec
 
@@ -33,70 +32,72 @@ class Cleaned(NamedTuple):
     quarantine: DataFrame
 
 
-def _typed(raw: Column, dtype: str, spec: LogSpec, name: str) -> Column:
+def _typed_sql(raw: str, dtype: str, spec: LogSpec, name: str) -> str:
     if dtype == "string":
         return raw
     if dtype == "int":
-        value = lenient_int(raw)
-        return F.coalesce(value, F.lit(0)) if spec.strict_ints else value
+        value = lenient_int_sql(raw)
+        return f"coalesce({value}, 0)" if spec.strict_ints else value
     if dtype.startswith("decimal"):
         precision, scale = (int(x) for x in dtype[len("decimal("):-1].split(","))
-        value = lenient_decimal(raw, precision, scale)
+        value = lenient_decimal_sql(raw, precision, scale)
         if name in spec.defaults:
-            value = F.when(raw.isNull(), F.lit(spec.defaults[name]).cast(dtype)).otherwise(value)
+            value = f"CASE WHEN {raw} IS NULL THEN CAST('{spec.defaults[name]}' AS {dtype}) ELSE {value} END"
         return value
     if dtype == "timestamp":
-        return utc_timestamp_text(raw)
+        return utc_timestamp_sql(raw)
     raise ValueError(f"unknown column type {dtype!r}")
 
 
-def _raw_value(by_key: dict[str, str], spec: LogSpec, name: str) -> Column:
-    cols = [F.col(by_key[k]) for k in spec.json_keys(name)]
-    return cols[0] if len(cols) == 1 else F.coalesce(*cols)
-
-
-def _derive(df: DataFrame, spec: LogSpec) -> DataFrame:
-    if spec.table == "dwd_member":
-        df = df.withColumns({
-            "fullname": mask_fullname("fullname"),
-            "phone": mask_phone("phone"),
-            "password": mask_password("password"),
-        })
-    if "regsourcename" in spec.derived:
-        df = df.withColumn("regsourcename", decode_register_source("regsource"))
-    return df
+def _output_sql(spec: LogSpec, name: str) -> str:
+    """The final expression of an output column over the typed columns."""
+    col = quote(name)
+    if spec.table == "dwd_member" and name == "fullname":
+        return mask_fullname_sql(col)
+    if spec.table == "dwd_member" and name == "phone":
+        return mask_phone_sql(col)
+    if spec.table == "dwd_member" and name == "password":
+        return mask_password_sql(col)
+    if name == "regsourcename" and name in spec.derived:
+        return decode_register_source_sql(quote("regsource"))
+    return col
 
 
 def clean_log(lines: DataFrame, spec: LogSpec) -> Cleaned:
     """Type the lines of one log into the rows of ``spec.table``.
 
     ``lines`` has a ``line`` column.  With strict ints, a line whose int field
-    holds non-numeric text goes to quarantine instead of the table.
+    holds non-numeric text goes to quarantine instead of the table.  Each
+    projection is one ``selectExpr`` of SQL text.
     """
     keys = list(dict.fromkeys(k for name, _ in spec.read_columns for k in spec.json_keys(name)))
-    fields = [f"_k{i}" for i in range(len(keys))]
-    parsed = lines.where(is_json_object("line")).select("line", json_fields("line", keys).alias(*fields))
-    by_key = dict(zip(keys, fields))
-    raw = {name: _raw_value(by_key, spec, name) for name, _ in spec.read_columns}
-    typed = {name: _typed(raw[name], dtype, spec, name).alias(name) for name, dtype in spec.read_columns}
+    fields = {k: f"_k{i}" for i, k in enumerate(keys)}
+    key_list = ", ".join("'" + k.replace("'", "\\'") + "'" for k in keys)
+    parsed = lines.where(is_json_object_sql("line")).selectExpr(
+        "line", f"json_tuple(line, {key_list}) AS ({', '.join(fields.values())})"
+    )
+
+    def raw(name: str) -> str:
+        cols = [fields[k] for k in spec.json_keys(name)]
+        return cols[0] if len(cols) == 1 else f"coalesce({', '.join(cols)})"
+
+    typed = [f"{_typed_sql(raw(n), t, spec, n)} AS {quote(n)}" for n, t in spec.read_columns]
+    outputs = [f"{_output_sql(spec, n)} AS {quote(n)}" for n in spec.names]
 
-    int_cols = [name for name, dtype in spec.read_columns if dtype == "int"]
+    int_cols = [n for n, t in spec.read_columns if t == "int"]
     if spec.strict_ints and int_cols:
-        bad_fields = F.filter(
-            F.array(*(F.when(raw[c].isNotNull() & lenient_int(raw[c]).isNull(), F.lit(c)) for c in int_cols)),
-            lambda x: x.isNotNull(),
+        flags = ", ".join(
+            f"CASE WHEN {raw(c)} IS NOT NULL AND {lenient_int_sql(raw(c))} IS NULL THEN '{c}' END" for c in int_cols
         )
-        flagged = parsed.select("line", *typed.values(), bad_fields.alias("_bad"))
-        rows = flagged.where(F.size("_bad") == 0).drop("line", "_bad")
-        quarantine = flagged.where(F.size("_bad") > 0).select(
-            F.lit(spec.table).alias("table_name"),
-            "line",
-            F.concat(F.lit("non-numeric int field: "), F.array_join("_bad", ",")).alias("reason"),
+        flagged = parsed.selectExpr("line", *typed, f"filter(array({flags}), f -> f IS NOT NULL) AS _bad")
+        rows = flagged.where("size(_bad) = 0").selectExpr(*outputs)
+        quarantine = flagged.where("size(_bad) > 0").selectExpr(
+            f"'{spec.table}' AS table_name", "line",
+            "concat('non-numeric int field: ', array_join(_bad, ',')) AS reason",
         )
     else:
-        rows = parsed.select(*typed.values())
-        quarantine = parsed.where(F.lit(False)).select(
-            F.lit(spec.table).alias("table_name"), "line", F.lit(None).cast("string").alias("reason")
+        rows = parsed.selectExpr(*typed).selectExpr(*outputs)
+        quarantine = parsed.where("false").selectExpr(
+            f"'{spec.table}' AS table_name", "line", "CAST(NULL AS STRING) AS reason"
         )
-    rows = _derive(rows, spec).select(*spec.names)
     return Cleaned(rows, quarantine)

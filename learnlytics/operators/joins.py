@@ -21,6 +21,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -
     return F.broadcast(df) if within else df
 
 
+def broadcast_within(df: DataFrame, row_bound: int | None, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a known upper bound on its rows is at most ``max_rows``.
+
+    A dimension table derived from a log by filtering, typing or grouping on
+    its own key never has more rows than the log has lines, so the line
+    count (see :func:`learnlytics.sources.logs.log_line_counts`) bounds it
+    without running the dimension's plan.  Without a bound the table is
+    counted instead.
+    """
+    if row_bound is None:
+        return bounded_broadcast(df, max_rows)
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def first_by_order(order: list, values: list) -> F.Column:
     """The ``values`` of the row that sorts first by ``order``, NULLs last, as a struct.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions import partition_day_to_date
-from learnlytics.operators.joins import bounded_broadcast, first_by_order
+from learnlytics.operators.joins import broadcast_within, first_by_order
 
 # Columns of the member wide table, in order.
 MEMBER_WIDE_COLUMNS = [
@@ -56,6 +56,7 @@ def member_wide(
     website: DataFrame,
     payments: DataFrame,
     vip: DataFrame,
+    row_bounds: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per member, site and day with registration, advert, website, payments and VIP tier.
 
@@ -71,20 +72,25 @@ def member_wide(
     join multiplies tiers rather than individual payments; the sums are the
     same because every joined row of a payment group contributes the group's
     total once.  The advert, website and tier dimensions are broadcast when
-    their size allows.
+    their size allows: ``row_bounds`` may give upper bounds on their rows
+    under the keys ``ad``, ``website`` and ``vip``; a dimension without one
+    is counted.
     """
+    bounds = row_bounds or {}
     reg = regtype.select(
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"), "domain",
         "isranreg", "regsource", "regsourcename", "websiteid",
     )
-    ads = bounded_broadcast(ad.select(F.col("adid").alias("_adid"), F.col("dn").alias("_ad_dn"), "adname"))
-    sites = bounded_broadcast(website.select(
+    ads = broadcast_within(
+        ad.select(F.col("adid").alias("_adid"), F.col("dn").alias("_ad_dn"), "adname"), bounds.get("ad"))
+    sites = broadcast_within(website.select(
         "siteid", F.col("dn").alias("_site_dn"), "sitename", "siteurl",
         F.col("delete").alias("site_delete"), F.col("createtime").alias("site_createtime"),
         F.col("creator").alias("site_creator"),
-    ))
-    tiers = bounded_broadcast(
-        vip_tiers(vip).withColumnRenamed("vip_id", "_tier_id").withColumnRenamed("dn", "_tier_dn")
+    ), bounds.get("website"))
+    tiers = broadcast_within(
+        vip_tiers(vip).withColumnRenamed("vip_id", "_tier_id").withColumnRenamed("dn", "_tier_dn"),
+        bounds.get("vip"),
     )
     pay_groups = payments.groupBy("uid", "dn", F.col("vip_id").alias("_pay_vip")).agg(
         F.sum(payment_amount("paymoney")).alias("_amount")
@@ -116,15 +122,16 @@ def member_wide(
     )
 
 
-def member_daily_payments(payments: DataFrame, vip: DataFrame) -> DataFrame:
+def member_daily_payments(payments: DataFrame, vip: DataFrame, vip_bound: int | None = None) -> DataFrame:
     """Per member, site and day: that day's payments with a known VIP tier.
 
     Payments INNER tier on ``vip_id, dn`` (unknown tiers drop out);
     ``paymoney`` sums the parseable amounts (NULL if none), ``vip_level`` is
     the highest tier name as text, and the range opens that day and stays
-    open.
+    open.  The tier table is broadcast when ``vip_bound`` (or a count) shows
+    it small.
     """
-    tiers = bounded_broadcast(vip.select(F.col("vip_id"), F.col("dn"), "vip_level"))
+    tiers = broadcast_within(vip.select(F.col("vip_id"), F.col("dn"), "vip_level"), vip_bound)
     joined = payments.select("uid", "dn", "dt", "vip_id", payment_amount("paymoney").alias("amount")).join(
         tiers, ["vip_id", "dn"], "inner"
     )

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from learnlytics.operators import history, members
 from learnlytics.plans.warehouse import cleaned
 from learnlytics.session import new_run_dir
+from learnlytics.sources.logs import RawLogs
 from learnlytics.sinks import read_table, replace_partitions, replace_table
 
 
 def member_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member wide table computed from the raw member and dimension logs."""
-    c = {t: cleaned(spark, data_dir, t).rows for t in (
+    logs = RawLogs(spark, data_dir)
+    c = {t: cleaned(logs, t).rows for t in (
         "dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_base_website", "dwd_pcentermempaymoney",
         "dwd_vip_level")}
+    bounds = {role: logs.bound(t) for role, t in (
+        ("ad", "dwd_base_ad"), ("website", "dwd_base_website"), ("vip", "dwd_vip_level"))}
     return members.member_wide(
         c["dwd_member"], c["dwd_member_regtype"], c["dwd_base_ad"], c["dwd_base_website"],
-        c["dwd_pcentermempaymoney"], c["dwd_vip_level"],
+        c["dwd_pcentermempaymoney"], c["dwd_vip_level"], bounds,
     )
 
 
@@ -35,8 +39,10 @@ def dws_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = RawLogs(spark, data_dir)
     return members.member_daily_payments(
-        cleaned(spark, data_dir, "dwd_pcentermempaymoney").rows, cleaned(spark, data_dir, "dwd_vip_level").rows
+        cleaned(logs, "dwd_pcentermempaymoney").rows, cleaned(logs, "dwd_vip_level").rows,
+        logs.bound("dwd_vip_level"),
     )
 
 

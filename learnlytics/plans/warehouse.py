@@ -22,28 +22,27 @@ from learnlytics.sources.logs import (
     QUIZ_TABLES,
     SALES_TABLES,
     SPECS,
+    RAW_LOG_TABLES,
     LogSpec,
-    read_log_lines,
-    read_raw_logs,
+    RawLogs,
     scan_json_lines as _scan_json_lines,
 )
-from learnlytics.sources.logs import RAW_LOG_TABLES
 
 
-def cleaned(spark: SparkSession, data_dir: str, table: str) -> Cleaned:
+def cleaned(logs: RawLogs, table: str) -> Cleaned:
     """The cleaned rows of ``table`` straight from its raw log, without writing."""
     spec = SPECS[table]
-    return clean_log(read_log_lines(spark, data_dir, spec), spec)
+    return clean_log(logs.lines(spec), spec)
 
 
-def load_table(spark: SparkSession, data_dir: str, spec: LogSpec, warehouse: str) -> DataFrame:
+def load_table(logs: RawLogs, spec: LogSpec, warehouse: str) -> DataFrame:
     """Parse one log into its table below ``warehouse`` and return the written table.
 
     Fact tables replace the days and sites being loaded; dimensions without a
     day replace their current state.  Quarantined lines go to
     ``_quarantine/<table>``.
     """
-    result = clean_log(read_log_lines(spark, data_dir, spec), spec)
+    result = clean_log(logs.lines(spec), spec)
     path = f"{warehouse}/{spec.table}"
     if "dt" in spec.partition_by:
         replace_partitions(result.rows, path, spec.partition_by)
@@ -51,11 +50,11 @@ def load_table(spark: SparkSession, data_dir: str, spec: LogSpec, warehouse: str
         replace_table(result.rows, path, spec.partition_by)
     if spec.strict_ints:
         append_partitions(result.quarantine, f"{warehouse}/_quarantine/{spec.table}", ())
-    return read_table(spark, path, result.rows.schema)
+    return read_table(logs.spark, path, result.rows.schema)
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return load_table(spark, data_dir, SPECS[table], new_run_dir(spark, table))
+    return load_table(RawLogs(spark, data_dir), SPECS[table], new_run_dir(spark, table))
 
 
 def partition_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,7 +74,8 @@ def partition_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], warehouse: str) -> DataFrame:
     """Load several cleaned tables and report the rows written per partition."""
-    written = {t: load_table(spark, data_dir, SPECS[t], warehouse) for t in tables}
+    logs = RawLogs(spark, data_dir)
+    written = {t: load_table(logs, SPECS[t], warehouse) for t in tables}
     return partition_counts(written)
 
 
@@ -89,36 +89,42 @@ def quiz_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tables(spark, data_dir, QUIZ_TABLES, new_run_dir(spark, "quiz_warehouse_load"))
 
 
-def load_bucketed(spark: SparkSession, data_dir: str, spec: LogSpec, warehouse: str) -> DataFrame:
-    """Load cart or payment lines into a table bucketed on ``orderid`` and return it."""
-    rows = clean_log(read_log_lines(spark, data_dir, spec), spec).rows
-    name = f"{spec.table}_{abs(hash(warehouse)) % 10**8}"
+def load_bucketed(logs: RawLogs, spec: LogSpec, warehouse: str) -> DataFrame:
+    """Load cart or payment lines into a table bucketed on ``orderid`` and return it.
+
+    The catalog name carries the run folder's suffix so that runs do not
+    replace each other's tables.
+    """
+    rows = clean_log(logs.lines(spec), spec).rows
+    name = f"{spec.table}_{warehouse.rsplit('-', 1)[-1]}"
     write_bucketed(rows, name, f"{warehouse}/{spec.table}")
-    return spark.table(name).select(*spec.names)
+    return logs.spark.table(name).select(*spec.names)
 
 
 def sink_bucketed_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order payments in ``dwd_course_pay_cluster``: by day and site, 10 buckets on ``orderid``."""
-    return load_bucketed(spark, data_dir, BUCKETED_PAY_SPEC, new_run_dir(spark, "sink_bucketed_pay"))
+    return load_bucketed(RawLogs(spark, data_dir), BUCKETED_PAY_SPEC, new_run_dir(spark, "sink_bucketed_pay"))
 
 
 def sink_bucketed_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart lines in ``dwd_course_shopping_cart_cluster``: by day and site, 10 buckets on ``orderid``."""
-    return load_bucketed(spark, data_dir, BUCKETED_CART_SPEC, new_run_dir(spark, "sink_bucketed_cart"))
+    return load_bucketed(RawLogs(spark, data_dir), BUCKETED_CART_SPEC, new_run_dir(spark, "sink_bucketed_cart"))
 
 
 def sales_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales load: course, cart and payment tables, plain and bucketed."""
     warehouse = new_run_dir(spark, "sales_warehouse_load")
-    written = {t: load_table(spark, data_dir, SPECS[t], warehouse) for t in SALES_TABLES}
-    written["dwd_course_pay_cluster"] = load_bucketed(spark, data_dir, BUCKETED_PAY_SPEC, warehouse)
-    written["dwd_course_shopping_cart_cluster"] = load_bucketed(spark, data_dir, BUCKETED_CART_SPEC, warehouse)
+    logs = RawLogs(spark, data_dir)
+    written = {t: load_table(logs, SPECS[t], warehouse) for t in SALES_TABLES}
+    written["dwd_course_pay_cluster"] = load_bucketed(logs, BUCKETED_PAY_SPEC, warehouse)
+    written["dwd_course_shopping_cart_cluster"] = load_bucketed(logs, BUCKETED_CART_SPEC, warehouse)
     return partition_counts(written)
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the four raw log tables that is one JSON object, with its table and log."""
-    return _scan_json_lines({t: read_raw_logs(spark, data_dir, t) for t in RAW_LOG_TABLES})
+    logs = RawLogs(spark, data_dir)
+    return _scan_json_lines({t: logs.table(t) for t in RAW_LOG_TABLES})
 
 
 def dwd_member(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -275,3 +275,49 @@ def scan_json_lines(raw: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def log_line_counts(spark: SparkSession, data_dir: str, tables=(DIMENSION_LOGS, MEMBER_LOGS, ORDER_LOGS)) -> dict[str, int]:
+    """Lines per log file across the raw tables, in one pass over the ``log`` column only.
+
+    A table loaded from one log has at most that many rows, and so has any
+    table grouped on its own keys; these counts are the size bounds that
+    decide which dimensions may be broadcast.
+    """
+    frames = [spark.read.parquet(table_path(data_dir, t)).select("log") for t in tables]
+    logs = frames[0]
+    for f in frames[1:]:
+        logs = logs.unionByName(f)
+    return {r["log"]: r["count"] for r in logs.groupBy("log").count().collect()}
+
+
+class RawLogs:
+    """The raw log tables below one data folder, each read once per job.
+
+    Jobs that load several tables from one raw table share the read, so its
+    files are listed once; line counts are computed once too.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
+        self._line_counts: dict[str, int] | None = None
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_raw_logs(self.spark, self.data_dir, name)
+        return self._tables[name]
+
+    def lines(self, spec: LogSpec) -> DataFrame:
+        """The lines of one log file; the filter on ``log`` is pushed into the Parquet scan."""
+        return self.table(spec.source).where(F.col("log") == spec.log).select("line")
+
+    def line_counts(self) -> dict[str, int]:
+        if self._line_counts is None:
+            self._line_counts = log_line_counts(self.spark, self.data_dir)
+        return self._line_counts
+
+    def bound(self, table: str) -> int:
+        """An upper bound on the rows of ``table`` and of anything grouped from it on its keys."""
+        return self.line_counts().get(SPECS[table].log, 0)
