@@ -50,7 +50,8 @@ def _on_course(extra: Column | None = None) -> Column:
     return cond if extra is None else cond & extra
 
 
-_ON_PAY = (F.col("orderid") == F.col("_oid")) & (F.col("dt") == F.col("_pdt")) & (F.col("dn") == F.col("_pdn"))
+def _on_pay() -> Column:
+    return (F.col("orderid") == F.col("_oid")) & (F.col("dt") == F.col("_pdt")) & (F.col("dn") == F.col("_pdn"))
 
 
 def salecourse_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, course_bound: int | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def salecourse_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, course
     courses = broadcast_within(_course(course), course_bound)
     return (
         _cart(cart).join(courses, _on_course(), "left")
-        .join(_pay(pay), _ON_PAY, "left")
+        .join(_pay(pay), _on_pay(), "left")
         .select(*SALE_DETAIL_COLUMNS)
     )
 
@@ -91,7 +92,7 @@ def salted_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, salts: int
     joined = salted_cart.join(
         salted_course.hint("shuffle_hash"), _on_course(F.col("_salt") == F.col("_csalt")), "left"
     )
-    return joined.join(_pay(pay), _ON_PAY, "left").select(*SALE_DETAIL_COLUMNS)
+    return joined.join(_pay(pay), _on_pay(), "left").select(*SALE_DETAIL_COLUMNS)
 
 
 def bucketed_detail(course: DataFrame, bucketed_cart: DataFrame, bucketed_pay: DataFrame,
@@ -106,7 +107,7 @@ def bucketed_detail(course: DataFrame, bucketed_cart: DataFrame, bucketed_pay: D
     """
     courses = broadcast_within(_course(course), course_bound)
     return (
-        _cart(bucketed_cart).join(_pay(bucketed_pay), _ON_PAY, "left")
+        _cart(bucketed_cart).join(_pay(bucketed_pay), _on_pay(), "left")
         .join(courses, _on_course(), "left")
         .select(*SALE_DETAIL_COLUMNS)
     )

@@ -1,0 +1,88 @@
+"""Serving tables kept current by stream jobs.
+
+A serving table is a Parquet folder with one complete version per applied
+micro-batch (``version-<batch id>``) and a commit marker per version
+(``_commits/<batch id>``), written after the version itself.  Readers take
+the highest committed version, so they never see a half-written one; a
+batch replayed after a failure finds its version committed and is skipped,
+so results are never counted twice.  Spark refuses to overwrite a table it
+is reading, which is why every batch writes a new version rather than
+rewriting the current one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from learnlytics.sinks import COMPRESSION
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Join condition matching ``keys`` with NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+class ServingTable:
+    """One serving table below ``path`` with the given schema."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self._version: int | None = None
+
+    def version(self) -> int:
+        """The highest committed batch id, or -1 before the first commit."""
+        if self._version is None:
+            try:
+                marks = self.spark.read.text(f"{self.path}/_commits/*").agg(F.max(F.col("value").cast("long")))
+                found = marks.first()[0]
+            except AnalysisException:
+                found = None
+            self._version = -1 if found is None else int(found)
+        return self._version
+
+    def read(self) -> DataFrame:
+        """The current version (empty before the first commit)."""
+        v = self.version()
+        if v < 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version-{v:012d}")
+
+    def applied(self, batch_id: int) -> bool:
+        return self.version() >= batch_id
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as the version of ``batch_id``, then mark it committed."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").option("compression", COMPRESSION).parquet(
+            f"{self.path}/version-{batch_id:012d}")
+        self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{self.path}/_commits/{batch_id:012d}")
+        self._version = batch_id
+
+    def fold(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by ``step(current)`` as the version of ``batch_id``, once per batch."""
+        if not self.applied(batch_id):
+            self.commit(step(self.read()), batch_id)
+
+    def upsert(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the rows whose ``keys`` appear in ``rows`` and add the new keys, once per batch."""
+        def step(current: DataFrame) -> DataFrame:
+            kept = current.join(rows.select(*keys), null_safe_on(current, rows, keys), "left_anti")
+            return kept.unionByName(rows.select(*self.schema.fieldNames()))
+        self.fold(batch_id, step)
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``, once per batch."""
+        self.fold(batch_id, lambda _current: rows)
+
+
+def read_serving_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The current version of a serving table."""
+    return ServingTable(spark, path, schema).read()
