@@ -10,6 +10,9 @@ the micro-batch and the touched keys; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +46,30 @@ class StreamJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    @staticmethod
+    def together(*steps: Callable[[], None]) -> None:
+        """Run independent folds as concurrent Spark jobs and wait for all of them.
+
+        Each fold reads and writes its own table, so their jobs can share the
+        cluster at once instead of queueing one after another.
+        """
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
+
     def _guarded(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        self._cached: list[DataFrame] = []
         try:
             self.handle(batch, batch_id)
         finally:
-            batch.unpersist()
+            for df in self._cached:
+                df.unpersist()
+
+    def cache(self, df: DataFrame) -> DataFrame:
+        """Cache a micro-batch's cleaned events for the folds that share them; released after the batch."""
+        df = df.persist()
+        self._cached.append(df)
+        return df
 
     def start(self, messages: DataFrame, checkpoint: str | None = None, trigger: dict | None = None,
               ) -> StreamingQuery:
@@ -78,12 +99,14 @@ class RegisterJob(StreamJob):
             "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        ev = events.clean_register_events(batch)
-        self.totals.fold(batch_id, lambda cur: activity.merge_running_totals(
-            cur, activity.register_counts(ev), ["app_name"]))
-        self.windows.fold(batch_id, lambda cur: activity.merge_running_totals(
-            cur, activity.register_window_counts(ev, self.window, self.slide),
-            ["window_start", "window_end", "app_name"]))
+        ev = self.cache(events.clean_register_events(batch))
+        self.together(
+            lambda: self.totals.fold(batch_id, lambda cur: activity.merge_running_totals(
+                cur, activity.register_counts(ev), ["app_name"])),
+            lambda: self.windows.fold(batch_id, lambda cur: activity.merge_running_totals(
+                cur, activity.register_window_counts(ev, self.window, self.slide),
+                ["window_start", "window_end", "app_name"])),
+        )
 
 
 class AnswerJob(StreamJob):
@@ -103,12 +126,15 @@ class AnswerJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         parsed = events.clean_answer_events(batch)
-        self.quarantine(parsed.quarantine, batch_id)
-        ev = parsed.rows
+        ev = self.cache(parsed.rows)
         key = activity.POINT_KEY
-        self.history.fold(batch_id, lambda cur: activity.merge_point_sets(cur, activity.point_question_sets(ev)))
-        self.attempts.fold(batch_id, lambda cur: activity.merge_sums(
-            cur, activity.point_attempts(ev), key, sums=["qz_sum", "qz_istrue"], minimums=["createtime"]))
+        self.together(
+            lambda: self.quarantine(parsed.quarantine, batch_id),
+            lambda: self.history.fold(
+                batch_id, lambda cur: activity.merge_point_sets(cur, activity.point_question_sets(ev))),
+            lambda: self.attempts.fold(batch_id, lambda cur: activity.merge_sums(
+                cur, activity.point_attempts(ev), key, sums=["qz_sum", "qz_istrue"], minimums=["createtime"])),
+        )
         touched = ev.select(*key).distinct()
         mastery = activity.point_mastery(
             self.history.read().join(touched, key, "left_semi"),
@@ -133,15 +159,20 @@ class PageJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         parsed = events.clean_page_events(batch)
-        self.quarantine(parsed.quarantine, batch_id)
-        ev = parsed.rows
+        ev = self.cache(parsed.rows)
         located = geo.with_province(ev, self.ip_blocks, self.blocks_bound)
-        self.paths.fold(batch_id, lambda cur: activity.merge_running_totals(
-            cur, activity.page_path_counts(ev), activity.PATH_KEY))
-        self.pages.replace(batch_id, activity.page_jump_rates(activity.page_totals(self.paths.read())))
-        self.provinces.fold(batch_id, lambda cur: activity.merge_running_totals(
-            cur, activity.province_counts(located), ["province"]))
-        self.top.replace(batch_id, activity.top_provinces(self.provinces.read()))
+
+        def pages() -> None:
+            self.paths.fold(batch_id, lambda cur: activity.merge_running_totals(
+                cur, activity.page_path_counts(ev), activity.PATH_KEY))
+            self.pages.replace(batch_id, activity.page_jump_rates(activity.page_totals(self.paths.read())))
+
+        def provinces() -> None:
+            self.provinces.fold(batch_id, lambda cur: activity.merge_running_totals(
+                cur, activity.province_counts(located), ["province"]))
+            self.top.replace(batch_id, activity.top_provinces(self.provinces.read()))
+
+        self.together(lambda: self.quarantine(parsed.quarantine, batch_id), pages, provinces)
 
 
 class LearnJob(StreamJob):
@@ -164,25 +195,30 @@ class LearnJob(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         parsed = events.clean_learn_events(batch)
-        self.quarantine(parsed.quarantine, batch_id)
-        ev = parsed.rows
+        ev = self.cache(parsed.rows)
         key = activity.VIDEO_KEY
-        touched = ev.select(*key).distinct()
+        touched = self.cache(ev.select(*key).distinct())
         # Ranges seen before this batch; read before the ranges move on.
         seen = self.intervals.read().join(touched, key, "left_semi")
         increments = activity.playback_totals(ev, key).join(activity.effective_time(ev, seen), key)
-        self.totals.fold(batch_id, lambda cur: activity.merge_sums(
-            cur, increments, key, sums=["totaltime", "effecttime"]))
-        self.ranges.fold(batch_id, lambda cur: activity.merge_range_ends(cur, activity.range_ends(ev)))
-        merged = activity.merged_intervals(self.ranges.read().join(touched, key, "left_semi"))
-        self.intervals.upsert(batch_id, merged, key)
-        detail = self.totals.read().join(touched, key, "left_semi").join(
-            activity.complete_time(self.intervals.read().join(touched, key, "left_semi")), key)
-        self.detail.upsert(batch_id, detail, key)
-        for dim, table in self.dimensions.values():
-            table.fold(batch_id, lambda cur, dim=dim: activity.merge_sums(
+
+        def videos() -> None:
+            self.totals.fold(batch_id, lambda cur: activity.merge_sums(
+                cur, increments, key, sums=["totaltime", "effecttime"]))
+            self.ranges.fold(batch_id, lambda cur: activity.merge_range_ends(cur, activity.range_ends(ev)))
+            merged = activity.merged_intervals(self.ranges.read().join(touched, key, "left_semi"))
+            self.intervals.upsert(batch_id, merged, key)
+            detail = self.totals.read().join(touched, key, "left_semi").join(
+                activity.complete_time(self.intervals.read().join(touched, key, "left_semi")), key)
+            self.detail.upsert(batch_id, detail, key)
+
+        def dimension(dim: str, table: ServingTable) -> Callable[[], None]:
+            return lambda: table.fold(batch_id, lambda cur: activity.merge_sums(
                 cur, activity.playback_totals(ev, [dim]), [dim], sums=["totaltime"]))
 
+        self.together(lambda: self.quarantine(parsed.quarantine, batch_id), videos,
+                      *[dimension(dim, table) for dim, table in self.dimensions.values()])
+
 
 def archive_stream(topics: dict[str, DataFrame]) -> DataFrame:
     """Messages of several topics as ``value, topic, dt``; ``dt`` is the UTC day of the message time."""
