@@ -387,3 +387,16 @@ def scorer_details(answers: DataFrame, dims: QuizDims) -> DataFrame:
         .join(question, ["questionid", *DAY_SITE])
         .select(*SCORER_COLUMNS)
     )
+
+
+# How each report is presented: its sort order, as SQL ORDER BY items.
+REPORT_ORDER = {
+    "ads_paper_avgtimeandscore": ["avgscore DESC NULLS LAST", "avgspendtime DESC NULLS LAST"],
+    "ads_paper_scoresegment_user": ["paperviewid", "score_segment"],
+    "ads_user_question_detail": ["errcount DESC"],
+}
+
+
+def ordered_report(df: DataFrame, report: str) -> DataFrame:
+    """The report in its presentation order (reports are small: one row per paper or question and day)."""
+    return df.orderBy(*[F.expr(o) for o in REPORT_ORDER[report]]) if report in REPORT_ORDER else df

@@ -113,7 +113,8 @@ def ads_register_viplevelnum(spark: SparkSession, data_dir: str) -> DataFrame:
 def ads_register_top3memberpay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-paying members per member level, day and site."""
     report = members.top_payers(member_wide_table(spark, data_dir))
-    return write_report(report, new_run_dir(spark, "ads_register_top3memberpay"), "ads_register_top3memberpay")
+    written = write_report(report, new_run_dir(spark, "ads_register_top3memberpay"), "ads_register_top3memberpay")
+    return written.orderBy("dt", "dn", "memberlevel", "rownum")
 
 
 def member_ads_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def dws_user_paper_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ads_paper_avgtimeandscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average score and time spent per paper version, day and site."""
-    return _write("ads_paper_avgtimeandscore", quiz.paper_avg_time_and_score(weighted_answers(spark, data_dir)))
+    report = _write("ads_paper_avgtimeandscore", quiz.paper_avg_time_and_score(weighted_answers(spark, data_dir)))
+    return quiz.ordered_report(report, "ads_paper_avgtimeandscore")
 
 
 def ads_paper_maxdetail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def ads_paper_maxdetail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ads_paper_scoresegment_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids per paper version and score band."""
-    return _write("ads_paper_scoresegment_user", quiz.paper_score_segment_users(weighted_answers(spark, data_dir)))
+    report = _write("ads_paper_scoresegment_user", quiz.paper_score_segment_users(weighted_answers(spark, data_dir)))
+    return quiz.ordered_report(report, "ads_paper_scoresegment_user")
 
 
 def ads_user_paper_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,8 @@ def ads_user_paper_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ads_user_question_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong and right counts and error rate per question, day and site."""
-    return _write("ads_user_question_detail", quiz.question_error_detail(weighted_answers(spark, data_dir)))
+    report = _write("ads_user_question_detail", quiz.question_error_detail(weighted_answers(spark, data_dir)))
+    return quiz.ordered_report(report, "ads_user_question_detail")
 
 
 def ads_top3_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:

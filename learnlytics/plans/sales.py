@@ -78,3 +78,17 @@ def salecourse_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     with bucket_joins_on_leading_key(spark):
         detail = sales.bucketed_detail(course, cart, pay, course_bound=logs.bound("dwd_sale_course"))
         return write_report(detail, warehouse, "dws_salecourse_detail")
+
+
+# The sales wide table's join strategies, by name.
+STRATEGIES = {
+    "auto": dws_salecourse_detail,
+    "broadcast": salecourse_broadcast_join,
+    "salted": salecourse_salted_join,
+    "bucketed": salecourse_bucketed_join,
+}
+
+
+def sales_detail_job(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
+    """Build the sales wide table with the named join strategy (``auto``, ``broadcast``, ``salted`` or ``bucketed``)."""
+    return STRATEGIES[strategy](spark, data_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPRESSION = "snappy"
@@ -53,6 +54,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_day(spark: SparkSession, path: str, schema: StructType, day: str, columns: Sequence[str] | None = None,
+             ) -> DataFrame:
+    """One day of a table partitioned by ``dt``: only that day's folder is listed and read.
+
+    ``columns`` picks (and orders) the columns; the filter on the partition
+    column prunes the other days before any file is opened.
+    """
+    df = read_table(spark, path, schema).where(F.col("dt") == day)
+    return df.select(*columns) if columns else df
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,
@@ -65,10 +77,14 @@ def write_bucketed(
 
     Joins between tables bucketed the same way on the join key read matching
     buckets together instead of shuffling.  The files live at ``path``; the
-    catalog entry only points there.  Rewriting replaces the table.
+    catalog entry only points there.  Rewriting replaces the table.  Rows
+    are first hash-partitioned on the bucket column into ``buckets`` tasks,
+    the same hashing bucketing uses, so each task writes one bucket and
+    every day and site folder gets one file per bucket.
     """
     (
-        df.write.option("compression", COMPRESSION)
+        df.repartition(buckets, bucket_column)
+        .write.option("compression", COMPRESSION)
         .option("path", path)
         .partitionBy(*partition_by)
         .bucketBy(buckets, bucket_column)

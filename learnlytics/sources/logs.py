@@ -247,9 +247,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has task slots.
+
+    A small raw table can arrive as a single Parquet row group, which would
+    leave JSON parsing to one task.  Large inputs already have many more
+    partitions than slots and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_raw_logs(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw log table as ``(log, line)``; the answer table gets its single log name."""
-    df = spark.read.parquet(table_path(data_dir, table))
+    df = spread_small_input(spark.read.parquet(table_path(data_dir, table)))
     if "log" not in df.columns:
         df = df.select(F.lit(ANSWER_LOG_NAME).alias("log"), "line")
     return df.select("log", "line")
@@ -277,7 +288,8 @@ def scan_json_lines(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def log_line_counts(spark: SparkSession, data_dir: str, tables=(DIMENSION_LOGS, MEMBER_LOGS, ORDER_LOGS)) -> dict[str, int]:
+def log_line_counts(spark: SparkSession, data_dir: str,
+                    tables=(DIMENSION_LOGS, MEMBER_LOGS, ORDER_LOGS)) -> dict[str, int]:
     """Lines per log file across the raw tables, in one pass over the ``log`` column only.
 
     A table loaded from one log has at most that many rows, and so has any

@@ -11,6 +11,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlytics.sources.logs import spread_small_input
+
 MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, value string"
 MESSAGE_COLUMNS = ["partition", "offset", "timestamp", "value"]
 
@@ -25,7 +27,7 @@ TOPICS = {
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """A message table as a batch frame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+    return spread_small_input(spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS))
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from learnlytics.functions import utc_day_of
 from learnlytics.operators import activity, events, geo
 from learnlytics.sinks import COMPRESSION
+from learnlytics.sources.logs import spread_small_input
 from learnlytics.streaming.serving import ServingTable
 
 VIDEO_KEY_DDL = "userid int, cwareid int, videoid int"
@@ -60,7 +61,7 @@ class StreamJob:
     def _guarded(self, batch: DataFrame, batch_id: int) -> None:
         self._cached: list[DataFrame] = []
         try:
-            self.handle(batch, batch_id)
+            self.handle(spread_small_input(batch), batch_id)
         finally:
             for df in self._cached:
                 df.unpersist()
