@@ -12,12 +12,22 @@ from learnlytics.sources.logs import RawLogs
 from learnlytics.sinks import read_table, replace_partitions, replace_table
 
 
-def member_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member wide table computed from the raw member and dimension logs."""
+def on_day(df: DataFrame, day: str | None) -> DataFrame:
+    """Rows of one ``dt`` when a day is given, else all rows."""
+    return df if day is None else df.where(F.col("dt") == day)
+
+
+def member_wide_table(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The member wide table computed from the raw member and dimension logs.
+
+    With ``day``, only that day's member rows are widened; their payments of
+    every day still count.
+    """
     logs = RawLogs(spark, data_dir)
     c = {t: cleaned(logs, t).rows for t in (
         "dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_base_website", "dwd_pcentermempaymoney",
         "dwd_vip_level")}
+    c["dwd_member"] = on_day(c["dwd_member"], day)
     bounds = {role: logs.bound(t) for role, t in (
         ("ad", "dwd_base_ad"), ("website", "dwd_base_website"), ("vip", "dwd_vip_level"))}
     return members.member_wide(
@@ -33,9 +43,9 @@ def write_report(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema)
 
 
-def dws_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member wide table: one row per member, site and day."""
-    return write_report(member_wide_table(spark, data_dir), new_run_dir(spark, "dws_member"), "dws_member")
+def dws_member(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Member wide table: one row per member, site and day (all days, or ``day`` only)."""
+    return write_report(member_wide_table(spark, data_dir, day), new_run_dir(spark, "dws_member"), "dws_member")
 
 
 def _daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +127,16 @@ def ads_register_top3memberpay(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.orderBy("dt", "dn", "memberlevel", "rownum")
 
 
-def member_ads_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_ads_reports(spark: SparkSession, data_dir: str, day: str | None = None,
+                       warehouse: str | None = None) -> DataFrame:
     """Daily member report job: writes the wide table, the six counts and the top payers.
 
-    Returns the six counts in one frame (``report, value, num, dt, dn``).
+    With ``day`` only that day is computed and its partitions replaced in
+    ``warehouse`` (a fresh folder when not given).  Returns the six counts
+    in one frame (``report, value, num, dt, dn``).
     """
-    warehouse = new_run_dir(spark, "member_ads_reports")
-    wide = write_report(member_wide_table(spark, data_dir), warehouse, "dws_member")
+    warehouse = warehouse or new_run_dir(spark, "member_ads_reports")
+    wide = write_report(member_wide_table(spark, data_dir, day), warehouse, "dws_member")
     counts = write_report(members.register_counts(wide), warehouse, "ads_register_counts")
     for name, dim in members.REGISTER_REPORTS.items():
         one = counts.where(F.col("report") == name).select(

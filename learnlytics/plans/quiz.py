@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import quiz
-from learnlytics.plans.members import write_report
+from learnlytics.plans.members import on_day, write_report
 from learnlytics.plans.warehouse import cleaned
 from learnlytics.session import new_run_dir
 from learnlytics.sources.logs import RawLogs
@@ -152,18 +152,21 @@ def ads_low3_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write("ads_low3_userdetail", quiz.ranked_scorers(weighted, dims, highest=False))
 
 
-def quiz_ads_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def quiz_ads_reports(spark: SparkSession, data_dir: str, day: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
     """Daily quiz report job.
 
     Writes the five wide tables and the answer detail table, then the paper
     averages, extremes, score bands, pass rates, question error rates and the
     top and bottom scorers, all from one weighted answer table that is
-    written once and read by every report.  Returns the pass-rate report.
+    written once and read by every report.  With ``day`` only that day's
+    snapshots and answers are used and its partitions replaced in
+    ``warehouse``.  Returns the pass-rate report.
     """
-    warehouse = new_run_dir(spark, "quiz_ads_reports")
+    warehouse = warehouse or new_run_dir(spark, "quiz_ads_reports")
     logs = RawLogs(spark, data_dir)
     written = {
-        name: write_report(df, warehouse, name)
+        name: write_report(on_day(df, day), warehouse, name)
         for name, df in (
             ("dws_qz_course", course_wide(logs)),
             ("dws_qz_chapter", chapter_wide(logs)),
@@ -174,7 +177,7 @@ def quiz_ads_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     dims = quiz.QuizDims(written["dws_qz_course"], written["dws_qz_chapter"], written["dws_qz_major"],
                          written["dws_qz_paper"], written["dws_qz_question"], quiz_row_bounds(logs))
-    answers = _answers(logs)
+    answers = on_day(_answers(logs), day)
     write_report(quiz.answer_detail(answers, dims), warehouse, "dws_user_paper_detail")
     weighted = write_report(quiz.weighted_answers(answers, dims), warehouse, "_weighted_answers")
     write_report(quiz.paper_avg_time_and_score(weighted), warehouse, "ads_paper_avgtimeandscore")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.operators import sales
-from learnlytics.plans.members import write_report
+from learnlytics.plans.members import on_day, write_report
 from learnlytics.plans.warehouse import cleaned, load_bucketed
 from learnlytics.session import new_run_dir
 from learnlytics.sources.logs import BUCKETED_CART_SPEC, BUCKETED_PAY_SPEC, RawLogs
@@ -80,15 +80,21 @@ def salecourse_bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_report(detail, warehouse, "dws_salecourse_detail")
 
 
-# The sales wide table's join strategies, by name.
-STRATEGIES = {
-    "auto": dws_salecourse_detail,
-    "broadcast": salecourse_broadcast_join,
-    "salted": salecourse_salted_join,
-    "bucketed": salecourse_bucketed_join,
-}
-
+def sales_detail_job(spark: SparkSession, data_dir: str, strategy: str = "auto", day: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    """Build the sales wide table with a named join strategy for all days or one ``day``.
 
-def sales_detail_job(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
-    """Build the sales wide table with the named join strategy (``auto``, ``broadcast``, ``salted`` or ``bucketed``)."""
-    return STRATEGIES[strategy](spark, data_dir)
+    ``strategy`` is ``auto``, ``broadcast`` or ``salted``; one day's cart,
+    course and payment rows are joined and that day's partitions replaced in
+    ``warehouse``.  The bucketed strategy rebuilds its bucketed tables and
+    is run with :func:`salecourse_bucketed_join`.
+    """
+    logs = RawLogs(spark, data_dir)
+    course, cart, pay = (on_day(df, day) for df in _inputs(logs))
+    bound = logs.bound("dwd_sale_course")
+    detail = {
+        "auto": lambda: sales.salecourse_detail(course, cart, pay, bound),
+        "broadcast": lambda: sales.broadcast_detail(course, cart, pay, bound),
+        "salted": lambda: sales.salted_detail(course, cart, pay),
+    }[strategy]()
+    return write_report(detail, warehouse or new_run_dir(spark, "dws_salecourse_detail"), "dws_salecourse_detail")

@@ -58,3 +58,15 @@ def test_quarantine_is_written(spark, small_dir, scratch):
     warehouse.load_table(logs, SPECS["dwd_qz_member_paper_question"], scratch)
     rejected = spark.read.parquet(os.path.join(scratch, "_quarantine", "dwd_qz_member_paper_question"))
     assert rejected.where(F.col("reason").contains("userid")).count() == rejected.count()
+
+
+def test_daily_report_runs_replace_only_their_day(spark, small_dir, scratch):
+    from learnlytics.plans import members as member_plans
+    days = sorted({r.dt for r in member_plans.member_wide_table(spark, small_dir).select("dt").distinct().collect()
+                   if r.dt is not None})
+    for day in days[:2] + days[:1]:
+        member_plans.member_ads_reports(spark, small_dir, day=day, warehouse=scratch)
+    wide = spark.read.parquet(os.path.join(scratch, "dws_member"))
+    assert sorted(str(r.dt) for r in wide.select("dt").distinct().collect()) == days[:2]
+    full = member_plans.member_wide_table(spark, small_dir).where(F.col("dt").isin(days[:2]))
+    assert wide.count() == full.count()
