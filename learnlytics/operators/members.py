@@ -57,6 +57,7 @@ def member_wide(
     payments: DataFrame,
     vip: DataFrame,
     row_bounds: dict[str, int] | None = None,
+    zero_fill: bool = False,
 ) -> DataFrame:
     """One row per member, site and day with registration, advert, website, payments and VIP tier.
 
@@ -74,7 +75,8 @@ def member_wide(
     total once.  The advert, website and tier dimensions are broadcast when
     their size allows: ``row_bounds`` may give upper bounds on their rows
     under the keys ``ad``, ``website`` and ``vip``; a dimension without one
-    is counted.
+    is counted.  With ``zero_fill`` a member without payments gets 0
+    instead of NULL.
     """
     bounds = row_bounds or {}
     reg = regtype.select(
@@ -112,7 +114,8 @@ def member_wide(
         F.col(c) for c in picked if c not in ("vip_id", "reg_createtime")
     ]
     agg = joined.groupBy(*_GROUP).agg(
-        F.sum("_amount").cast(PAYMENT_DECIMAL).alias("paymoney"),
+        (F.coalesce(F.sum("_amount"), F.lit(0)) if zero_fill else F.sum("_amount"))
+        .cast(PAYMENT_DECIMAL).alias("paymoney"),
         *[F.min(c).alias(c) for c in _MIN_COLUMNS],
         *[F.max(c).alias(c) for c in _MAX_COLUMNS],
         first_by_order(order, [F.col(c).alias(c) for c in picked]).alias("_first"),

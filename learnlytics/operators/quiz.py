@@ -222,13 +222,18 @@ def answer_detail(answers: DataFrame, dims: QuizDims) -> DataFrame:
     )
 
 
-def weighted_answers(answers: DataFrame, dims: QuizDims) -> DataFrame:
+def weighted_answers(answers: DataFrame, dims: QuizDims, match_question_in_chapter: bool = False) -> DataFrame:
     """Answers that match every wide table, each with ``w``, its number of answer rows.
 
     ``w`` is the product of the match counts per wide table; the paper's
     count is per version name, so an answer yields one row per name of its
     paper version.  The count tables are small (one row per key and day)
     and broadcast when their size allows, so the answer fact is not shuffled.
+
+    The chapter table has a row per point question, so by default an answer
+    counts once per question of its chapter.  With
+    ``match_question_in_chapter`` it matches only the chapter rows of its
+    own question instead.
     """
     def counts(df: DataFrame, keys: list[str], alias: str, role: str) -> DataFrame:
         grouped = df.groupBy(*keys, *DAY_SITE).agg(F.count(F.lit(1)).alias(alias))
@@ -236,9 +241,10 @@ def weighted_answers(answers: DataFrame, dims: QuizDims) -> DataFrame:
 
     fact = answers.select("userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid",
                           "spendtime", "score", "question_answer", *DAY_SITE)
+    chapter_keys = ["chapterid", "questionid"] if match_question_in_chapter else ["chapterid"]
     joined = (
         fact.join(counts(dims.course, ["sitecourseid"], "_n1", "course"), ["sitecourseid", *DAY_SITE])
-        .join(counts(dims.chapter, ["chapterid"], "_n2", "chapter"), ["chapterid", *DAY_SITE])
+        .join(counts(dims.chapter, chapter_keys, "_n2", "chapter"), [*chapter_keys, *DAY_SITE])
         .join(counts(dims.major, ["majorid"], "_n3", "major"), ["majorid", *DAY_SITE])
         .join(counts(dims.paper, ["paperviewid", "paperviewname"], "_n4", "paper"), ["paperviewid", *DAY_SITE])
         .join(counts(dims.question, ["questionid"], "_n5", "question"), ["questionid", *DAY_SITE])
@@ -299,17 +305,20 @@ def paper_score_segment_users(weighted: DataFrame) -> DataFrame:
                          "dt", "dn")
 
 
-def paper_pass_detail(weighted: DataFrame, pass_mark: int = 60) -> DataFrame:
+def paper_pass_detail(weighted: DataFrame, pass_mark: int = 60, keep_one_sided: bool = False) -> DataFrame:
     """Failed (0 to ``pass_mark``) and passed (above it) answer rows per paper version, and the pass rate.
 
-    Only versions with both kinds appear; the rate is rounded half up to two places.
+    Only versions with both kinds appear unless ``keep_one_sided``; the rate
+    is rounded half up to two places.
     """
     s = F.col("score")
     agg = weighted.groupBy(*PAPER_KEY).agg(
         _wsum((s >= 0) & (s <= pass_mark)).alias("unpasscount"),
         _wsum(s > pass_mark).alias("passcount"),
     )
-    return agg.where((F.col("unpasscount") > 0) & (F.col("passcount") > 0)).select(
+    kept = agg.where((F.col("unpasscount") > 0) | (F.col("passcount") > 0)) if keep_one_sided else \
+        agg.where((F.col("unpasscount") > 0) & (F.col("passcount") > 0))
+    return kept.select(
         "paperviewid", "paperviewname", "unpasscount", "passcount",
         round_half_up_ratio(F.col("passcount"), F.col("passcount") + F.col("unpasscount"), 2)
         .cast("decimal(4,2)").alias("rate"),
@@ -317,16 +326,19 @@ def paper_pass_detail(weighted: DataFrame, pass_mark: int = 60) -> DataFrame:
     )
 
 
-def question_error_detail(weighted: DataFrame) -> DataFrame:
+def question_error_detail(weighted: DataFrame, keep_one_sided: bool = False) -> DataFrame:
     """Wrong (0) and right (1) answer rows per question, day and site, and the error rate.
 
-    Only questions with both kinds appear; the rate is rounded half up to two places.
+    Only questions with both kinds appear unless ``keep_one_sided``; the rate
+    is rounded half up to two places.
     """
     a = F.col("question_answer")
     agg = weighted.groupBy("questionid", *DAY_SITE).agg(
         _wsum(a == 0).alias("errcount"), _wsum(a == 1).alias("rightcount")
     )
-    return agg.where((F.col("errcount") > 0) & (F.col("rightcount") > 0)).select(
+    kept = agg.where((F.col("errcount") > 0) | (F.col("rightcount") > 0)) if keep_one_sided else \
+        agg.where((F.col("errcount") > 0) & (F.col("rightcount") > 0))
+    return kept.select(
         "questionid", "errcount", "rightcount",
         round_half_up_ratio(F.col("errcount"), F.col("errcount") + F.col("rightcount"), 2)
         .cast("decimal(4,2)").alias("rate"),

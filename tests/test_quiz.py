@@ -77,3 +77,20 @@ def test_top_scores_rank_without_gaps(spark, small_dir):
                                & F.col("score").eqNullSafe(F.col("rscore"))).count()
         assert got.count() == expected
         assert got.columns == quiz.SCORER_COLUMNS
+
+
+def test_one_sided_groups_on_request(spark):
+    df = weighted(spark, [(1, "90", 1, 1), (2, "10", 0, 2), (2, "70", 1, 2)])
+    assert [r.paperviewid for r in quiz.paper_pass_detail(df).collect()] == [2]
+    assert sorted(r.paperviewid for r in quiz.paper_pass_detail(df, keep_one_sided=True).collect()) == [1, 2]
+    assert [r.questionid for r in quiz.question_error_detail(df, keep_one_sided=True).where("questionid = 1")
+            .collect()] == [1]
+
+
+def test_matching_questions_in_chapters_removes_repeats(spark, small_dir):
+    logs = RawLogs(spark, small_dir)
+    dims = quiz_plans.quiz_dims(logs)
+    answers = quiz_plans._answers(logs)
+    loose = quiz.weighted_answers(answers, dims).agg(F.sum("w")).first()[0]
+    strict = quiz.weighted_answers(answers, dims, match_question_in_chapter=True).agg(F.sum("w")).first()[0] or 0
+    assert strict <= loose
