@@ -401,14 +401,16 @@ def scorer_details(answers: DataFrame, dims: QuizDims) -> DataFrame:
     )
 
 
-# How each report is presented: its sort order, as SQL ORDER BY items.
+# How each report is presented: its sort order as (column, descending).
 REPORT_ORDER = {
-    "ads_paper_avgtimeandscore": ["avgscore DESC NULLS LAST", "avgspendtime DESC NULLS LAST"],
-    "ads_paper_scoresegment_user": ["paperviewid", "score_segment"],
-    "ads_user_question_detail": ["errcount DESC"],
+    "ads_paper_avgtimeandscore": [("avgscore", True), ("avgspendtime", True)],
+    "ads_paper_scoresegment_user": [("paperviewid", False), ("score_segment", False)],
+    "ads_user_question_detail": [("errcount", True)],
 }
 
 
 def ordered_report(df: DataFrame, report: str) -> DataFrame:
     """The report in its presentation order (reports are small: one row per paper or question and day)."""
-    return df.orderBy(*[F.expr(o) for o in REPORT_ORDER[report]]) if report in REPORT_ORDER else df
+    order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first()
+             for c, desc in REPORT_ORDER.get(report, [])]
+    return df.orderBy(*order) if order else df
