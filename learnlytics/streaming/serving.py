@@ -78,6 +78,16 @@ class ServingTable:
             return kept.unionByName(rows.select(*self.schema.fieldNames()))
         self.fold(batch_id, step)
 
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> int:
+        """Write ``step(current)`` as the next version, always; returns its number.
+
+        For batch jobs that fold inputs in their own order (a rerun or a
+        backfill must be applied again, not skipped).
+        """
+        version = self.version() + 1
+        self.commit(step(self.read()), version)
+        return version
+
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, once per batch."""
         self.fold(batch_id, lambda _current: rows)
