@@ -1,4 +1,4 @@
-"""Quiz wide tables and report jobs against plain-Python derivations from the contract wording."""
+"""Quiz wide tables and report jobs against plain-Python derivations from their definitions."""
 
 import collections
 import os
