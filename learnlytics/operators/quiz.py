@@ -235,16 +235,18 @@ def weighted_answers(answers: DataFrame, dims: QuizDims, match_question_in_chapt
     ``match_question_in_chapter`` it matches only the chapter rows of its
     own question instead.
     """
-    def counts(df: DataFrame, keys: list[str], alias: str, role: str) -> DataFrame:
+    def counts(df: DataFrame, keys: list[str], alias: str, role: str | None) -> DataFrame:
         grouped = df.groupBy(*keys, *DAY_SITE).agg(F.count(F.lit(1)).alias(alias))
-        return broadcast_within(grouped, dims.row_bounds.get(role))
+        return broadcast_within(grouped, dims.row_bounds.get(role) if role else None)
 
     fact = answers.select("userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid",
                           "spendtime", "score", "question_answer", *DAY_SITE)
     chapter_keys = ["chapterid", "questionid"] if match_question_in_chapter else ["chapterid"]
     joined = (
         fact.join(counts(dims.course, ["sitecourseid"], "_n1", "course"), ["sitecourseid", *DAY_SITE])
-        .join(counts(dims.chapter, chapter_keys, "_n2", "chapter"), [*chapter_keys, *DAY_SITE])
+        # Chapter rows per (chapter, question) are not bounded by the chapter log: counted instead.
+        .join(counts(dims.chapter, chapter_keys, "_n2", None if match_question_in_chapter else "chapter"),
+              [*chapter_keys, *DAY_SITE])
         .join(counts(dims.major, ["majorid"], "_n3", "major"), ["majorid", *DAY_SITE])
         .join(counts(dims.paper, ["paperviewid", "paperviewname"], "_n4", "paper"), ["paperviewid", *DAY_SITE])
         .join(counts(dims.question, ["questionid"], "_n5", "question"), ["questionid", *DAY_SITE])

@@ -92,9 +92,10 @@ class RegisterJob(StreamJob):
 
     name = "register_stream_job"
 
-    def __init__(self, spark: SparkSession, root: str, window: str = "60 seconds", slide: str = "6 seconds"):
+    def __init__(self, spark: SparkSession, root: str, window: str = "60 seconds", slide: str = "6 seconds",
+                 print_windows: bool = False):
         super().__init__(spark, root)
-        self.window, self.slide = window, slide
+        self.window, self.slide, self.print_windows = window, slide, print_windows
         self.totals = self.table("register_totals", "app_name string, num bigint")
         self.windows = self.table(
             "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint")
@@ -108,6 +109,11 @@ class RegisterJob(StreamJob):
                 cur, activity.register_window_counts(ev, self.window, self.slide),
                 ["window_start", "window_end", "app_name"])),
         )
+        if self.print_windows:
+            # The windows this batch touched, with their all-time counts, latest first.
+            touched = activity.register_window_counts(ev, self.window, self.slide).select("window_start", "app_name")
+            current = self.windows.read().join(touched, ["window_start", "app_name"], "left_semi")
+            current.orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
 
 
 class AnswerJob(StreamJob):
