@@ -31,11 +31,15 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 class ServingTable:
     """One serving table below ``path`` with the given schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep_versions: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.keep_versions = keep_versions
         self._version: int | None = None
+        # Versions this object committed during this run, oldest first; only
+        # these are ever removed, and never the newest `keep_versions`.
+        self._written: list[int] = []
 
     def version(self) -> int:
         """The highest committed batch id, or -1 before the first commit."""
@@ -65,6 +69,17 @@ class ServingTable:
         self.spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.path}/_commits/{batch_id:012d}")
         self._version = batch_id
+        self._written.append(batch_id)
+        while len(self._written) > self.keep_versions:
+            self._remove_version(self._written.pop(0))
+
+    def _remove_version(self, version: int) -> None:
+        """Delete a superseded version this object wrote itself in this run (its data, then its marker)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in (f"{self.path}/version-{version:012d}", f"{self.path}/_commits/{version:012d}"):
+            target = jvm.org.apache.hadoop.fs.Path(folder)
+            target.getFileSystem(conf).delete(target, True)
 
     def fold(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by ``step(current)`` as the version of ``batch_id``, once per batch."""

@@ -143,3 +143,14 @@ def test_learn_job_batches_match_one_pass(spark, small_dir, scratch):
                                                                     activity.VIDEO_KEY)
     got = job.detail.read().select(*activity.VIDEO_KEY, "totaltime", "completetime")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_superseded_versions_are_removed(spark, scratch):
+    path = os.path.join(scratch, "kept")
+    table = ServingTable(spark, path, "k string, num bigint")
+    new = spark.createDataFrame([("a", 1)], "k string, num bigint")
+    for batch in range(4):
+        table.fold(batch, lambda cur: activity.merge_running_totals(cur, new, ["k"]))
+    versions = sorted(n for n in os.listdir(path) if n.startswith("version-"))
+    assert versions == ["version-000000000002", "version-000000000003"]
+    assert ServingTable(spark, path, "k string, num bigint").read().first().num == 4
