@@ -116,6 +116,36 @@ def point_mastery(sets: DataFrame, attempts: DataFrame, questions_per_point: int
     )
 
 
+def point_figures(events: DataFrame) -> DataFrame:
+    """All figures of each user, course and point in one aggregation (usable as a streaming aggregation).
+
+    ``qz_sum`` attempts, ``qz_istrue`` correct attempts, ``questions`` the set
+    of questions tried and ``createtime`` the first time; a stream keeps
+    these in its state store across batches.
+    """
+    return events.groupBy(*POINT_KEY).agg(
+        F.count(F.lit(1)).alias("qz_sum"),
+        F.count_if(F.col("istrue") == "1").alias("qz_istrue"),
+        F.collect_set("questionid").alias("questions"),
+        F.min("createtime").alias("createtime"),
+    )
+
+
+def history_from_figures(figures: DataFrame) -> DataFrame:
+    """Question sets (sorted) and first times from :func:`point_figures`."""
+    return figures.select(*POINT_KEY, F.sort_array("questions").alias("questionids"), "createtime")
+
+
+def mastery_from_figures(figures: DataFrame, questions_per_point: int = 30) -> DataFrame:
+    """Mastery rows from :func:`point_figures` (see :func:`point_mastery`)."""
+    qz_count = F.size("questions").cast("bigint")
+    correct = F.col("qz_istrue") / F.col("qz_sum")
+    return figures.select(
+        *POINT_KEY, "qz_sum", qz_count.alias("qz_count"), "qz_istrue", correct.alias("correct_rate"),
+        (qz_count / F.lit(questions_per_point) * correct).alias("mastery_rate"), "createtime",
+    )
+
+
 # --- page views --------------------------------------------------------------
 
 PATH_KEY = ["last_page_id", "page_id", "next_page_id"]
@@ -208,6 +238,27 @@ PLAYBACK_DIMENSIONS = {
 }
 
 
+def dimension_seconds(events: DataFrame) -> DataFrame:
+    """Viewing seconds per value of each playback dimension, in one aggregation.
+
+    Every event contributes to each of the five dimensions; the result has
+    ``dimension`` (a table name of :data:`PLAYBACK_DIMENSIONS`), the value as
+    ``int_value`` or ``text_value``, and ``totaltime``.  One stateful
+    aggregation thus keeps all five totals of a stream.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(table).alias("dimension"),
+                 (F.lit(None) if column == "sourcetype" else F.col(column)).cast("int").alias("int_value"),
+                 (F.col(column) if column == "sourcetype" else F.lit(None)).cast("string").alias("text_value"))
+        for table, column in PLAYBACK_DIMENSIONS.items()
+    ])
+    return (
+        with_play_seconds(events).select("secs", F.explode(pairs).alias("d"))
+        .groupBy("d.dimension", "d.int_value", "d.text_value")
+        .agg(F.sum("secs").cast("bigint").alias("totaltime"))
+    )
+
+
 def with_play_seconds(events: DataFrame) -> DataFrame:
     return events.withColumn("secs", F.expr(play_seconds_sql("ts", "te")))
 

@@ -35,7 +35,8 @@ def build_session(app_name: str = "learnlytics", master: str | None = None) -> S
 
     Adaptive execution re-plans joins at run time (broadcasting sides that
     turn out small, splitting skewed partitions) and coalesces small shuffle
-    partitions; timestamps are UTC throughout.
+    partitions; timestamps are UTC throughout; partition overwrites replace
+    only the partitions written; stream state lives in RocksDB.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -44,6 +45,9 @@ def build_session(app_name: str = "learnlytics", master: str | None = None) -> S
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Stream state grows with users and videos: keep it in RocksDB, off the heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)

@@ -1,32 +1,59 @@
 """The stream jobs: registrations, answers, page views, playback, and the raw archive.
 
-Each job is one Structured Streaming query whose ``foreachBatch`` handler
-folds the micro-batch's cleaned events into the job's serving tables (see
-:mod:`learnlytics.streaming.serving`).  Totals live in those tables, so a
-job restarted from its checkpoint resumes after the last finished batch and
-a replayed batch is applied once.  Every fold is a batch DataFrame plan on
-the micro-batch and the touched keys; nothing is collected to the driver.
+Each job is a set of Structured Streaming queries over one topic.  Running
+figures live in Spark's state store: counts, sums and question sets are
+streaming aggregations in update mode, and the watched ranges of a video
+are kept by ``applyInPandasWithState``.  Every micro-batch therefore emits
+only the keys it changed, with their absolute values, and ``foreachBatch``
+upserts those rows into the serving tables (see
+:mod:`learnlytics.streaming.serving`), once per batch even when a batch is
+replayed.  Rejected messages go to a checkpointed file sink.  A job stopped
+and started again resumes from its checkpoints after the last finished
+batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from learnlytics.functions import utc_day_of
 from learnlytics.operators import activity, events, geo
 from learnlytics.sinks import COMPRESSION
-from learnlytics.sources.logs import spread_small_input
+from learnlytics.streaming import video_state
 from learnlytics.streaming.serving import ServingTable
 
 VIDEO_KEY_DDL = "userid int, cwareid int, videoid int"
 POINT_KEY_DDL = "userid int, courseid int, pointid int"
 
 
+def together(*steps: Callable[[], None]) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
+@dataclass
+class Output:
+    """One streaming query of a job: an aggregated frame and what each batch of it updates.
+
+    ``handle`` receives the batch's changed rows; without it the frame is
+    appended to Parquet files at ``path``.
+    """
+
+    name: str
+    frame: DataFrame
+    handle: Callable[[DataFrame, int], None] | None = None
+    path: str | None = None
+
+
 class StreamJob:
     """A stream job writing serving tables below ``root``."""
 
@@ -39,81 +66,68 @@ class StreamJob:
     def table(self, name: str, schema: str) -> ServingTable:
         return ServingTable(self.spark, f"{self.root}/{name}", schema)
 
-    def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
-        # One folder per batch, replaced on replay, so rejects are kept once.
-        rejected.write.mode("overwrite").option("compression", COMPRESSION).parquet(
-            f"{self.root}/_quarantine/batch-{batch_id:012d}")
+    def quarantine(self, rejected: DataFrame) -> Output:
+        return Output("quarantine", rejected, path=f"{self.root}/_quarantine")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def outputs(self, messages: DataFrame) -> list[Output]:
         raise NotImplementedError
 
-    @staticmethod
-    def together(*steps: Callable[[], None]) -> None:
-        """Run independent folds as concurrent Spark jobs and wait for all of them.
-
-        Each fold reads and writes its own table, so their jobs can share the
-        cluster at once instead of queueing one after another.
-        """
-        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-            for future in [pool.submit(step) for step in steps]:
-                future.result()
-
-    def _guarded(self, batch: DataFrame, batch_id: int) -> None:
-        self._cached: list[DataFrame] = []
-        try:
-            self.handle(spread_small_input(batch), batch_id)
-        finally:
-            for df in self._cached:
-                df.unpersist()
-
-    def cache(self, df: DataFrame) -> DataFrame:
-        """Cache a micro-batch's cleaned events for the folds that share them; released after the batch."""
-        df = df.persist()
-        self._cached.append(df)
-        return df
-
-    def start(self, messages: DataFrame, checkpoint: str | None = None, trigger: dict | None = None,
-              ) -> StreamingQuery:
-        """Start the job on a stream of messages; ``trigger`` defaults to a batch every 3 seconds."""
-        writer = (
-            messages.writeStream.foreachBatch(self._guarded)
-            .option("checkpointLocation", checkpoint or f"{self.root}/_checkpoint")
-            .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        )
-        return writer.start()
-
-    def run_available(self, messages: DataFrame, checkpoint: str | None = None) -> None:
+    def start(self, messages: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
+        """Start every query of the job on a stream of messages; batches every 3 seconds by default."""
+        queries = []
+        for out in self.outputs(messages):
+            writer = (
+                out.frame.writeStream
+                .option("checkpointLocation", f"{self.root}/_checkpoint/{out.name}")
+                .trigger(**(trigger or {"processingTime": "3 seconds"}))
+            )
+            if out.handle is not None:
+                writer = writer.outputMode("update").foreachBatch(out.handle)
+            else:
+                writer = (writer.outputMode("append").format("parquet").option("compression", COMPRESSION)
+                          .option("path", out.path))
+            queries.append(writer.start())
+        return queries
+
+    def run_available(self, messages: DataFrame) -> None:
         """Process every message available now, then stop."""
-        self.start(messages, checkpoint, {"availableNow": True}).awaitTermination()
+        for query in self.start(messages, {"availableNow": True}):
+            query.awaitTermination()
 
 
 class RegisterJob(StreamJob):
-    """All-time registrations per platform and sliding 60-second counts every 6 seconds."""
+    """All-time registrations per platform and sliding 60-second counts every 6 seconds.
+
+    Windows count every registration however late it arrives; give
+    ``watermark`` (for example ``"10 minutes"``) to let windows older than
+    that be finalised and their state dropped, at the price of ignoring
+    registrations that arrive later than the watermark.
+    """
 
     name = "register_stream_job"
 
     def __init__(self, spark: SparkSession, root: str, window: str = "60 seconds", slide: str = "6 seconds",
-                 print_windows: bool = False):
+                 watermark: str | None = None, print_windows: bool = False):
         super().__init__(spark, root)
-        self.window, self.slide, self.print_windows = window, slide, print_windows
+        self.window, self.slide, self.watermark, self.print_windows = window, slide, watermark, print_windows
         self.totals = self.table("register_totals", "app_name string, num bigint")
         self.windows = self.table(
             "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        ev = self.cache(events.clean_register_events(batch))
-        self.together(
-            lambda: self.totals.fold(batch_id, lambda cur: activity.merge_running_totals(
-                cur, activity.register_counts(ev), ["app_name"])),
-            lambda: self.windows.fold(batch_id, lambda cur: activity.merge_running_totals(
-                cur, activity.register_window_counts(ev, self.window, self.slide),
-                ["window_start", "window_end", "app_name"])),
-        )
-        if self.print_windows:
-            # The windows this batch touched, with their all-time counts, latest first.
-            touched = activity.register_window_counts(ev, self.window, self.slide).select("window_start", "app_name")
-            current = self.windows.read().join(touched, ["window_start", "app_name"], "left_semi")
-            current.orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
+    def outputs(self, messages: DataFrame) -> list[Output]:
+        ev = events.clean_register_events(messages)
+        timed = ev.withWatermark("timestamp", self.watermark) if self.watermark else ev
+
+        def windows(batch: DataFrame, batch_id: int) -> None:
+            self.windows.upsert(batch_id, batch, ["window_start", "window_end", "app_name"])
+            if self.print_windows:
+                batch.orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
+
+        return [
+            Output("totals", activity.register_counts(ev),
+                   lambda batch, batch_id: self.totals.upsert(batch_id, batch, ["app_name"])),
+            Output("windows", activity.register_window_counts(timed, self.window, self.slide), windows),
+        ]
 
 
 class AnswerJob(StreamJob):
@@ -125,30 +139,26 @@ class AnswerJob(StreamJob):
         super().__init__(spark, root)
         self.questions_per_point = questions_per_point
         self.history = self.table("qz_point_history", f"{POINT_KEY_DDL}, questionids array<string>, createtime string")
-        self.attempts = self.table("qz_point_attempts", f"{POINT_KEY_DDL}, qz_sum bigint, qz_istrue bigint, "
-                                                        "createtime string")
         self.detail = self.table("qz_point_detail", f"{POINT_KEY_DDL}, qz_sum bigint, qz_count bigint, "
                                                     "qz_istrue bigint, correct_rate double, mastery_rate double, "
                                                     "createtime string")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = events.clean_answer_events(batch)
-        ev = self.cache(parsed.rows)
+    def outputs(self, messages: DataFrame) -> list[Output]:
+        parsed = events.clean_answer_events(messages)
         key = activity.POINT_KEY
-        self.together(
-            lambda: self.quarantine(parsed.quarantine, batch_id),
-            lambda: self.history.fold(
-                batch_id, lambda cur: activity.merge_point_sets(cur, activity.point_question_sets(ev))),
-            lambda: self.attempts.fold(batch_id, lambda cur: activity.merge_sums(
-                cur, activity.point_attempts(ev), key, sums=["qz_sum", "qz_istrue"], minimums=["createtime"])),
-        )
-        touched = ev.select(*key).distinct()
-        mastery = activity.point_mastery(
-            self.history.read().join(touched, key, "left_semi"),
-            self.attempts.read().join(touched, key, "left_semi"),
-            self.questions_per_point,
-        )
-        self.detail.upsert(batch_id, mastery, key)
+
+        def points(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                together(
+                    lambda: self.history.upsert(batch_id, activity.history_from_figures(batch), key),
+                    lambda: self.detail.upsert(
+                        batch_id, activity.mastery_from_figures(batch, self.questions_per_point), key),
+                )
+            finally:
+                batch.unpersist()
+
+        return [Output("points", activity.point_figures(parsed.rows), points), self.quarantine(parsed.quarantine)]
 
 
 class PageJob(StreamJob):
@@ -164,22 +174,24 @@ class PageJob(StreamJob):
         self.provinces = self.table("tmp_city_num_detail", "province string, num bigint")
         self.top = self.table("top_city_num", "province string, num bigint")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = events.clean_page_events(batch)
-        ev = self.cache(parsed.rows)
-        located = geo.with_province(ev, self.ip_blocks, self.blocks_bound)
+    def outputs(self, messages: DataFrame) -> list[Output]:
+        parsed = events.clean_page_events(messages)
+        located = geo.with_province(parsed.rows, self.ip_blocks, self.blocks_bound)
 
-        def pages() -> None:
-            self.paths.fold(batch_id, lambda cur: activity.merge_running_totals(
-                cur, activity.page_path_counts(ev), activity.PATH_KEY))
+        def paths(batch: DataFrame, batch_id: int) -> None:
+            # Pages are few, so the per-page rates are recomputed from all paths.
+            self.paths.upsert(batch_id, batch, activity.PATH_KEY)
             self.pages.replace(batch_id, activity.page_jump_rates(activity.page_totals(self.paths.read())))
 
-        def provinces() -> None:
-            self.provinces.fold(batch_id, lambda cur: activity.merge_running_totals(
-                cur, activity.province_counts(located), ["province"]))
+        def provinces(batch: DataFrame, batch_id: int) -> None:
+            self.provinces.upsert(batch_id, batch, ["province"])
             self.top.replace(batch_id, activity.top_provinces(self.provinces.read()))
 
-        self.together(lambda: self.quarantine(parsed.quarantine, batch_id), pages, provinces)
+        return [
+            Output("paths", activity.page_path_counts(parsed.rows), paths),
+            Output("provinces", activity.province_counts(located), provinces),
+            self.quarantine(parsed.quarantine),
+        ]
 
 
 class LearnJob(StreamJob):
@@ -189,8 +201,6 @@ class LearnJob(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.totals = self.table("video_totals", f"{VIDEO_KEY_DDL}, totaltime bigint, effecttime bigint")
-        self.ranges = self.table("video_ranges", f"{VIDEO_KEY_DDL}, ps int, pe int")
         self.intervals = self.table("video_interval", f"{VIDEO_KEY_DDL}, play_interval array<struct<ps:int,pe:int>>")
         self.detail = self.table("video_learn_detail", f"{VIDEO_KEY_DDL}, totaltime bigint, effecttime bigint, "
                                                        "completetime bigint")
@@ -200,31 +210,44 @@ class LearnJob(StreamJob):
             for name, dim in activity.PLAYBACK_DIMENSIONS.items()
         }
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = events.clean_learn_events(batch)
-        ev = self.cache(parsed.rows)
+    def outputs(self, messages: DataFrame) -> list[Output]:
+        parsed = events.clean_learn_events(messages)
         key = activity.VIDEO_KEY
-        touched = self.cache(ev.select(*key).distinct())
-        # Ranges seen before this batch; read before the ranges move on.
-        seen = self.intervals.read().join(touched, key, "left_semi")
-        increments = activity.playback_totals(ev, key).join(activity.effective_time(ev, seen), key)
-
-        def videos() -> None:
-            self.totals.fold(batch_id, lambda cur: activity.merge_sums(
-                cur, increments, key, sums=["totaltime", "effecttime"]))
-            self.ranges.fold(batch_id, lambda cur: activity.merge_range_ends(cur, activity.range_ends(ev)))
-            merged = activity.merged_intervals(self.ranges.read().join(touched, key, "left_semi"))
-            self.intervals.upsert(batch_id, merged, key)
-            detail = self.totals.read().join(touched, key, "left_semi").join(
-                activity.complete_time(self.intervals.read().join(touched, key, "left_semi")), key)
-            self.detail.upsert(batch_id, detail, key)
-
-        def dimension(dim: str, table: ServingTable) -> Callable[[], None]:
-            return lambda: table.fold(batch_id, lambda cur: activity.merge_sums(
-                cur, activity.playback_totals(ev, [dim]), [dim], sums=["totaltime"]))
-
-        self.together(lambda: self.quarantine(parsed.quarantine, batch_id), videos,
-                      *[dimension(dim, table) for dim, table in self.dimensions.values()])
+        videos = parsed.rows.select(*key, "ps", "pe", "ts", "te").groupBy(*key).applyInPandasWithState(
+            video_state.update_video, video_state.OUTPUT_SCHEMA, video_state.STATE_SCHEMA, "update",
+            GroupStateTimeout.NoTimeout,
+        )
+
+        def video(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                together(
+                    lambda: self.intervals.upsert(
+                        batch_id, batch.select(*key, F.arrays_zip("ps", "pe").alias("play_interval")), key),
+                    lambda: self.detail.upsert(
+                        batch_id, batch.select(*key, "totaltime", "effecttime", "completetime"), key),
+                )
+            finally:
+                batch.unpersist()
+
+        def dimensions(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+
+            def one(table: str, dim: str, serving: ServingTable) -> Callable[[], None]:
+                value = "text_value" if dim == "sourcetype" else "int_value"
+                rows = batch.where(F.col("dimension") == table).select(F.col(value).alias(dim), "totaltime")
+                return lambda: serving.upsert(batch_id, rows, [dim])
+
+            try:
+                together(*[one(table, dim, serving) for table, (dim, serving) in self.dimensions.items()])
+            finally:
+                batch.unpersist()
+
+        return [
+            Output("videos", videos, video),
+            Output("dimensions", activity.dimension_seconds(parsed.rows), dimensions),
+            self.quarantine(parsed.quarantine),
+        ]
 
 
 def archive_stream(topics: dict[str, DataFrame]) -> DataFrame:
