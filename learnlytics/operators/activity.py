@@ -277,11 +277,6 @@ def range_ends(events: DataFrame) -> DataFrame:
     return events.groupBy(*VIDEO_KEY, "ps").agg(F.max("pe").alias("pe"))
 
 
-def merge_range_ends(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold new range ends into stored ones, keeping the furthest end per start."""
-    return merge_sums(stored, new, [*VIDEO_KEY, "ps"], maximums=["pe"])
-
-
 def merged_intervals(ranges: DataFrame) -> DataFrame:
     """The union of each key's closed ranges as disjoint ranges sorted by start.
 

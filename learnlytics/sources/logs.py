@@ -266,12 +266,6 @@ def read_raw_logs(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df.select("log", "line")
 
 
-def read_log_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
-    """The lines of one log file; the filter on ``log`` is pushed into the Parquet scan."""
-    df = read_raw_logs(spark, data_dir, spec.source)
-    return df.where(F.col("log") == spec.log).select("line")
-
-
 def scan_json_lines(raw: dict[str, DataFrame]) -> DataFrame:
     """Every line that is one JSON object, tagged with its source table.
 
