@@ -49,3 +49,10 @@ def test_batch_reports_run_without_python(spark, small_dir):
     for df in frames:
         plan = executed(df)
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_top_payers_limit_each_group_before_the_shuffle(spark, small_dir):
+    from learnlytics.operators import members
+    plan = executed(members.top_payers(member_plans.member_wide_table(spark, small_dir)))
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning(dt"))
+    assert "Partial" in plan[partial:plan.index("\n", partial)]
