@@ -7,8 +7,10 @@ Nothing is deduplicated: a line shipped twice gives two rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from learnlytics.functions import (
@@ -26,10 +28,11 @@ from learnlytics.sources.logs import LogSpec
 
 
 class Cleaned(NamedTuple):
-    """Typed rows, and the lines set aside with the reason."""
+    """Typed rows, the lines set aside with the reason, and how to free the parsed lines if kept."""
 
     rows: DataFrame
     quarantine: DataFrame
+    release: Callable[[], None] = lambda: None
 
 
 def _typed_sql(raw: str, dtype: str, spec: LogSpec, name: str) -> str:
@@ -63,12 +66,14 @@ def _output_sql(spec: LogSpec, name: str) -> str:
     return col
 
 
-def clean_log(lines: DataFrame, spec: LogSpec) -> Cleaned:
+def clean_log(lines: DataFrame, spec: LogSpec, keep_parsed: bool = False) -> Cleaned:
     """Type the lines of one log into the rows of ``spec.table``.
 
     ``lines`` has a ``line`` column.  With strict ints, a line whose int field
     holds non-numeric text goes to quarantine instead of the table.  Each
-    projection is one ``selectExpr`` of SQL text.
+    projection is one ``selectExpr`` of SQL text.  With ``keep_parsed`` the
+    parsed lines are kept on executor disk so that writing the rows and the
+    quarantine parses the log once; call ``release`` afterwards.
     """
     keys = list(dict.fromkeys(k for name, _ in spec.read_columns for k in spec.json_keys(name)))
     fields = {k: f"_k{i}" for i, k in enumerate(keys)}
@@ -90,14 +95,18 @@ def clean_log(lines: DataFrame, spec: LogSpec) -> Cleaned:
             f"CASE WHEN {raw(c)} IS NOT NULL AND {lenient_int_sql(raw(c))} IS NULL THEN '{c}' END" for c in int_cols
         )
         flagged = parsed.selectExpr("line", *typed, f"filter(array({flags}), f -> f IS NOT NULL) AS _bad")
+        release = lambda: None
+        if keep_parsed:
+            flagged = flagged.persist(StorageLevel.DISK_ONLY)
+            release = flagged.unpersist
         rows = flagged.where("size(_bad) = 0").selectExpr(*outputs)
         quarantine = flagged.where("size(_bad) > 0").selectExpr(
             f"'{spec.table}' AS table_name", "line",
             "concat('non-numeric int field: ', array_join(_bad, ',')) AS reason",
         )
-    else:
-        rows = parsed.selectExpr(*typed).selectExpr(*outputs)
-        quarantine = parsed.where("false").selectExpr(
-            f"'{spec.table}' AS table_name", "line", "CAST(NULL AS STRING) AS reason"
-        )
+        return Cleaned(rows, quarantine, release)
+    rows = parsed.selectExpr(*typed).selectExpr(*outputs)
+    quarantine = parsed.where("false").selectExpr(
+        f"'{spec.table}' AS table_name", "line", "CAST(NULL AS STRING) AS reason"
+    )
     return Cleaned(rows, quarantine)

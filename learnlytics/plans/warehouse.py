@@ -42,14 +42,17 @@ def load_table(logs: RawLogs, spec: LogSpec, warehouse: str) -> DataFrame:
     day replace their current state.  Quarantined lines go to
     ``_quarantine/<table>``.
     """
-    result = clean_log(logs.lines(spec), spec)
+    result = clean_log(logs.lines(spec), spec, keep_parsed=spec.strict_ints)
     path = f"{warehouse}/{spec.table}"
-    if "dt" in spec.partition_by:
-        replace_partitions(result.rows, path, spec.partition_by)
-    else:
-        replace_table(result.rows, path, spec.partition_by)
-    if spec.strict_ints:
-        append_partitions(result.quarantine, f"{warehouse}/_quarantine/{spec.table}", ())
+    try:
+        if "dt" in spec.partition_by:
+            replace_partitions(result.rows, path, spec.partition_by)
+        else:
+            replace_table(result.rows, path, spec.partition_by)
+        if spec.strict_ints:
+            append_partitions(result.quarantine, f"{warehouse}/_quarantine/{spec.table}", ())
+    finally:
+        result.release()
     return read_table(logs.spark, path, result.rows.schema)
 
 
