@@ -282,8 +282,7 @@ def scan_json_lines(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def log_line_counts(spark: SparkSession, data_dir: str,
-                    tables=(DIMENSION_LOGS, MEMBER_LOGS, ORDER_LOGS)) -> dict[str, int]:
+def log_line_counts(spark: SparkSession, data_dir: str, tables=(DIMENSION_LOGS,)) -> dict[str, int]:
     """Lines per log file across the raw tables, in one pass over the ``log`` column only.
 
     A table loaded from one log has at most that many rows, and so has any
@@ -320,10 +319,19 @@ class RawLogs:
         return self.table(spec.source).where(F.col("log") == spec.log).select("line")
 
     def line_counts(self) -> dict[str, int]:
+        """Lines per dimension log, counted once per job."""
         if self._line_counts is None:
             self._line_counts = log_line_counts(self.spark, self.data_dir)
         return self._line_counts
 
-    def bound(self, table: str) -> int:
-        """An upper bound on the rows of ``table`` and of anything grouped from it on its keys."""
-        return self.line_counts().get(SPECS[table].log, 0)
+    def bound(self, table: str) -> int | None:
+        """An upper bound on the rows of ``table`` and of anything grouped from it on its keys.
+
+        Only dimension logs are counted: they stay small, while counting a
+        fact log would scan a table that grows with traffic.  Other tables
+        have no bound (``None``), and a join that needs one counts instead.
+        """
+        spec = SPECS[table]
+        if spec.source != DIMENSION_LOGS:
+            return None
+        return self.line_counts().get(spec.log, 0)
