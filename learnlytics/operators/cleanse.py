@@ -27,6 +27,10 @@ from learnlytics.functions import (
 from learnlytics.sources.logs import LogSpec
 
 
+# A JSON object line ends with its closing brace (white space aside).
+ENDS_LIKE_OBJECT_SQL = "line rlike '[}][ \\t\\r\\n]*$'"
+
+
 class Cleaned(NamedTuple):
     """Typed rows, the lines set aside with the reason, and how to free the parsed lines if kept."""
 
@@ -78,9 +82,12 @@ def clean_log(lines: DataFrame, spec: LogSpec, keep_parsed: bool = False) -> Cle
     keys = list(dict.fromkeys(k for name, _ in spec.read_columns for k in spec.json_keys(name)))
     fields = {k: f"_k{i}" for i, k in enumerate(keys)}
     key_list = ", ".join("'" + k.replace("'", "\\'") + "'" for k in keys)
-    parsed = lines.where(is_json_object_sql("line")).selectExpr(
+    # json_tuple yields all NULLs for anything but a JSON object it can read,
+    # so only lines where it found no field at all need the full object test.
+    extracted = lines.where(ENDS_LIKE_OBJECT_SQL).selectExpr(
         "line", f"json_tuple(line, {key_list}) AS ({', '.join(fields.values())})"
     )
+    parsed = extracted.where(f"coalesce({', '.join(fields.values())}) IS NOT NULL OR {is_json_object_sql('line')}")
 
     def raw(name: str) -> str:
         cols = [fields[k] for k in spec.json_keys(name)]
