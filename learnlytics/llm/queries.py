@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.llm import mixing, packing, token_files
+from learnlytics.llm import mixing, packing, repeats, simhash, token_files
 from learnlytics.llm.store import shuffle_files_removed, table
 from learnlytics.llm.tokens import read_tokenizer
 from learnlytics.session import new_run_dir
@@ -26,3 +26,13 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with shuffle_files_removed(spark):
         token_files.write_token_files(table(spark, data_dir, "documents"), path, read_tokenizer())
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document: shingles of four words, at most four differing bits."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without passages of 200 bytes that occur more than once."""
+    return repeats.repeat_report(table(spark, data_dir, "documents"), min_bytes=200)
