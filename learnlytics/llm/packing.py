@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.store import save
-from learnlytics.llm.tokens import WordEncoder
+from learnlytics.llm.tokens import word_encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task long, nth long, ids binary"
 
@@ -33,7 +33,7 @@ def cut(n_tokens: int, max_tokens: int) -> list[int]:
 
 def _pieces(tokenizer_json: str, max_tokens: int, end_id: int, with_ids: bool):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         end = struct.pack("<I", end_id)
         task, seen = TaskContext.get().partitionId(), [0] * (max_tokens + 1)
         for batch in batches:

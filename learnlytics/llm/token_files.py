@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlytics.llm.tokens import WordEncoder
+from learnlytics.llm.tokens import word_encoder
 
 ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n_tokens", "<u8"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = "<QB7s"  # number of documents, bytes of an id, mark with the final line break
@@ -41,7 +41,7 @@ def _frames(tokenizer_json: str, end_id: int, wide: bool, level: int):
         import xxhash
         import zstandard
 
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         compress = zstandard.ZstdCompressor(level=level).compress
         end = struct.pack("<I", end_id)
         table, row, held = [], [], 0
