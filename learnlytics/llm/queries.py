@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.llm import mixing, packing, repeats, simhash, token_files
+from learnlytics.llm import (
+    licences,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_files,
+    toxicity,
+)
 from learnlytics.llm.store import shuffle_files_removed, table
 from learnlytics.llm.tokens import read_tokenizer
 from learnlytics.session import new_run_dir
@@ -36,3 +46,24 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without passages of 200 bytes that occur more than once."""
     return repeats.repeat_report(table(spark, data_dir, "documents"), min_bytes=200)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document and whether it is kept: base rules, then outliers of its language and source."""
+    return quality.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, from labels of two thirds of them."""
+    return toxicity.score_held_out(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in all documents, with their family."""
+    return licences.license_notices(table(spark, data_dir, "documents"))

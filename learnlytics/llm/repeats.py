@@ -40,9 +40,9 @@ from learnlytics.session import new_run_dir
 #: Any difference of two positions is, modulo PERIOD, one of two members of COVER.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
 #: Text of a block, and names that one task sorts, in bytes.
-BLOCK_BYTES, SORT_BYTES = 8_000_000, 32_000_000
+BLOCK_BYTES, SORT_BYTES = 2_000_000, 16_000_000
 #: Positions named at a time, and the stretch whose names all others are made of.
-SLICE, BASE = 1 << 16, 81
+SLICE, BASE = 1 << 14, 81
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 Names = Callable[[np.ndarray, int], np.ndarray]
@@ -108,7 +108,7 @@ class Block:
         edges = np.zeros(n + PERIOD, np.int32)
         np.add.at(edges, np.maximum(short - PERIOD + 1, 0), 1)
         np.add.at(edges, short + 1, -1)
-        possible = self.within(np.flatnonzero(np.cumsum(edges)[:n] > 0), min_bytes)
+        possible = self.within(np.flatnonzero(np.cumsum(edges, dtype=np.int32)[:n] > 0), min_bytes)
         found = np.frombuffer(self.answers[1] or b"", "<i8")
         repeated, first = found >> 1, found & 1
         nearest = np.searchsorted(repeated, possible, side="right") - 1
@@ -123,7 +123,7 @@ class Block:
         for starts in (sure, np.frombuffer(self.answers[2] or b"", "<i8") >> 1):
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + min_bytes, -1)
-        return np.cumsum(edges[:-1]) > 0
+        return np.cumsum(edges[:-1], dtype=np.int32) > 0
 
 
 def _positions(block: Block, step: int, min_bytes: int) -> tuple[np.ndarray, int]:
@@ -152,7 +152,7 @@ def _ask(step: int, min_bytes: int, tasks: int):
             if not len(positions):
                 continue
             names = np.sort(position_names(block.body, positions, length))
-            new = np.r_[True, names[1:] != names[:-1]]
+            new = _changes(names)
             twice = np.diff(np.r_[np.flatnonzero(new), len(names)]) > 1
             names = names[new]
             cuts = np.searchsorted(names, _range_starts(tasks))
@@ -163,6 +163,13 @@ def _ask(step: int, min_bytes: int, tasks: int):
     return ask
 
 
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Where sorted values differ from the one before; the first does."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return new
+
+
 def _range_starts(tasks: int) -> np.ndarray:
     return np.array([(t << 64) // tasks for t in range(tasks)], np.uint64)
 
@@ -178,8 +185,8 @@ def _answer(step: int):
         names = np.concatenate(parts)
         order = np.argsort(names, kind="stable")
         ordered = names[order]
-        new = np.r_[True, ordered[1:] != ordered[:-1]]
-        run = np.cumsum(new) - 1
+        new = _changes(ordered)
+        run = np.cumsum(new, dtype=np.int32) - 1
         repeated = (np.bincount(run) > 1) | (np.bincount(run, weights=twice[order]) > 0)
         flags = np.zeros(len(names), np.uint8)
         flags[order] = repeated[run] * (1 + new)
@@ -199,7 +206,8 @@ def _locate(step: int, min_bytes: int, tasks: int):
             for number, _, block in _read([batch]):
                 positions, length = _positions(block, step, min_bytes)
                 names = position_names(block.body, positions, length)
-                distinct = np.unique(names)
+                distinct = np.sort(names)
+                distinct = distinct[_changes(distinct)]
                 cuts = [*np.searchsorted(distinct, _range_starts(tasks)), len(distinct)]
                 flags = np.zeros((2, len(distinct)), bool)
                 for answer in flags_of[number]:
@@ -255,7 +263,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, as_text: bool = False)
     rows = docs.select(*[f"`{c}`" for c in carried], F.col("text").cast("binary").alias("_bytes"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("_bytes")), F.lit(0))).first()[0]
     n_blocks = size // BLOCK_BYTES + 1
-    buckets = max(1, min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    buckets = min(n_blocks, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     number = F.pmod(F.xxhash64("_bytes", *[f"`{c}`" for c in carried]), F.lit(n_blocks))
     path, name = new_run_dir(spark, "text-blocks"), f"text_blocks_{uuid.uuid4().hex}"
     with shuffle_files_removed(spark):

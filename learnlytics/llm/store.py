@@ -18,14 +18,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each query run inside the block as soon as it ends."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Session settings, dots written as two underscores, that hold inside the block."""
+    names = {k.replace("__", "."): v for k, v in values.items()}
+    before = {k: spark.conf.get(k, None) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def shuffle_files_removed(spark: SparkSession):
+    """Have Spark delete the shuffle files of each query run inside the block as soon as it ends."""
+    return settings(spark, **{SHUFFLE_CLEANUP: "true"})
 
 
 def save(df: DataFrame, job: str) -> DataFrame:
