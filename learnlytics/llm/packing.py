@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.store import save
-from learnlytics.llm.tokens import word_encoder
+from learnlytics.llm.tokens import CACHED_WORDS, word_encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task long, nth long, ids binary"
 
@@ -31,9 +31,9 @@ def cut(n_tokens: int, max_tokens: int) -> list[int]:
     return [max_tokens] * full + [rest] * (rest > 0)
 
 
-def _pieces(tokenizer_json: str, max_tokens: int, end_id: int, with_ids: bool):
+def _pieces(tokenizer_json: str, max_tokens: int, end_id: int, with_ids: bool, cached_words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json, cached_words)
         end = struct.pack("<I", end_id)
         task, seen = TaskContext.get().partitionId(), [0] * (max_tokens + 1)
         for batch in batches:
@@ -115,17 +115,19 @@ def _placed(places: dict[str, np.ndarray]):
     return place
 
 
-def pack(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048, end_id: int = 1, with_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048, end_id: int = 1, with_ids: bool = True,
+         cached_words: int = CACHED_WORDS) -> DataFrame:
     """Place every token of ``doc_id, text`` in a sequence of at most ``max_tokens``.
 
     Returns one row per piece: ``doc_id, start`` (its document's tokens before it),
     ``length, ids_crc32, doc_tokens, sequence_id, offset`` and, unless ``with_ids`` is
     false, its ``ids`` as unsigned 32-bit little-endian integers.  Each document ends
     with ``end_id``; a null or empty text is that id alone.  Rows that share a
-    ``doc_id`` are packed as documents of their own.
+    ``doc_id`` are packed as documents of their own.  Python workers go on holding up to twice
+    ``cached_words`` words in memory after the job.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    pieces = save(source.mapInArrow(_pieces(tokenizer_json, max_tokens, end_id, with_ids), PIECES), "pieces")
+    pieces = save(source.mapInArrow(_pieces(tokenizer_json, max_tokens, end_id, with_ids, cached_words), PIECES), "pieces")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

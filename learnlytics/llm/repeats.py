@@ -39,8 +39,8 @@ from learnlytics.session import new_run_dir
 
 #: Any difference of two positions is, modulo PERIOD, one of two members of COVER.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
-#: Text of a block, and names that one task sorts, in bytes.
-BLOCK_BYTES, SORT_BYTES = 2_000_000, 16_000_000
+#: Text of a block, and names that one task sorts, in bytes; a Python worker needs about 30 times the larger.
+BLOCK_BYTES, SORT_BYTES = 1_000_000, 6_000_000
 #: Positions named at a time, and the stretch whose names all others are made of.
 SLICE, BASE = 1 << 14, 81
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))

@@ -12,8 +12,8 @@ from unicodedata import is_normalized
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-#: Words that one Python worker keeps in each of two generations: when the new
-#: one is full, it replaces the old one, so words in steady use stay.
+#: Words that a Python worker keeps in each of two generations, of about 200 bytes each:
+#: when the new one is full, it replaces the old one, so words in steady use stay.
 CACHED_WORDS = 650_000
 
 
@@ -37,8 +37,9 @@ def _byte_symbols() -> dict[int, str]:
 class _Words(dict):
     """Ids of words, encoded when first asked for; words in steady use outlive a full cache."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, most: int) -> None:
         super().__init__()
+        self.most = most
         self.encode, self.tokenize, self.older = tokenizer.encode, tokenizer.model.tokenize, {}
         self.symbols = _byte_symbols()
 
@@ -57,7 +58,7 @@ class _Words(dict):
                 ids = self[word[:-1]] + self[word[-1:]]
             else:
                 ids = self._ids(word)
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
         self[word] = ids
@@ -72,14 +73,14 @@ class WordEncoder:
     Ids are returned as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Texts that spell a special token hold ordinary characters, not that token.
         self.tokenizer.encode_special_tokens = True
-        self.words = _Words(self.tokenizer)
+        self.words = _Words(self.tokenizer, cached_words)
 
     def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -88,6 +89,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """The encoder of this Python worker: its cache serves all tasks that the worker runs."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, cached_words)
