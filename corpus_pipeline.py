@@ -53,7 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, with their places in sequences of 2048 tokens."""
-    return packing.pack(docs, read_tokenizer())
+    # A small cache of words leaves the workers' memory to the stages of the next run.
+    return packing.pack(docs, read_tokenizer(), cached_words=150_000)
 
 
 STAGES = [
