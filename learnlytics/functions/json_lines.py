@@ -12,16 +12,17 @@ def is_json_object(line: Column | str) -> Column:
     """True when the line is one JSON object, possibly ``{}``, with optional surrounding white space.
 
     ``json_object_keys`` is NULL for blank, cut-off, array, scalar and ``null``
-    lines; requiring the closing brace at the end also rejects an object
-    followed by stray text.
+    lines.  It stops at the end of the first object, so the line must also be
+    the only element when read as the inside of an array: this rejects a
+    second object or stray text after it.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.json_object_keys(line).isNotNull() & line.rlike(r"\}\s*$")
+    return F.json_object_keys(line).isNotNull() & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
 
 
 def is_json_object_sql(x: str) -> str:
     """SQL form of :func:`is_json_object`."""
-    return f"(json_object_keys({x}) IS NOT NULL AND {x} rlike '[}}][ \\t\\r\\n]*$')"
+    return f"(json_object_keys({x}) IS NOT NULL AND coalesce(json_array_length(concat('[', {x}, ']')) = 1, false))"
 
 
 def json_fields(line: Column | str, keys: Iterable[str]) -> Column:

@@ -28,7 +28,7 @@ def lenient_int_sql(x: str, target: str = "int") -> str:
     The text goes through a wide decimal first, so ``"7"``, ``" 7 "`` and
     ``"7.9"`` all give 7 where a direct cast to int would refuse ``"7.9"``.
     """
-    return f"try_cast(try_cast({x} as decimal(38,10)) as {target})"
+    return f"try_cast(try_cast({x} as decimal(38,18)) as {target})"
 
 
 def lenient_int(text: str) -> Column:
@@ -61,7 +61,7 @@ def utc_timestamp_text(text: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Colum
 
 def is_signed_integer_sql(x: str) -> str:
     """SQL test for an optionally signed run of decimal digits with no spaces."""
-    return f"({x} rlike '^[+-]?[0-9]+$')"
+    return f"({x} rlike '^[+-]?[0-9]+\\\\z')"
 
 
 def is_signed_integer_text(text: str) -> Column:

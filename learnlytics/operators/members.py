@@ -69,10 +69,11 @@ def member_wide(
     joined row first by ``vip_id``, ``reg_createtime`` and then the remaining
     columns in order, NULLs last.
 
-    Payments are summed per member, site and tier before the join, so the
-    join multiplies tiers rather than individual payments; the sums are the
-    same because every joined row of a payment group contributes the group's
-    total once.  The advert, website and tier dimensions are broadcast when
+    Members, registrations and payments are each reduced to one row per key
+    before they meet, with their first row and their number of rows: a key
+    that very many rows share (a missing id counts as 0) gives one joined
+    row, not the product of its rows.  The sum of payments is multiplied by
+    the numbers of member and registration rows instead.  The advert, website and tier dimensions are broadcast when
     their size allows: ``row_bounds`` may give upper bounds on their rows
     under the keys ``ad``, ``website`` and ``vip``; a dimension without one
     is counted.  With ``zero_fill`` a member without payments gets 0
@@ -98,31 +99,35 @@ def member_wide(
         F.sum(payment_amount("paymoney")).alias("_amount")
     )
 
-    joined = (
-        member.drop("paymoney")
-        .join(reg, ["uid", "dn"], "left")
-        .join(ads, (F.col("ad_id") == F.col("_adid")) & (F.col("dn") == F.col("_ad_dn")), "left")
-        .join(sites, (F.col("websiteid") == F.col("siteid")) & (F.col("dn") == F.col("_site_dn")), "left")
-        .join(pay_groups, ["uid", "dn"], "left")
-        .join(tiers, (F.col("_pay_vip") == F.col("_tier_id")) & (F.col("dn") == F.col("_tier_dn")), "left")
-        .withColumn("vip_id", F.col("_tier_id"))
-    )
-
-    picked = [c for c in MEMBER_WIDE_COLUMNS
-              if c not in _GROUP and c != "paymoney" and c not in _MIN_COLUMNS and c not in _MAX_COLUMNS]
-    order = [F.col("vip_id"), F.col("reg_createtime")] + [
-        F.col(c) for c in picked if c not in ("vip_id", "reg_createtime")
-    ]
-    agg = joined.groupBy(*_GROUP).agg(
-        (F.coalesce(F.sum("_amount"), F.lit(0)) if zero_fill else F.sum("_amount"))
-        .cast(PAYMENT_DECIMAL).alias("paymoney"),
-        *[F.min(c).alias(c) for c in _MIN_COLUMNS],
-        *[F.max(c).alias(c) for c in _MAX_COLUMNS],
-        first_by_order(order, [F.col(c).alias(c) for c in picked]).alias("_first"),
-    )
-    return agg.select(
-        *[F.col(f"_first.{c}").alias(c) if c in picked else F.col(c) for c in MEMBER_WIDE_COLUMNS]
-    )
+    picked = ["vip_id", "reg_createtime"] + [
+        c for c in MEMBER_WIDE_COLUMNS
+        if c not in (*_GROUP, "paymoney", "vip_id", "reg_createtime", *_MIN_COLUMNS, *_MAX_COLUMNS)]
+
+    def first_row(side: DataFrame) -> tuple[list[str], F.Column]:
+        columns = [c for c in picked if c in side.columns]
+        return columns, first_by_order([F.col(c) for c in columns], [F.col(c).alias(c) for c in columns])
+
+    # The first joined row holds each side's first row: the sides vary independently.
+    people = member.drop("paymoney").join(
+        ads, (F.col("ad_id") == F.col("_adid")) & (F.col("dn") == F.col("_ad_dn")), "left")
+    people_columns, people_first = first_row(people)
+    people = people.groupBy(*_GROUP).agg(F.count("*").alias("_members"), people_first.alias("_person"))
+    reg = reg.join(sites, (F.col("websiteid") == F.col("siteid")) & (F.col("dn") == F.col("_site_dn")), "left")
+    reg_columns, reg_first = first_row(reg)
+    reg = reg.groupBy("uid", "dn").agg(F.count("*").alias("_regs"), reg_first.alias("_reg"))
+    paid = pay_groups.join(tiers, (F.col("_pay_vip") == F.col("_tier_id")) & (F.col("dn") == F.col("_tier_dn")), "left")
+    paid = paid.withColumn("vip_id", F.col("_tier_id"))
+    paid_columns, paid_first = first_row(paid)
+    paid = paid.groupBy("uid", "dn").agg(
+        F.sum("_amount").alias("_amount"), *[F.min(c).alias(c) for c in _MIN_COLUMNS],
+        *[F.max(c).alias(c) for c in _MAX_COLUMNS], paid_first.alias("_paid"))
+
+    total = F.col("_amount") * (F.col("_members") * F.coalesce("_regs", F.lit(1)))
+    sides = {c: side for side, columns in (("_person", people_columns), ("_reg", reg_columns), ("_paid", paid_columns))
+             for c in columns}
+    joined = people.join(reg, ["uid", "dn"], "left").join(paid, ["uid", "dn"], "left").withColumn(
+        "paymoney", (F.coalesce(total, F.lit(0)) if zero_fill else total).cast(PAYMENT_DECIMAL))
+    return joined.select(*[F.col(f"{sides[c]}.{c}").alias(c) if c in sides else F.col(c) for c in MEMBER_WIDE_COLUMNS])
 
 
 def member_daily_payments(payments: DataFrame, vip: DataFrame, vip_bound: int | None = None) -> DataFrame:

@@ -89,7 +89,9 @@ def salted_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, salts: int
                         F.lit(salts)).cast("int")
     )
     salted_course = _course(course).withColumn("_csalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = salted_cart.join(
+    # An explicit number of partitions keeps adaptive execution from merging the salts again.
+    partitions = int(cart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = salted_cart.repartition(partitions, "courseid", "dt", "dn", "_salt").join(
         salted_course.hint("shuffle_hash"), _on_course(F.col("_salt") == F.col("_csalt")), "left"
     )
     return joined.join(_pay(pay), _on_pay(), "left").select(*SALE_DETAIL_COLUMNS)

@@ -16,41 +16,51 @@ from pyspark.sql import functions as F
 from learnlytics.operators import history, members, quiz, sales
 from learnlytics.operators.cleanse import clean_log
 from learnlytics.plans.members import write_report
-from learnlytics.sinks import read_day, read_table, replace_partitions, replace_table
+from learnlytics.sinks import read_day, read_table, replace_table
 from learnlytics.sources.logs import MEMBER_TABLES, QUIZ_TABLES, SALES_TABLES, SPECS, RawLogs
 from learnlytics.streaming.serving import ServingTable
 
 
 def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -> dict[str, DataFrame]:
-    """Load one day of each cleaned table (whole current state for dimensions); return them as written."""
+    """Load one day of each cleaned table (whole current state for dimensions); return them as written.
+
+    A rerun replaces the day's folder as a whole, so a site without rows this
+    time keeps none of its earlier ones.  Lines that can't be typed go to
+    ``_quarantine/<table>``, below the day that was loaded.
+    """
     out = {}
     for table in tables:
         spec = SPECS[table]
-        rows = clean_log(logs.lines(spec), spec).rows
+        rows, rejected, _ = clean_log(logs.lines(spec), spec)
         path = f"{warehouse}/{table}"
         if "dt" in spec.partition_by:
-            replace_partitions(rows.where(F.col("dt") == day), path, spec.partition_by)
+            sites = [c for c in spec.partition_by if c != "dt"]
+            replace_table(rows.where(F.col("dt") == day).drop("dt"), f"{path}/dt={day}", sites)
+            rejected = rejected.where(F.get_json_object("line", "$.dt").eqNullSafe(day))
             out[table] = read_day(logs.spark, path, rows.schema, day)
         else:
             replace_table(rows, path, spec.partition_by)
             out[table] = read_table(logs.spark, path, rows.schema)
+        if spec.strict_ints:
+            replace_table(rejected, f"{warehouse}/_quarantine/{table}/day={day}", ())
     return out
 
 
 def run_member_day(spark: SparkSession, data_dir: str, day: str, warehouse: str) -> dict[str, DataFrame]:
     """Member day: cleaned tables, the wide table, the payment history fold, the counts and top payers.
 
-    The wide table joins the day's members with payments of every loaded
-    day, so payments are read from the whole payment table.
+    The wide table joins the day's members with registrations and payments of
+    every loaded day, so both are read from their whole tables.
     """
     logs = RawLogs(spark, data_dir)
     t = load_day(logs, MEMBER_TABLES, day, warehouse)
     pay_schema = t["dwd_pcentermempaymoney"].schema
     all_payments = read_table(spark, f"{warehouse}/dwd_pcentermempaymoney", pay_schema)
+    all_registrations = read_table(spark, f"{warehouse}/dwd_member_regtype", t["dwd_member_regtype"].schema)
     bounds = {role: logs.bound(name) for role, name in (
         ("ad", "dwd_base_ad"), ("website", "dwd_base_website"), ("vip", "dwd_vip_level"))}
     wide = write_report(members.member_wide(
-        t["dwd_member"], t["dwd_member_regtype"], t["dwd_base_ad"], t["dwd_base_website"], all_payments,
+        t["dwd_member"], all_registrations, t["dwd_base_ad"], t["dwd_base_website"], all_payments,
         t["dwd_vip_level"], bounds), warehouse, "dws_member")
     daily = members.member_daily_payments(t["dwd_pcentermempaymoney"], t["dwd_vip_level"], bounds["vip"])
     zipper = ServingTable(spark, f"{warehouse}/dws_member_zipper",
@@ -67,8 +77,12 @@ def run_member_day(spark: SparkSession, data_dir: str, day: str, warehouse: str)
     return out
 
 
-def run_quiz_day(spark: SparkSession, data_dir: str, day: str, warehouse: str) -> dict[str, DataFrame]:
-    """Quiz day: the seventeen cleaned tables, five wide tables, the answer detail table and the reports."""
+def run_quiz_day(spark: SparkSession, data_dir: str, day: str, warehouse: str, detail: bool = True,
+                 ) -> dict[str, DataFrame]:
+    """Quiz day: the seventeen cleaned tables, five wide tables, the reports and, with ``detail``, the answer details.
+
+    The answers are joined with their matches once, for all reports.
+    """
     logs = RawLogs(spark, data_dir)
     t = load_day(logs, QUIZ_TABLES, day, warehouse)
     bounds = {role: logs.bound(name) for role, name in (
@@ -87,8 +101,9 @@ def run_quiz_day(spark: SparkSession, data_dir: str, day: str, warehouse: str) -
     dims = quiz.QuizDims(out["dws_qz_course"], out["dws_qz_chapter"], out["dws_qz_major"], out["dws_qz_paper"],
                          out["dws_qz_question"], bounds)
     answers = t["dwd_qz_member_paper_question"]
-    out["dws_user_paper_detail"] = write_report(quiz.answer_detail(answers, dims), warehouse, "dws_user_paper_detail")
-    weighted = quiz.weighted_answers(answers, dims)
+    if detail:
+        out["dws_user_paper_detail"] = write_report(quiz.answer_detail(answers, dims), warehouse, "dws_user_paper_detail")
+    weighted = write_report(quiz.weighted_answers(answers, dims), warehouse, "weighted_answers")
     for name, report in (
         ("ads_paper_avgtimeandscore", quiz.paper_avg_time_and_score(weighted)),
         ("ads_paper_maxdetail", quiz.paper_max_min(weighted)),

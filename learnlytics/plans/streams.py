@@ -18,11 +18,20 @@ from learnlytics.sources.logs import ANSWER_LOGS, RawLogs, table_path
 from learnlytics.sources.messages import TOPICS, read_messages, stream_messages
 from learnlytics.streaming.jobs import AnswerJob, LearnJob, PageJob, RegisterJob, start_raw_archive
 
+#: Files that a stream takes at once, so that a first start doesn't take the whole backlog in one batch.
+FILES_PER_BATCH = 100
+
 
 def _messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, table))
 
 
+def _keep_rejected(cleaned: events.Events, spark: SparkSession, job: str) -> DataFrame:
+    """Write the rejected messages to the run's quarantine; return the events."""
+    cleaned.quarantine.write.parquet(f"{new_run_dir(spark, job)}/_quarantine")
+    return cleaned.rows
+
+
 def clean_register_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration messages parsed into ``partition, offset, timestamp, uid, app_name``."""
     return events.clean_register_events(_messages(spark, data_dir, "register_msgs"))
@@ -30,17 +39,17 @@ def clean_register_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_answer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer messages parsed into typed events; malformed ids are quarantined."""
-    return events.clean_answer_events(_messages(spark, data_dir, "quiz_msgs")).rows
+    return _keep_rejected(events.clean_answer_events(_messages(spark, data_dir, "quiz_msgs")), spark, "clean_answer_events")
 
 
 def clean_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-view messages parsed into typed events; bad page ids are quarantined."""
-    return events.clean_page_events(_messages(spark, data_dir, "page_msgs")).rows
+    return _keep_rejected(events.clean_page_events(_messages(spark, data_dir, "page_msgs")), spark, "clean_page_events")
 
 
 def clean_learn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback messages parsed into typed events; malformed or reversed events are quarantined."""
-    return events.clean_learn_events(_messages(spark, data_dir, "learn_msgs")).rows
+    return _keep_rejected(events.clean_learn_events(_messages(spark, data_dir, "learn_msgs")), spark, "clean_learn_events")
 
 
 def _ip_blocks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -71,15 +80,15 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- registration ------------------------------------------------------------
 
-def _run_register(spark: SparkSession, data_dir: str) -> RegisterJob:
-    job = RegisterJob(spark, new_run_dir(spark, RegisterJob.name))
-    job.run_available(stream_messages(spark, table_path(data_dir, "register_msgs")))
+def _run_register(spark: SparkSession, data_dir: str, print_windows: bool = False) -> RegisterJob:
+    job = RegisterJob(spark, new_run_dir(spark, RegisterJob.name), print_windows=print_windows)
+    job.run_available(stream_messages(spark, table_path(data_dir, "register_msgs"), FILES_PER_BATCH))
     return job
 
 
 def register_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registration stream job; returns the all-time totals per platform."""
-    return _run_register(spark, data_dir).totals.read()
+    """Registration stream job: prints the sliding-window counts, returns the all-time totals per platform."""
+    return _run_register(spark, data_dir, print_windows=True).totals.read()
 
 
 def stream_register_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +105,7 @@ def stream_register_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_answers(spark: SparkSession, data_dir: str) -> AnswerJob:
     job = AnswerJob(spark, new_run_dir(spark, AnswerJob.name))
-    job.run_available(stream_messages(spark, table_path(data_dir, "quiz_msgs")))
+    job.run_available(stream_messages(spark, table_path(data_dir, "quiz_msgs"), FILES_PER_BATCH))
     return job
 
 
@@ -120,7 +129,7 @@ def stream_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_pages(spark: SparkSession, data_dir: str) -> PageJob:
     blocks, bound = _ip_blocks(spark, data_dir)
     job = PageJob(spark, new_run_dir(spark, PageJob.name), blocks, bound)
-    job.run_available(stream_messages(spark, table_path(data_dir, "page_msgs")))
+    job.run_available(stream_messages(spark, table_path(data_dir, "page_msgs"), FILES_PER_BATCH))
     return job
 
 
@@ -154,7 +163,7 @@ def top3_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_learn(spark: SparkSession, data_dir: str) -> LearnJob:
     job = LearnJob(spark, new_run_dir(spark, LearnJob.name))
-    job.run_available(stream_messages(spark, table_path(data_dir, "learn_msgs")))
+    job.run_available(stream_messages(spark, table_path(data_dir, "learn_msgs"), FILES_PER_BATCH))
     return job
 
 

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from learnlytics.functions import is_json_object_sql, lenient_int_sql
+from learnlytics.functions.values import is_signed_integer_sql
 from learnlytics.operators.cleanse import clean_log
 from learnlytics.sources.logs import SPECS
 
@@ -90,3 +92,13 @@ def test_loader_parses_each_line_once(spark):
     df = lines(spark, '{"uid":1}')
     plan = clean_log(df, SPECS["dwd_member"]).rows._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" not in plan and plan.count("json_tuple") == 1
+
+
+def test_one_object_per_line_and_whole_fields(spark):
+    # Made-up lines: two objects, text after an object, and white space around one.
+    lines = ['{"a":1}{"b":2}', '{"a":1} junk}', ' {"a":1} ', "{}", "[1]", "", '{"a":1},{"b":2}']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.line for r in df.where(is_json_object_sql("line")).collect()] == [' {"a":1} ', "{}"]
+    got = spark.createDataFrame([("1\n",), ("1",), (" 1",)], "x string").selectExpr(is_signed_integer_sql("x")).collect()
+    assert [r[0] for r in got] == [False, True, False]
+    assert spark.createDataFrame([("7.99999999999",)], "x string").selectExpr(lenient_int_sql("x")).first()[0] == 7

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.plans import daily, members as member_plans, quiz as quiz_plans, sales as sales_plans
 from learnlytics.sinks import read_table
+from learnlytics.sources.logs import RawLogs
 
 
 def multiset(df):
@@ -23,10 +24,20 @@ def test_member_days_build_the_history(spark, small_dir, scratch):
         out = daily.run_member_day(spark, small_dir, day, scratch)
     expected = member_plans.dws_member_zipper(spark, small_dir).where(F.col("start_time").isNotNull())
     assert multiset(out["dws_member_zipper"]) == multiset(expected)
-    # A day joins the payments loaded so far; the first day, rerun last, has seen them all.
-    wide = read_table(spark, f"{scratch}/dws_member", out["dws_member"].schema).where(F.col("dt") == days[0])
-    all_days = member_plans.member_wide_table(spark, small_dir).where(F.col("dt") == days[0])
-    assert multiset(wide) == multiset(all_days)
+    # A day joins what was loaded so far; days rerun at the end have seen all registrations and payments.
+    daily.run_member_day(spark, small_dir, days[-1], scratch)
+    for day in (days[0], days[-1]):
+        wide = read_table(spark, f"{scratch}/dws_member", out["dws_member"].schema).where(F.col("dt") == day)
+        assert multiset(wide) == multiset(member_plans.member_wide_table(spark, small_dir).where(F.col("dt") == day))
+
+
+def test_rerun_of_a_day_keeps_no_rows_of_a_missing_site(spark, small_dir, scratch):
+    day, logs = days_of(spark, small_dir)[0], RawLogs(spark, small_dir)
+    before = daily.load_day(logs, ("dwd_member",), day, scratch)["dwd_member"]
+    assert before.select("dn").distinct().count() > 1
+    logs.lines = lambda spec, lines=logs.lines: lines(spec).where("line not like '%webB%'")
+    after = daily.load_day(logs, ("dwd_member",), day, scratch)["dwd_member"]
+    assert after.where("dn = 'webB'").count() == 0 < after.count()
 
 
 def test_quiz_and_sales_day(spark, small_dir, scratch):

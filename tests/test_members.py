@@ -96,3 +96,15 @@ def test_daily_payments_drop_unknown_tiers(spark):
     (row,) = members.member_daily_payments(pay, vip).collect()
     assert row.paymoney == Decimal("3.5000") and row.vip_level == "b"
     assert row.start_time == dt.date(2019, 7, 20) and row.end_time == dt.date(9999, 12, 31)
+
+
+def test_a_key_shared_by_many_rows_joins_once(spark):
+    # Made-up members and registrations without an id: all count as member 0.
+    member = cleaned(spark, "dwd_member", *['{"ad_id":1,"dt":"20190722","dn":"webA"}'] * 300)
+    regtype = cleaned(spark, "dwd_member_regtype", *['{"createtime":"a","dn":"webA"}'] * 200)
+    pay = cleaned(spark, "dwd_pcentermempaymoney", *['{"paymoney":"2","vip_id":1,"dt":"20190720","dn":"webA"}'] * 100)
+    ad = cleaned(spark, "dwd_base_ad", '{"adid":1,"adname":"ad1","dn":"webA"}')
+    site = cleaned(spark, "dwd_base_website", '{"siteid":1,"sitename":"s1","dn":"webA"}')
+    vip = cleaned(spark, "dwd_vip_level", '{"vip_id":1,"vip_level":"gold","dn":"webA"}')
+    row = members.member_wide(member, regtype, ad, site, pay, vip).collect()
+    assert [(r.uid, r.paymoney, r.adname) for r in row] == [(0, Decimal(300 * 200 * 200), "ad1")]
