@@ -26,7 +26,7 @@ Two different passages share a name with a chance of 2**-64.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from learnlytics.llm.store import save, shuffle_files_removed
-from learnlytics.session import new_run_dir
 
 #: Any difference of two positions is, modulo PERIOD, one of two members of COVER.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
@@ -45,8 +44,6 @@ BLOCK_BYTES, SORT_BYTES = 1_000_000, 6_000_000
 SLICE, BASE = 1 << 14, 81
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
-Names = Callable[[np.ndarray, int], np.ndarray]
-
 
 def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     name = a * MIX[0]
@@ -256,7 +253,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, as_text: bool = False)
     copies go, the first one too, judged on the texts as given.  Returns the columns
     of ``docs`` except ``text``, with ``_kept`` (the bytes left, joined; with ``as_text`` a
     string without characters cut in two) and ``_spans`` (``start, length`` of each run
-    of removed bytes).  Null texts count as empty.
+    of removed bytes).  Null texts count as empty.  The blocks are a table of the
+    warehouse that is dropped at the end.
     """
     spark = docs.sparkSession
     carried = [c for c in docs.columns if c.lower() != "text"]
@@ -265,11 +263,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, as_text: bool = False)
     n_blocks = size // BLOCK_BYTES + 1
     buckets = min(n_blocks, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     number = F.pmod(F.xxhash64("_bytes", *[f"`{c}`" for c in carried]), F.lit(n_blocks))
-    path, name = new_run_dir(spark, "text-blocks"), f"text_blocks_{uuid.uuid4().hex}"
+    name = f"text_blocks_{uuid.uuid4().hex}"
     with shuffle_files_removed(spark):
         (rows.select(number.alias("block"), F.struct(*rows.columns).alias("doc")).groupBy("block")
          .agg(F.collect_list("doc").alias("docs"))
-         .write.option("path", path).bucketBy(buckets, "block").saveAsTable(name))
+         .write.bucketBy(buckets, "block").saveAsTable(name))
     blocks = spark.table(name)
     sampled = size * len(COVER) // PERIOD
     for step, names_bytes in enumerate((4 * sampled, 8 * sampled, size)):

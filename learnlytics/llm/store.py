@@ -44,5 +44,5 @@ def save(df: DataFrame, job: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, job)
     with shuffle_files_removed(df.sparkSession):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
