@@ -147,7 +147,9 @@ def find_notices(docs: DataFrame, model: Model, least_similarity: float = 0.8) -
 
 def license_notices(docs: DataFrame, most_texts: int = 300) -> DataFrame:
     """Train with the paragraphs of at most ``most_texts`` texts as ordinary ones, then search all of ``docs``."""
-    sample = docs.select(F.xxhash64("doc_id").alias("h"), F.col("text").cast("binary").alias("text")).where(
-        "text is not null and octet_length(text) < 20000").orderBy("h", "text").limit(most_texts)
+    # The smallest hashes are found among ids alone; only the chosen texts are sent.
+    chosen = docs.where("octet_length(text) < 20000").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
+    sample = docs.where("octet_length(text) < 20000").join(chosen.distinct(), "doc_id", "left_semi").select(
+        F.col("text").cast("binary").alias("text")).limit(2 * most_texts)
     ordinary = [line for row in sample.collect() for line in bytes(row["text"]).split(b"\n") if line]
     return find_notices(docs, train(ordinary[:3000]))
