@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.functions import round_half_up_ratio
 from learnlytics.operators.joins import broadcast_within
 
 SALE_DETAIL_COLUMNS = [
@@ -113,3 +114,34 @@ def bucketed_detail(course: DataFrame, bucketed_cart: DataFrame, bucketed_pay: D
         .join(courses, _on_course(), "left")
         .select(*SALE_DETAIL_COLUMNS)
     )
+
+
+def course_sales(cart: DataFrame, pay: DataFrame) -> DataFrame:
+    """Orders, paid orders, pay rate and amounts per course, cart day and site.
+
+    An order is paid if any payment has its order id and site, on whatever day.
+    Cart lines equal in every column count once; lines without an order id are
+    left out.  Amounts are ``sellmoney`` less the discount.  Lines are summed per
+    order before the join, so neither a hot course nor a repeated line reaches it.
+    """
+    lines = cart.where("orderid IS NOT NULL").distinct()
+    orders = lines.groupBy("courseid", "dt", "dn", "orderid").agg(
+        F.sum(F.col("sellmoney") - F.coalesce("discount", F.lit(0))).alias("amount"))
+    paid = pay.select("orderid", "dn").where("orderid IS NOT NULL").distinct().withColumn("paid", F.lit(True))
+
+    def amount(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)")
+
+    counted = orders.join(paid, ["orderid", "dn"], "left").groupBy("courseid", "dt", "dn").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("paid").alias("paid_orders"),
+        amount(F.col("amount")).alias("cart_amount"), amount(F.when(F.col("paid"), F.col("amount"))).alias("paid_amount"))
+    rate = round_half_up_ratio(F.col("paid_orders"), F.col("orders"), 2).cast("decimal(4,2)")
+    return counted.select("courseid", "dt", "dn", "orders", "paid_orders", rate.alias("pay_rate"),
+                          "cart_amount", "paid_amount")
+
+
+def days_to_report(cart: DataFrame, pay: DataFrame, day: str) -> DataFrame:
+    """The cart days whose sales change with the logs of ``day``: itself and those of orders paid on it."""
+    paid = pay.where(F.col("dt") == day).select("orderid", "dn").distinct()
+    return cart.join(paid, ["orderid", "dn"], "left_semi").select("dt").union(
+        cart.where(F.col("dt") == day).select("dt")).distinct()

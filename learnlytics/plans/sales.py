@@ -98,3 +98,17 @@ def sales_detail_job(spark: SparkSession, data_dir: str, strategy: str = "auto",
         "salted": lambda: sales.salted_detail(course, cart, pay),
     }[strategy]()
     return write_report(detail, warehouse or new_run_dir(spark, "dws_salecourse_detail"), "dws_salecourse_detail")
+
+
+def sales_ads_reports(spark: SparkSession, data_dir: str, day: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Daily sales report job: orders, paid orders, pay rate and amounts per course, cart day and site.
+
+    With ``day``, only that day and the earlier cart days whose orders were
+    paid on it are computed again, and replaced in ``warehouse``.
+    """
+    _, cart, pay = _inputs(RawLogs(spark, data_dir))
+    lines = cart if day is None else cart.join(sales.days_to_report(cart, pay, day), "dt", "left_semi")
+    report = sales.course_sales(lines, pay)
+    return write_report(report, warehouse or new_run_dir(spark, "sales_ads_reports"), "ads_course_sales").select(
+        *report.columns)
