@@ -69,44 +69,45 @@ def _output_sql(spec: LogSpec, name: str) -> str:
 def clean_log(lines: DataFrame, spec: LogSpec, keep_parsed: bool = False) -> Cleaned:
     """Type the lines of one log into the rows of ``spec.table``.
 
-    ``lines`` has a ``line`` column.  With strict ints, a line whose int field
-    holds non-numeric text goes to quarantine instead of the table.  Each
-    projection is one ``selectExpr`` of SQL text.  With ``keep_parsed`` the
-    parsed lines are kept on executor disk so that writing the rows and the
-    quarantine parses the log once; call ``release`` afterwards.
+    ``lines`` has a ``line`` column.  Lines that are not one JSON object go to
+    quarantine; with strict ints, so does a line whose int field holds
+    non-numeric text.  Each projection is one ``selectExpr`` of SQL text.  With
+    ``keep_parsed`` all parsed lines are kept on executor disk so that writing
+    the rows and the quarantine parses the log once; call ``release`` afterwards.
     """
     keys = list(dict.fromkeys(k for name, _ in spec.read_columns for k in spec.json_keys(name)))
     fields = {k: f"_k{i}" for i, k in enumerate(keys)}
     key_list = ", ".join("'" + k.replace("'", "\\'") + "'" for k in keys)
-    parsed = lines.where(is_json_object_sql("line")).selectExpr(
-        "line", f"json_tuple(line, {key_list}) AS ({', '.join(fields.values())})"
-    )
+    is_object = f"coalesce({is_json_object_sql('line')}, false)"
 
     def raw(name: str) -> str:
         cols = [fields[k] for k in spec.json_keys(name)]
         return cols[0] if len(cols) == 1 else f"coalesce({', '.join(cols)})"
 
     typed = [f"{_typed_sql(raw(n), t, spec, n)} AS {quote(n)}" for n, t in spec.read_columns]
-    outputs = [f"{_output_sql(spec, n)} AS {quote(n)}" for n in spec.names]
+    flags = [f"CASE WHEN {raw(n)} IS NOT NULL AND {lenient_int_sql(raw(n))} IS NULL THEN '{n}' END"
+             for n, t in spec.read_columns if t == "int" and spec.strict_ints]
+    bad = f"filter(array({', '.join(flags)}), f -> f IS NOT NULL)" if flags else "CAST(array() AS array<string>)"
+
+    def parsed(source: DataFrame, is_object: str) -> DataFrame:
+        return source.selectExpr(
+            "line", f"{is_object} AS _object", f"json_tuple(line, {key_list}) AS ({', '.join(fields.values())})",
+        ).selectExpr("line", "_object", *typed, f"{bad} AS _bad")
 
-    int_cols = [n for n, t in spec.read_columns if t == "int"]
-    if spec.strict_ints and int_cols:
-        flags = ", ".join(
-            f"CASE WHEN {raw(c)} IS NOT NULL AND {lenient_int_sql(raw(c))} IS NULL THEN '{c}' END" for c in int_cols
-        )
-        flagged = parsed.selectExpr("line", *typed, f"filter(array({flags}), f -> f IS NOT NULL) AS _bad")
-        release = lambda: None
-        if keep_parsed:
-            flagged = flagged.persist(StorageLevel.DISK_ONLY)
-            release = flagged.unpersist
-        rows = flagged.where("size(_bad) = 0").selectExpr(*outputs)
-        quarantine = flagged.where("size(_bad) > 0").selectExpr(
-            f"'{spec.table}' AS table_name", "line",
-            "concat('non-numeric int field: ', array_join(_bad, ',')) AS reason",
-        )
-        return Cleaned(rows, quarantine, release)
-    rows = parsed.selectExpr(*typed).selectExpr(*outputs)
-    quarantine = parsed.where("false").selectExpr(
-        f"'{spec.table}' AS table_name", "line", "CAST(NULL AS STRING) AS reason"
-    )
-    return Cleaned(rows, quarantine)
+    def rejected(lines: DataFrame, reason: str) -> DataFrame:
+        return lines.selectExpr(f"'{spec.table}' AS table_name", "line", f"{reason} AS reason")
+
+    outputs = [f"{_output_sql(spec, n)} AS {quote(n)}" for n in spec.names]
+    not_numeric = "concat('non-numeric int field: ', array_join(_bad, ','))"
+    if keep_parsed:
+        kept = parsed(lines, is_object).persist(StorageLevel.DISK_ONLY)
+        return Cleaned(
+            kept.where("_object AND size(_bad) = 0").selectExpr(*outputs),
+            rejected(kept.where("NOT _object OR size(_bad) > 0"),
+                     f"CASE WHEN _object THEN {not_numeric} ELSE 'not a JSON object' END"),
+            kept.unpersist)
+    objects = parsed(lines.where(is_object), "true")
+    return Cleaned(
+        objects.where("size(_bad) = 0").selectExpr(*outputs),
+        rejected(objects.where("size(_bad) > 0"), not_numeric)
+        .unionAll(rejected(lines.where(f"NOT {is_object}"), "'not a JSON object'")))

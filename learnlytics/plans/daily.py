@@ -26,7 +26,8 @@ def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -
 
     A rerun replaces the day's folder as a whole, so a site without rows this
     time keeps none of its earlier ones.  Lines that can't be typed go to
-    ``_quarantine/<table>``, below the day that was loaded.
+    ``_quarantine/<table>``, below the day that was loaded; those that name no
+    day are kept with every day.
     """
     out = {}
     for table in tables:
@@ -36,13 +37,12 @@ def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -
         if "dt" in spec.partition_by:
             sites = [c for c in spec.partition_by if c != "dt"]
             replace_table(rows.where(F.col("dt") == day).drop("dt"), f"{path}/dt={day}", sites)
-            rejected = rejected.where(F.get_json_object("line", "$.dt").eqNullSafe(day))
+            rejected = rejected.where(F.coalesce(F.get_json_object("line", "$.dt"), F.lit(day)) == day)
             out[table] = read_day(logs.spark, path, rows.schema, day)
         else:
             replace_table(rows, path, spec.partition_by)
             out[table] = read_table(logs.spark, path, rows.schema)
-        if spec.strict_ints:
-            replace_table(rejected, f"{warehouse}/_quarantine/{table}/day={day}", ())
+        replace_table(rejected, f"{warehouse}/_quarantine/{table}/day={day}", ())
     return out
 
 

@@ -67,7 +67,11 @@ def build_member_history(spark: SparkSession, daily: DataFrame, warehouse: str)
     Each fold writes a new version of the table and the next fold reads it,
     which keeps every step's plan short and lets a failed day be rerun from
     the last version.  The days are the distinct ``dt`` values, a short list.
+    The daily rows are written by day first, so each fold reads its day only.
     """
+    path = f"{warehouse}/member_daily_payments"
+    replace_table(daily, path, ("start_time",))
+    daily = read_table(spark, path, daily.schema)
     days = [r["start_time"] for r in daily.select("start_time").distinct().orderBy("start_time").collect()]
     schema = history.rebuild_history(daily).select(*history.HISTORY_COLUMNS).schema
     current = spark.createDataFrame([], schema)

@@ -8,6 +8,7 @@ from learnlytics.operators import quiz
 from learnlytics.plans.members import on_day, write_report
 from learnlytics.plans.warehouse import cleaned
 from learnlytics.session import new_run_dir
+from learnlytics.sinks import read_table, replace_table
 from learnlytics.sources.logs import RawLogs
 
 # The log whose lines bound each wide table grouped on its answer join key.
@@ -136,20 +137,25 @@ def ads_user_question_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return quiz.ordered_report(report, "ads_user_question_detail")
 
 
-def ads_top3_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer rows with one of the three highest distinct scores of each paper version and day."""
+def _scorers(spark: SparkSession, data_dir: str, name: str, highest: bool) -> DataFrame:
+    """Rank scores and look up their answers; both read the weighted answers, so these are written first."""
     logs = RawLogs(spark, data_dir)
     dims = quiz_dims(logs)
     weighted = quiz.weighted_answers(_answers(logs), dims)
-    return _write("ads_top3_userdetail", quiz.ranked_scorers(weighted, dims, highest=True))
+    warehouse = new_run_dir(spark, name)
+    replace_table(weighted, f"{warehouse}/weighted_answers", ())
+    weighted = read_table(spark, f"{warehouse}/weighted_answers", weighted.schema)
+    return write_report(quiz.ranked_scorers(weighted, dims, highest), warehouse, name)
+
+
+def ads_top3_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer rows with one of the three highest distinct scores of each paper version and day."""
+    return _scorers(spark, data_dir, "ads_top3_userdetail", highest=True)
 
 
 def ads_low3_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer rows with one of the three lowest distinct scores of each paper version and day."""
-    logs = RawLogs(spark, data_dir)
-    dims = quiz_dims(logs)
-    weighted = quiz.weighted_answers(_answers(logs), dims)
-    return _write("ads_low3_userdetail", quiz.ranked_scorers(weighted, dims, highest=False))
+    return _scorers(spark, data_dir, "ads_low3_userdetail", highest=False)
 
 
 def quiz_ads_reports(spark: SparkSession, data_dir: str, day: str | None = None,

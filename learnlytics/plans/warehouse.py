@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.cleanse import Cleaned, clean_log
 from learnlytics.session import new_run_dir
-from learnlytics.sinks import append_partitions, read_table, replace_partitions, replace_table, write_bucketed
+from learnlytics.sinks import read_table, replace_partitions, replace_table, write_bucketed
 from learnlytics.sources.logs import (
     BUCKETED_CART_SPEC,
     BUCKETED_PAY_SPEC,
@@ -39,18 +39,17 @@ def load_table(logs: RawLogs, spec: LogSpec, warehouse: str) -> DataFrame:
     """Parse one log into its table below ``warehouse`` and return the written table.
 
     Fact tables replace the days and sites being loaded; dimensions without a
-    day replace their current state.  Quarantined lines go to
-    ``_quarantine/<table>``.
+    day replace their current state.  Quarantined lines replace those of the
+    last load in ``_quarantine/<table>``.
     """
-    result = clean_log(logs.lines(spec), spec, keep_parsed=spec.strict_ints)
+    result = clean_log(logs.lines(spec), spec, keep_parsed=True)
     path = f"{warehouse}/{spec.table}"
     try:
         if "dt" in spec.partition_by:
             replace_partitions(result.rows, path, spec.partition_by)
         else:
             replace_table(result.rows, path, spec.partition_by)
-        if spec.strict_ints:
-            append_partitions(result.quarantine, f"{warehouse}/_quarantine/{spec.table}", ())
+        replace_table(result.quarantine, f"{warehouse}/_quarantine/{spec.table}", ())
     finally:
         result.release()
     return read_table(logs.spark, path, result.rows.schema)
@@ -95,13 +94,12 @@ def quiz_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bucketed(logs: RawLogs, spec: LogSpec, warehouse: str) -> DataFrame:
     """Load cart or payment lines into a table bucketed on ``orderid`` and return it.
 
-    The catalog name carries the run folder's suffix so that runs do not
-    replace each other's tables.
+    The catalog entry has the table's own name and points to the last load;
+    the files of earlier loads stay in their warehouses.
     """
     rows = clean_log(logs.lines(spec), spec).rows
-    name = f"{spec.table}_{warehouse.rsplit('-', 1)[-1]}"
-    write_bucketed(rows, name, f"{warehouse}/{spec.table}")
-    return logs.spark.table(name).select(*spec.names)
+    write_bucketed(rows, spec.table, f"{warehouse}/{spec.table}")
+    return logs.spark.table(spec.table).select(*spec.names)
 
 
 def sink_bucketed_pay(spark: SparkSession, data_dir: str) -> DataFrame:

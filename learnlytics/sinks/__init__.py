@@ -78,12 +78,12 @@ def write_bucketed(
     Joins between tables bucketed the same way on the join key read matching
     buckets together instead of shuffling.  The files live at ``path``; the
     catalog entry only points there.  Rewriting replaces the table.  Rows
-    are first hash-partitioned on the bucket column into ``buckets`` tasks,
-    the same hashing bucketing uses, so each task writes one bucket and
-    every day and site folder gets one file per bucket.
+    are first shuffled on their folder and bucket number, computed as
+    bucketing does, so every folder gets one file per bucket while all the
+    cluster's tasks take part in the write.
     """
     (
-        df.repartition(buckets, bucket_column)
+        df.repartition(*partition_by, F.pmod(F.hash(bucket_column), F.lit(buckets)))
         .write.option("compression", COMPRESSION)
         .option("path", path)
         .partitionBy(*partition_by)

@@ -32,8 +32,9 @@ def clean_lines(spec, lines):
         try:
             obj = json.loads(line)
         except (ValueError, TypeError):
-            continue
+            obj = None
         if not isinstance(obj, dict):
+            quarantined += 1
             continue
         row, bad = {}, False
         for name, dtype in spec.columns:

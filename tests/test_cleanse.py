@@ -34,6 +34,18 @@ def test_non_numeric_int_goes_to_quarantine(spark):
     assert len(bad) == 1 and "adid" in bad[0].reason
 
 
+def test_lines_that_are_no_object_go_to_quarantine(spark):
+    # Made-up damaged lines for the test.
+    df = lines(spark, '{"adid":"1","dn":"webA"}', '{"adid":"2","dn"', "[]", "", None, '{"adid":"x"}')
+    for keep_parsed in (False, True):
+        result = clean_log(df, SPECS["dwd_base_ad"], keep_parsed)
+        assert [r.adid for r in result.rows.collect()] == [1]
+        assert sorted((str(r.line), r.reason) for r in result.quarantine.collect()) == sorted([
+            ('{"adid":"2","dn"', "not a JSON object"), ("[]", "not a JSON object"), ("", "not a JSON object"),
+            ("None", "not a JSON object"), ('{"adid":"x"}', "non-numeric int field: adid")])
+        result.release()
+
+
 def test_member_masks(spark):
     # Made-up member profiles for the test.
     df = lines(

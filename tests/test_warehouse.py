@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.plans import warehouse
 from learnlytics.sinks import read_table
-from learnlytics.sources.logs import MEMBER_TABLES, SPECS, RawLogs
+from learnlytics.sources.logs import BUCKETED_PAY_SPEC, MEMBER_TABLES, SPECS, RawLogs
 
 
 def test_rerun_leaves_tables_as_after_one_run(spark, small_dir, scratch):
@@ -57,7 +57,19 @@ def test_quarantine_is_written(spark, small_dir, scratch):
     logs = RawLogs(spark, small_dir)
     warehouse.load_table(logs, SPECS["dwd_qz_member_paper_question"], scratch)
     rejected = spark.read.parquet(os.path.join(scratch, "_quarantine", "dwd_qz_member_paper_question"))
-    assert rejected.where(F.col("reason").contains("userid")).count() == rejected.count()
+    whole = rejected.where("reason <> 'not a JSON object'")
+    assert whole.where(F.col("reason").contains("userid")).count() == whole.count()
+    lines = logs.table("answer_logs").count()
+    written = spark.read.parquet(os.path.join(scratch, "dwd_qz_member_paper_question")).count()
+    assert written + rejected.count() == lines
+
+
+def test_bucketed_table_has_its_own_name_and_one_file_per_bucket(spark, small_dir, scratch):
+    rows = warehouse.load_bucketed(RawLogs(spark, small_dir), BUCKETED_PAY_SPEC, scratch)
+    assert spark.table("dwd_course_pay_cluster").count() == rows.count() > 0
+    files = [os.path.relpath(f, scratch) for f in {r.f for r in rows.select(F.input_file_name().alias("f")).collect()}]
+    buckets = collections.Counter((os.path.dirname(f), f.split("_")[-1].split(".")[0]) for f in files)
+    assert len(buckets) > 10 and set(buckets.values()) == {1}
 
 
 def test_daily_report_runs_replace_only_their_day(spark, small_dir, scratch):
