@@ -19,29 +19,51 @@ def _names(docs: DataFrame) -> list[str]:
     return [f"`{c}`" for c in docs.columns]
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns as ``document``, where their names can't clash with those an operator adds."""
+    return docs.select(F.struct(*[c for c in _names(docs) if c != "`text`"]).alias("document"), "text")
+
+
+def _unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*["text" if c == "text" else F.col("document").getField(c).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn from all labels, then drop every document scored as toxic."""
+    """Learn from all labels, then drop every document scored as toxic; without labels, none is."""
     model = toxicity.train(docs, table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model).where("not _toxic").select(*_names(docs))
+    return _unfolded(toxicity.score(_folded(docs), model).where("not _toxic"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, and one of rows that are repeated."""
+    """Keep one document of each near-duplicate group: that with the smallest ``doc_id``, and one of its repeated rows.
+
+    Different texts that share a ``doc_id`` are judged one by one.  Rows without a ``doc_id`` stay.
+    """
     groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    first = docs.join(copies, "doc_id", "left_anti")
-    return first.join(repeated, "doc_id", "left_anti").select(*_names(docs)).union(
-        first.join(repeated, "doc_id", "left_semi").select(*_names(docs)).distinct())
+    shared = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    alone = docs.join(copies.union(shared), "doc_id", "left_anti").select(*_names(docs))
+    # Which group a row with a shared id belongs to shows in the fingerprint of its own text.
+    rows = docs.join(shared, "doc_id", "left_semi").select(
+        F.struct(*_names(docs)).alias("document"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+    prints = simhash.fingerprints(rows.select(F.col("text_key").alias("doc_id"), "text").distinct()).select(
+        F.col("doc_id").alias("text_key"), simhash.as_hex("fingerprint").alias("fingerprint"))
+    leading = groups.where("doc_id = component_id").distinct()
+    chosen = rows.join(prints, "text_key").join(leading, ["doc_id", "fingerprint"]).groupBy("component_id").agg(
+        F.min("document").alias("document"))
+    return alone.union(chosen.select("document.*"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes that occur more than once; a document that loses all its text goes."""
-    left = repeats.remove_repeats(docs, min_bytes=200, as_text=True).where("_kept <> '' or size(_spans) = 0")
-    left = left.withColumn("text", F.col("_kept"))
+    """Cut passages of 200 bytes that occur more than once; a document that loses all its text goes.
+
+    Null texts come out empty.
+    """
+    left = repeats.remove_repeats(_folded(docs), min_bytes=200, as_text=True).where("_kept <> '' or size(_spans) = 0")
+    left = _unfolded(left.select("document", F.col("_kept").alias("text")), docs.columns)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*_names(docs))
+    return left
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

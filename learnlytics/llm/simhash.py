@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.llm.components import connected_components
@@ -69,6 +69,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, seed: int = 42) -> Dat
     return source.mapInArrow(_fingerprints(shingle_words, seed), "doc_id long, fingerprint long")
 
 
+def as_hex(fingerprint: str) -> Column:
+    """The 16 hex digits of a fingerprint column."""
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
 def _distance(points: np.ndarray, point: np.uint64) -> np.ndarray:
     return np.bitwise_count(points ^ point).astype(np.int8)
 
@@ -175,4 +180,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = named.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", as_hex("fingerprint").alias("fingerprint"), "component_id")
