@@ -16,8 +16,17 @@ from pyspark.sql import functions as F
 from learnlytics.operators import history, members, quiz, sales
 from learnlytics.operators.cleanse import clean_log
 from learnlytics.plans.members import write_report
-from learnlytics.sinks import read_day, read_table, replace_table
-from learnlytics.sources.logs import MEMBER_TABLES, QUIZ_TABLES, SALES_TABLES, SPECS, RawLogs
+from learnlytics.plans.sales import bucket_joins_on_leading_key
+from learnlytics.sinks import read_day, read_table, replace_table, write_bucketed
+from learnlytics.sources.logs import (
+    BUCKETED_CART_SPEC,
+    BUCKETED_PAY_SPEC,
+    MEMBER_TABLES,
+    QUIZ_TABLES,
+    SALES_TABLES,
+    SPECS,
+    RawLogs,
+)
 from learnlytics.streaming.serving import ServingTable
 
 
@@ -119,11 +128,23 @@ def run_quiz_day(spark: SparkSession, data_dir: str, day: str, warehouse: str, d
 
 def run_sales_day(spark: SparkSession, data_dir: str, day: str, warehouse: str, strategy: str = "auto",
                   ) -> dict[str, DataFrame]:
-    """Sales day: the three typed sales tables, then the sales wide table by ``auto``, ``broadcast`` or ``salted``."""
+    """Sales day: the three typed sales tables, then the sales wide table.
+
+    ``strategy`` is ``auto``, ``broadcast``, ``salted`` or ``bucketed``; the last writes the
+    day's cart lines and payments once more, in buckets that join without a shuffle.
+    """
     logs = RawLogs(spark, data_dir)
     t = load_day(logs, SALES_TABLES, day, warehouse)
     course, cart, pay = t["dwd_sale_course"], t["dwd_course_shopping_cart"], t["dwd_course_pay"]
     bound = logs.bound("dwd_sale_course")
+    if strategy == "bucketed":
+        buckets = []
+        for rows, table in ((cart, BUCKETED_CART_SPEC.table), (pay, BUCKETED_PAY_SPEC.table)):
+            write_bucketed(rows, table, f"{warehouse}/{table}/day={day}")
+            buckets.append(spark.table(table))
+        with bucket_joins_on_leading_key(spark):
+            detail = sales.bucketed_detail(course, *buckets, course_bound=bound)
+            return {**t, "dws_salecourse_detail": write_report(detail, warehouse, "dws_salecourse_detail")}
     detail = {
         "auto": lambda: sales.salecourse_detail(course, cart, pay, bound),
         "broadcast": lambda: sales.broadcast_detail(course, cart, pay, bound),

@@ -40,11 +40,17 @@ def test_rerun_of_a_day_keeps_no_rows_of_a_missing_site(spark, small_dir, scratc
     assert after.where("dn = 'webB'").count() == 0 < after.count()
 
 
-def test_quiz_and_sales_day(spark, small_dir, scratch):
+def test_quiz_day(spark, small_dir, scratch):
     day = days_of(spark, small_dir)[0]
     out = daily.run_quiz_day(spark, small_dir, day, scratch)
     expected = quiz_plans.ads_user_paper_detail(spark, small_dir).where(F.col("dt") == day)
     assert multiset(out["ads_user_paper_detail"]) == multiset(expected)
-    out = daily.run_sales_day(spark, small_dir, day, scratch, strategy="salted")
-    expected = sales_plans.dws_salecourse_detail(spark, small_dir).where(F.col("dt") == day)
-    assert multiset(out["dws_salecourse_detail"]) == multiset(expected)
+
+
+def test_sales_day_by_every_strategy(spark, small_dir, scratch):
+    day = days_of(spark, small_dir)[0]
+    expected = multiset(sales_plans.dws_salecourse_detail(spark, small_dir).where(F.col("dt") == day))
+    # The last one runs twice: a rerun replaces the day's buckets.
+    for strategy in ("auto", "broadcast", "salted", "bucketed", "bucketed"):
+        out = daily.run_sales_day(spark, small_dir, day, scratch, strategy)
+        assert multiset(out["dws_salecourse_detail"]) == expected, strategy
