@@ -1,10 +1,11 @@
 """Finding licence notices: a trained paragraph classifier, confirmed against known notices.
 
-Softmax regression over the words and word pairs of a paragraph names a licence
-family or "unknown".  It is trained on the notices below, whole and damaged, and on
+Softmax regression over the words and word pairs of a passage rates the licence
+families and "unknown".  It is trained on the notices below, whole and damaged, and on
 ordinary paragraphs of the corpus, and its confidence is calibrated on examples it
-didn't learn from.  A family counts only if the paragraph also holds most word pairs
-of one of the family's notices.
+didn't learn from.  Every family likelier than "unknown" counts if the passage also
+holds most word pairs of one of the family's notices.  Passages are single lines and,
+as notices are often wrapped, overlapping stretches of each run of lines.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ NOTICES = {
     "public-domain": ("Released into the public domain.", "Dedicated to the public domain under CC0 1.0."),
 }
 FAMILIES = ("unknown", *NOTICES)
+#: Words of a stretch, about as many as a training example has, and from one stretch to the next.
+#: What is left to overlap exceeds the longest notice.
+STRETCH, STEP = 48, 24
 TOKEN = re.compile(rb"[a-z0-9]+(?:-[a-z]+)*|[\x80-\xff]+")
 
 Model = tuple[dict[object, int], np.ndarray, float]
@@ -77,7 +81,7 @@ def train(ordinary: list[bytes], steps: int = 300, ridge: float = 1e-4) -> Model
     """Features, weights (the last row is the intercept) and the factor that calibrates confidence."""
     known = set().union(*(_features(_tokens(n.encode())) for notices in NOTICES.values() for n in notices))
     index = {f: k for k, f in enumerate(sorted(known, key=repr))}
-    plain = [t for t in map(_tokens, sorted(ordinary)) if _similarity(t)[1] < 0.5]
+    plain = [t for t in map(_tokens, sorted(ordinary)) if max(_similarity(_pairs(t), f) for f in NOTICES) < 0.5]
     texts, labels = _examples(plain, np.random.default_rng(0))
     x = np.zeros((len(texts), len(index) + 1), np.float32)
     x[:, -1] = 1
@@ -106,36 +110,83 @@ def _pairs(tokens: list[bytes]) -> set:
 NOTICE_PAIRS = {family: [_pairs(_tokens(n.encode())) for n in notices] for family, notices in NOTICES.items()}
 
 
-def _similarity(tokens: list[bytes], family: str | None = None) -> tuple[str, float]:
-    """The family (of all, or the given one) whose notice the tokens hold the largest share of word pairs of."""
-    own = _pairs(tokens)
-    return max(((f, len(own & notice) / len(notice)) for f in ([family] if family else NOTICE_PAIRS) for notice in NOTICE_PAIRS[f]),
-               key=lambda found: found[1])
+SHORTEST = min(len(pairs) for notices in NOTICE_PAIRS.values() for pairs in notices)
+KNOWN_PAIRS = frozenset().union(*(pairs for notices in NOTICE_PAIRS.values() for pairs in notices))
+#: Pairs that tell a family from all others, whose notices can be alike in most words.
+OWN_PAIRS = {family: frozenset().union(*notices).difference(*(pairs for f in NOTICES if f != family for pairs in NOTICE_PAIRS[f]))
+             for family, notices in NOTICE_PAIRS.items()}
 
 
-def find_notices(docs: DataFrame, model: Model, least_similarity: float = 0.8) -> DataFrame:
-    """``doc_id, paragraph`` (its line, from 0), ``family, probability, similarity`` of each licence notice in ``doc_id, text``.
+def _similarity(pairs: set, family: str) -> float:
+    """The largest share of a notice's word pairs, among the family's notices, that ``pairs`` has."""
+    return max(len(pairs & notice) / len(notice) for notice in NOTICE_PAIRS[family])
 
-    Whole texts are read; null and empty ones have no notice.
-    """
+
+def _confirmed(tokens: list[bytes], model: Model, least_similarity: float) -> list[tuple[str, float, float]]:
+    """``family, probability, similarity`` of each family with a notice in the tokens."""
+    pairs = KNOWN_PAIRS.intersection(zip(tokens, tokens[1:], strict=False))
+    if len(pairs) < least_similarity * SHORTEST:
+        return []
+    alike = {f: s for f in NOTICES if (s := _similarity(pairs, f)) >= least_similarity}
+    if not alike:
+        return []
     index, weights, calibration = model
-    words = frozenset(f for f in index if isinstance(f, bytes))
+    known = [i for f in _features(tokens) if (i := index.get(f)) is not None]
+    logits = calibration * (weights[known].sum(0) + weights[-1])
+    # Each family is weighed against "unknown" alone: a second licence doesn't make the first less likely.
+    chances = dict(zip(FAMILIES, (1 / (1 + np.exp(logits[0] - logits))).tolist(), strict=True))
+    likely = [f for f in alike if chances[f] > 0.5]
+    told_apart = [f for f in likely if pairs & OWN_PAIRS[f]]
+    return [(f, chances[f], alike[f]) for f in told_apart or sorted(likely, key=chances.get)[-1:]]
+
+
+def _lines_of(words: list[bytes], lines: list[int], family: str) -> range:
+    """The fewest lines of a stretch that hold as much of the family's notice as all of it."""
+    full, first, end = _similarity(_pairs(words), family), 0, len(words)
+    for cut in [n for n in range(1, end) if lines[n] != lines[n - 1]]:
+        if _similarity(_pairs(words[cut:]), family) < full:
+            break
+        first = cut
+    for cut in [n for n in range(end - 1, first, -1) if lines[n] != lines[n - 1]]:
+        if _similarity(_pairs(words[first:cut]), family) < full:
+            break
+        end = cut
+    return range(lines[first], lines[end - 1] + 1)
+
+
+def _search(text: bytes, model: Model, least_similarity: float) -> Iterator[tuple[int, str, float, float]]:
+    """``line, family, probability, similarity`` of each notice, a wrapped one under its first line."""
+    words, lines, seen = [], [], set()
+    for k, line in enumerate([*text.split(b"\n"), b""]):
+        tokens = _tokens(line)
+        for family, *figures in _confirmed(tokens, model, least_similarity):
+            seen.add((family, k))
+            yield k, family, *figures
+        words += tokens
+        lines += [k] * len(tokens)
+        # A blank line ends the run; before it, a stretch waits until it is full.
+        blank = not line.strip()
+        starts = range(0, max(len(words) - STEP, min(len(words), 1)) if blank else len(words) - STRETCH + 1, STEP)
+        for start in starts:
+            part, places = words[start:start + STRETCH], lines[start:start + STRETCH]
+            for family, *figures in _confirmed(part, model, least_similarity):
+                held = {(family, n) for n in _lines_of(part, places, family)}
+                if not held & seen:
+                    yield min(held)[1], family, *figures
+                seen |= held
+        done = len(words) if blank else len(starts) * STEP
+        del words[:done], lines[:done]
+
 
+def find_notices(docs: DataFrame, model: Model, least_similarity: float = 0.8) -> DataFrame:
+    """``doc_id, paragraph`` (its first line, from 0), ``family, probability, similarity`` of each licence notice in ``doc_id, text``.
+
+    Whole texts are read; null and empty ones have no notice.  A line that names several licences gives a row for each.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                for k, line in enumerate(value.as_buffer().to_pybytes().split(b"\n") if value.is_valid else ()):
-                    tokens = _tokens(line)
-                    # Without two known words there is no known pair, which a notice needs.
-                    if len(words.intersection(tokens)) < 2:
-                        continue
-                    found = [i for f in _features(tokens) if (i := index.get(f)) is not None]
-                    p = _softmax(calibration * (weights[found].sum(0) + weights[-1]))
-                    if best := int(p.argmax()):
-                        similarity = _similarity(tokens, FAMILIES[best])[1]
-                        if similarity >= least_similarity:
-                            rows.append((doc_id, k, FAMILIES[best], float(p[best]), similarity))
+            rows = [(doc_id, *found) for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) if value.is_valid
+                    for found in _search(value.as_buffer().to_pybytes(), model, least_similarity)]
             kinds = (batch["doc_id"].type, pa.int64(), pa.string(), pa.float64(), pa.float64())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)],
                                   names=["doc_id", "paragraph", "family", "probability", "similarity"])

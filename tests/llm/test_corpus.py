@@ -202,3 +202,16 @@ def test_licence_notices(spark):
     ordinary = [words(30, k).encode() for k in range(200)]
     found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train(ordinary)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 1, "mit"), (4, 0, "gpl")}
+
+
+def test_wrapped_and_joint_licence_notices(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as\n"
+           "published by the Free Software Foundation; either version 3 of\nthe License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    rows = [(1, "intro\n\n" + gpl.format("")), (2, gpl.format("Lesser ")), (3, words(200, 1) + "\n" + bsd + "\n" + words(200, 2)),
+            (4, "Licensed under the MIT License or the Apache License, Version 2.0."), (5, "Released under\n\nthe MIT License."),
+            (6, "\n".join("Released under the MIT License.".split()))]
+    ordinary = [words(30, k).encode() for k in range(200)]
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train(ordinary)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (1, 3, "gpl"), (2, 1, "lgpl"), (3, 1, "bsd"), (4, 0, "apache"), (4, 0, "mit"), (6, 0, "mit")]
