@@ -44,13 +44,16 @@ FAMILIES = ("unknown", *NOTICES)
 #: Words of a stretch, about as many as a training example has, and from one stretch to the next.
 #: What is left to overlap exceeds the longest notice.
 STRETCH, STEP = 48, 24
+#: Words in which, besides numbers, the versions of one licence differ.
+VERSION_WORDS = frozenset((b"international", b"unported", b"generic"))
 TOKEN = re.compile(rb"[a-z0-9]+(?:-[a-z]+)*|[\x80-\xff]+")
 
 Model = tuple[dict[object, int], np.ndarray, float]
 
 
 def _tokens(paragraph: bytes) -> list[bytes]:
-    return TOKEN.findall(paragraph.lower())
+    """Words in lower case, without those that only tell a licence's version."""
+    return [w for w in TOKEN.findall(paragraph.lower()) if not w.isdigit() and w not in VERSION_WORDS]
 
 
 def _features(tokens: list[bytes]) -> set:

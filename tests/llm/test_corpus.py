@@ -215,3 +215,14 @@ def test_wrapped_and_joint_licence_notices(spark):
     found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train(ordinary)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
         (1, 3, "gpl"), (2, 1, "lgpl"), (3, 1, "bsd"), (4, 0, "apache"), (4, 0, "mit"), (6, 0, "mit")]
+
+
+def test_licence_notices_of_all_versions(spark):
+    long = "This work is licensed under a Creative Commons {} License."
+    rows = [(1, "Licensed under CC BY-SA 3.0."), (2, long.format("Attribution-ShareAlike 3.0 Unported")), (3, long.format("Attribution 2.5 Generic")),
+            (4, long.format("Attribution-NonCommercial 1.0")), (5, long.format("Attribution-ShareAlike 4.0 International")),
+            (6, "Licensed under the GNU Lesser General Public License, version 2.1."), (7, "Licensed under CC BY 2.0.")]
+    ordinary = [words(30, k).encode() for k in range(200)]
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train(ordinary)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [
+        (1, "cc-by-sa"), (2, "cc-by-sa"), (3, "cc-by"), (4, "cc-by-nc"), (5, "cc-by-sa"), (6, "lgpl"), (7, "cc-by")]
