@@ -7,7 +7,7 @@ stage at most.  All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.llm import mixing, packing, repeats, simhash, toxicity
@@ -37,20 +37,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: that with the smallest ``doc_id``, and one of its repeated rows.
 
-    Different texts that share a ``doc_id`` are judged one by one.  Rows without a ``doc_id`` stay.
+    Texts are grouped by themselves, so different ones that share a ``doc_id`` are judged one by one.  Rows without a
+    ``doc_id`` stay.
     """
-    groups = simhash.near_duplicates(docs)
-    shared = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    alone = docs.join(copies.union(shared), "doc_id", "left_anti").select(*_names(docs))
-    # Which group a row with a shared id belongs to shows in the fingerprint of its own text.
-    rows = docs.join(shared, "doc_id", "left_semi").select(
-        F.struct(*_names(docs)).alias("document"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
-    prints = simhash.fingerprints(rows.select(F.col("text_key").alias("doc_id"), "text").distinct()).select(
-        F.col("doc_id").alias("text_key"), simhash.as_hex("fingerprint").alias("fingerprint"))
-    leading = groups.where("doc_id = component_id").distinct()
-    chosen = rows.join(prints, "text_key").join(leading, ["doc_id", "fingerprint"]).groupBy("component_id").agg(
-        F.min("document").alias("document"))
+    key = F.xxhash64("text").alias("text_key")
+    named = docs.where("doc_id is not null")
+    groups = simhash.near_duplicates(named.select(key.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("text_key"), F.col("component_id").alias("group")).distinct()
+    rows = save(named.groupBy("doc_id", key).agg(F.count("*").alias("n")).join(groups, "text_key"), "grouped-texts")
+    first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("first")).select("first.*")
+    first = save(first, "first-of-groups")
+
+    def same(chosen: DataFrame) -> Column:
+        return (F.xxhash64(docs["text"]) == chosen["text_key"]) & docs["doc_id"].eqNullSafe(chosen["doc_id"])
+
+    # Few rows go, as a rule, so these are looked up rather than those that stay.
+    single = first.where("n = 1")
+    gone = rows.join(single, (rows["text_key"] == single["text_key"]) & rows["doc_id"].eqNullSafe(single["doc_id"]), "left_anti")
+    alone = docs.join(gone, same(gone), "left_anti").select(*_names(docs))
+    repeated = first.where("n > 1")
+    chosen = docs.join(repeated, same(repeated)).select(
+        repeated["text_key"], F.struct(*[docs[c] for c in _names(docs)]).alias("document")).groupBy("text_key").agg(F.min("document").alias("document"))
     return alone.union(chosen.select("document.*"))
 
 

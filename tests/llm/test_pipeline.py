@@ -48,6 +48,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted([(1, base), (5, other), (8, None), (None, "no id")], key=repr)
 
 
+def test_texts_that_share_the_smallest_id_both_stay(spark):
+    one, two = words(300, 1), words(300, 2)
+    docs = table_of(spark, [(5, one), (5, two), (6, two), (7, one), (7, one + " end")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(5, one), (5, two)])
+
+
 def test_repeated_passages_are_cut(spark):
     passage, own = words(60, 1), [words(40, k) for k in range(2, 5)]
     docs = table_of(spark, [(1, own[0] + passage), (2, passage + own[1]), (3, passage), (4, own[2]), (5, None), (6, "é")])
