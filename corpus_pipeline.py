@@ -37,15 +37,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: that with the smallest ``doc_id``, and one of its repeated rows.
 
-    Texts are grouped by themselves, so different ones that share a ``doc_id`` are judged one by one.  Rows without a
-    ``doc_id`` stay.
+    Texts are grouped by themselves, so different ones that share a ``doc_id`` are judged one by one.  A row without a
+    ``doc_id`` stays only if no row of its group has one.
     """
     key = F.xxhash64("text").alias("text_key")
-    named = docs.where("doc_id is not null")
-    groups = simhash.near_duplicates(named.select(key.alias("doc_id"), "text")).select(
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(
         F.col("doc_id").alias("text_key"), F.col("component_id").alias("group")).distinct()
-    rows = save(named.groupBy("doc_id", key).agg(F.count("*").alias("n")).join(groups, "text_key"), "grouped-texts")
-    first = rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("first")).select("first.*")
+    rows = save(docs.groupBy("doc_id", key).agg(F.count("*").alias("n")).join(groups, "text_key"), "grouped-texts")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "text_key", "n")).alias("first")).select("first.*")
     first = save(first, "first-of-groups")
 
     def same(chosen: DataFrame) -> Column:

@@ -55,6 +55,13 @@ def test_texts_that_share_the_smallest_id_both_stay(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(5, one), (5, two)])
 
 
+def test_one_copy_stays_with_or_without_an_id(spark):
+    one, two, three = words(300, 1), words(300, 2), words(300, 3)
+    docs = table_of(spark, [(None, one), (5, one), (None, two), (None, two), (None, two + " end"), (None, three)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 3 and {(r.doc_id, r.text.removesuffix(" end")) for r in kept} == {(5, one), (None, two), (None, three)}
+
+
 def test_repeated_passages_are_cut(spark):
     passage, own = words(60, 1), [words(40, k) for k in range(2, 5)]
     docs = table_of(spark, [(1, own[0] + passage), (2, passage + own[1]), (3, passage), (4, own[2]), (5, None), (6, "é")])
