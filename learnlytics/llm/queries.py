@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlytics.llm import (
+    clustering,
+    lattice,
     licences,
+    merkle,
     mixing,
     neighbours,
     packing,
@@ -67,3 +73,21 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in all documents, with their family."""
     return licences.license_notices(table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all vectors with 64 components, after ten rounds."""
+    return clustering.cluster(table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash-tree proof of each document, checked after the capitals of every fifth text were changed to small letters."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return merkle.verify_documents(table(spark, data_dir, "documents"), changed, lower)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return lattice.score_texts(table(spark, data_dir, "documents"), held_out)
