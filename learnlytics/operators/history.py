@@ -16,6 +16,9 @@ from learnlytics.operators.members import OPEN_END, PAYMENT_DECIMAL
 
 HISTORY_COLUMNS = ["uid", "paymoney", "vip_level", "start_time", "end_time", "dn"]
 _KEY = ["uid", "dn"]
+# A member's ranges as stored: one array, which has at most one element per day.
+RANGE_COLUMNS = ["start_time", "end_time", "paymoney", "vip_level"]
+HISTORY_DDL = f"uid int, dn string, ranges array<struct<start_time:date,end_time:date,paymoney:{PAYMENT_DECIMAL},vip_level:string>>"
 
 
 def rebuild_history(daily: DataFrame) -> DataFrame:
@@ -55,24 +58,23 @@ def _daily_from_history(history: DataFrame) -> DataFrame:
     return history.select("uid", "dn", amount.cast(PAYMENT_DECIMAL).alias("paymoney"), "vip_level", "start_time")
 
 
-def fold_day(history: DataFrame, daily: DataFrame, day: _dt.date | None) -> DataFrame:
-    """Fold one day's rows into stored history.
+def changed_history(history: DataFrame, daily: DataFrame, day: _dt.date | None) -> DataFrame:
+    """The new history of just the members whom one day's rows change: ``uid, dn, ranges``.
 
-    ``daily`` holds that day's rows (``uid, dn, paymoney, vip_level,
-    start_time``).  Only members touched by the day are rebuilt: those with a
-    row on it now or before.  Their stored rows of that day are replaced, so
-    rerunning a day never counts it twice, and a late or repeated day
-    recomputes the later running totals.  Other members' rows pass through.
+    ``daily`` holds that day's rows (``uid, dn, paymoney, vip_level, start_time``).  Members
+    with a row on the day now or before are rebuilt.  Their stored rows of that day are
+    replaced, so rerunning a day never counts it twice, and a late or repeated day
+    recomputes the later running totals.  A member without any payment left has no ranges.
     """
     on_day = F.col("start_time").eqNullSafe(F.lit(day).cast("date"))
-    touched = (
-        daily.select(*_KEY)
-        .unionByName(history.where(on_day).select(*_KEY))
-        .distinct()
-    )
-    affected = history.join(touched, _KEY, "left_semi")
-    untouched = history.join(touched, _KEY, "left_anti")
-    kept = _daily_from_history(affected).where(~on_day)
+    touched = daily.select(*_KEY).unionByName(history.where(on_day).select(*_KEY)).distinct()
+    kept = _daily_from_history(history.join(touched, _KEY, "left_semi")).where(~on_day)
     new_daily = daily.select("uid", "dn", "paymoney", "vip_level", "start_time")
     rebuilt = rebuild_history(union_history_delta(new_daily, kept))
-    return untouched.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
+    ranges = rebuilt.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct(*RANGE_COLUMNS))).alias("ranges"))
+    return touched.join(ranges, _KEY, "left").select(*_KEY, F.coalesce("ranges", F.array().cast(ranges.schema["ranges"].dataType)).alias("ranges"))
+
+
+def history_rows(members: DataFrame) -> DataFrame:
+    """One row per range from one per member (``uid, dn, ranges``)."""
+    return members.select("uid", "dn", F.inline("ranges")).select(*HISTORY_COLUMNS)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators import history, members, quiz, sales
 from learnlytics.operators.cleanse import clean_log
-from learnlytics.plans.members import write_report
+from learnlytics.plans.members import fold_member_day, member_history, write_report
 from learnlytics.plans.sales import bucket_joins_on_leading_key
 from learnlytics.sinks import read_day, read_table, replace_table, write_bucketed
 from learnlytics.sources.logs import (
@@ -27,7 +28,6 @@ from learnlytics.sources.logs import (
     SPECS,
     RawLogs,
 )
-from learnlytics.streaming.serving import ServingTable
 
 
 def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -> dict[str, DataFrame]:
@@ -55,28 +55,45 @@ def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -
     return out
 
 
+def days_with_members_of(spark: SparkSession, day: str, warehouse: str) -> set[str]:
+    """The days whose members paid or registered on ``day``, as far as loaded."""
+    def stored(table: str) -> DataFrame:
+        spec = SPECS[table]
+        return read_table(spark, f"{warehouse}/{table}", clean_log(spark.createDataFrame([], "line string"), spec).rows.schema)
+
+    try:
+        changed = [stored(t).where(F.col("dt") == day).select("uid", "dn") for t in ("dwd_pcentermempaymoney", "dwd_member_regtype")]
+        days = stored("dwd_member").join(changed[0].union(changed[1]), ["uid", "dn"], "left_semi").select("dt").distinct()
+        return {r.dt for r in days.collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # nothing loaded yet
+
+
 def run_member_day(spark: SparkSession, data_dir: str, day: str, warehouse: str) -> dict[str, DataFrame]:
     """Member day: cleaned tables, the wide table, the payment history fold, the counts and top payers.
 
-    The wide table joins the day's members with registrations and payments of
-    every loaded day, so both are read from their whole tables.
+    The wide table joins members with registrations and payments of every loaded day.  So
+    the day's payments and registrations also change other days on which their members
+    have a row: these are computed anew, with their reports.  Days give the same tables in any order.
     """
     logs = RawLogs(spark, data_dir)
+    # A rerun may take payments away, so the members that had some count as well.
+    days = {day} | days_with_members_of(spark, day, warehouse)
     t = load_day(logs, MEMBER_TABLES, day, warehouse)
-    pay_schema = t["dwd_pcentermempaymoney"].schema
-    all_payments = read_table(spark, f"{warehouse}/dwd_pcentermempaymoney", pay_schema)
-    all_registrations = read_table(spark, f"{warehouse}/dwd_member_regtype", t["dwd_member_regtype"].schema)
+    days |= days_with_members_of(spark, day, warehouse)
+    every_day = {name: read_table(spark, f"{warehouse}/{name}", t[name].schema)
+                 for name in ("dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney")}
     bounds = {role: logs.bound(name) for role, name in (
         ("ad", "dwd_base_ad"), ("website", "dwd_base_website"), ("vip", "dwd_vip_level"))}
     wide = write_report(members.member_wide(
-        t["dwd_member"], all_registrations, t["dwd_base_ad"], t["dwd_base_website"], all_payments,
-        t["dwd_vip_level"], bounds), warehouse, "dws_member")
+        every_day["dwd_member"].where(F.col("dt").isin(*days)), every_day["dwd_member_regtype"], t["dwd_base_ad"], t["dwd_base_website"],
+        every_day["dwd_pcentermempaymoney"], t["dwd_vip_level"], bounds), warehouse, "dws_member").where(F.col("dt").isin(*days))
     daily = members.member_daily_payments(t["dwd_pcentermempaymoney"], t["dwd_vip_level"], bounds["vip"])
-    zipper = ServingTable(spark, f"{warehouse}/dws_member_zipper",
-                          history.rebuild_history(daily).select(*history.HISTORY_COLUMNS).schema)
-    start = datetime.datetime.strptime(day, "%Y%m%d").date()
-    zipper.advance(lambda current: history.fold_day(current, daily, start))
-    out = {"dws_member": wide, "dws_member_zipper": zipper.read()}
+    zipper = member_history(spark, warehouse)
+    fold_member_day(zipper, daily, datetime.datetime.strptime(day, "%Y%m%d").date())
+    out = {"dws_member": wide, "dws_member_zipper": history.history_rows(zipper.read())}
     counts = write_report(members.register_counts(wide), warehouse, "ads_register_counts")
     for name, dim in members.REGISTER_REPORTS.items():
         out[name] = write_report(counts.where(F.col("report") == name).select(

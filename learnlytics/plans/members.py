@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from learnlytics.plans.warehouse import cleaned
 from learnlytics.session import new_run_dir
 from learnlytics.sources.logs import RawLogs
 from learnlytics.sinks import read_table, replace_partitions, replace_table
+from learnlytics.streaming.batches import KeyedTable
 
 
 def on_day(df: DataFrame, day: str | None) -> DataFrame:
@@ -61,26 +64,31 @@ def member_daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_payments(spark, data_dir)
 
 
+def member_history(spark: SparkSession, warehouse: str) -> KeyedTable:
+    """The stored payment history: one row per member and site, written anew when a day changes it."""
+    return KeyedTable(spark, f"{warehouse}/dws_member_zipper", history.HISTORY_DDL, ["uid", "dn"])
+
+
+def fold_member_day(stored: KeyedTable, daily: DataFrame, day: datetime.date | None) -> None:
+    """Fold one day's payments into the stored history; only members with payments on that day are written."""
+    changed = history.changed_history(history.history_rows(stored.read()), daily, day)
+    stored.upsert(stored.last_batch() + 1, changed)
+
+
 def build_member_history(spark: SparkSession, daily: DataFrame, warehouse: str) -> DataFrame:
     """Fold the daily payment rows into history one day at a time, in day order.
 
-    Each fold writes a new version of the table and the next fold reads it,
-    which keeps every step's plan short and lets a failed day be rerun from
-    the last version.  The days are the distinct ``dt`` values, a short list.
-    The daily rows are written by day first, so each fold reads its day only.
+    The days are the distinct ``dt`` values, a short list.  The daily rows are
+    written by day first, so each fold reads its day only.
     """
     path = f"{warehouse}/member_daily_payments"
     replace_table(daily, path, ("start_time",))
     daily = read_table(spark, path, daily.schema)
     days = [r["start_time"] for r in daily.select("start_time").distinct().orderBy("start_time").collect()]
-    schema = history.rebuild_history(daily).select(*history.HISTORY_COLUMNS).schema
-    current = spark.createDataFrame([], schema)
-    for i, day in enumerate(days):
-        rows = daily.where(F.col("start_time").eqNullSafe(F.lit(day).cast("date")))
-        path = f"{warehouse}/dws_member_zipper/version={i:05d}"
-        replace_table(history.fold_day(current, rows, day), path, ())
-        current = read_table(spark, path, schema)
-    return current
+    stored = member_history(spark, warehouse)
+    for day in days:
+        fold_member_day(stored, daily.where(F.col("start_time").eqNullSafe(F.lit(day).cast("date"))), day)
+    return history.history_rows(stored.read())
 
 
 def dws_member_zipper(spark: SparkSession, data_dir: str) -> DataFrame:

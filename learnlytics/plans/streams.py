@@ -16,7 +16,7 @@ from learnlytics.session import new_run_dir
 from learnlytics.sinks import publish_lines
 from learnlytics.sources.logs import ANSWER_LOGS, RawLogs, table_path
 from learnlytics.sources.messages import TOPICS, read_messages, stream_messages
-from learnlytics.streaming.jobs import AnswerJob, LearnJob, PageJob, RegisterJob, start_raw_archive
+from learnlytics.streaming.jobs import AnswerJob, LearnJob, PageJob, RawArchive, RegisterJob
 
 #: Files that a stream takes at once, so that a first start doesn't take the whole backlog in one batch.
 FILES_PER_BATCH = 100
@@ -80,9 +80,10 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- registration ------------------------------------------------------------
 
-def _run_register(spark: SparkSession, data_dir: str, print_windows: bool = False) -> RegisterJob:
+def _run_register(spark: SparkSession, data_dir: str, *only: str, print_windows: bool = False) -> RegisterJob:
+    """Run the job, or ``only`` some of its outputs."""
     job = RegisterJob(spark, new_run_dir(spark, RegisterJob.name), print_windows=print_windows)
-    job.run_available(stream_messages(spark, table_path(data_dir, "register_msgs"), FILES_PER_BATCH))
+    job.run_available(stream_messages(spark, table_path(data_dir, "register_msgs"), FILES_PER_BATCH), only or None)
     return job
 
 
@@ -93,12 +94,12 @@ def register_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_register_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time registrations per platform."""
-    return _run_register(spark, data_dir).totals.read()
+    return _run_register(spark, data_dir, "totals").totals.read()
 
 
 def stream_register_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per platform in 60-second windows sliding every 6 seconds."""
-    return _run_register(spark, data_dir).windows.read()
+    return _run_register(spark, data_dir, "windows").windows.read()
 
 
 # --- answers -----------------------------------------------------------------
@@ -126,74 +127,74 @@ def stream_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- page views --------------------------------------------------------------
 
-def _run_pages(spark: SparkSession, data_dir: str) -> PageJob:
+def _run_pages(spark: SparkSession, data_dir: str, *only: str) -> PageJob:
     blocks, bound = _ip_blocks(spark, data_dir)
     job = PageJob(spark, new_run_dir(spark, PageJob.name), blocks, bound)
-    job.run_available(stream_messages(spark, table_path(data_dir, "page_msgs"), FILES_PER_BATCH))
+    job.run_available(stream_messages(spark, table_path(data_dir, "page_msgs"), FILES_PER_BATCH), only or None)
     return job
 
 
 def page_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page stream job; returns views and funnel rate per page."""
-    return _run_pages(spark, data_dir).pages.read()
+    return _run_pages(spark, data_dir).pages.snapshot()
 
 
 def stream_page_jump_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time counts of page paths."""
-    return _run_pages(spark, data_dir).paths.read()
+    return _run_pages(spark, data_dir, "paths").paths.read()
 
 
 def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page 1-2-3 funnel with step conversion."""
-    job = _run_pages(spark, data_dir)
+    job = _run_pages(spark, data_dir, "paths")
     return activity.page_conversion(activity.page_totals(job.paths.read()))
 
 
 def stream_province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time page events per province."""
-    return _run_pages(spark, data_dir).provinces.read()
+    return _run_pages(spark, data_dir, "provinces").provinces.read()
 
 
 def top3_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three provinces with the most page events so far."""
-    return _run_pages(spark, data_dir).top.read()
+    return _run_pages(spark, data_dir, "provinces").top.snapshot()
 
 
 # --- playback ----------------------------------------------------------------
 
-def _run_learn(spark: SparkSession, data_dir: str) -> LearnJob:
+def _run_learn(spark: SparkSession, data_dir: str, *only: str) -> LearnJob:
     job = LearnJob(spark, new_run_dir(spark, LearnJob.name))
-    job.run_available(stream_messages(spark, table_path(data_dir, "learn_msgs"), FILES_PER_BATCH))
+    job.run_available(stream_messages(spark, table_path(data_dir, "learn_msgs"), FILES_PER_BATCH), only or None)
     return job
 
 
 def learn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playback stream job; returns total and complete time per user, courseware and video."""
-    return _run_learn(spark, data_dir).detail.read().select(*activity.VIDEO_KEY, "totaltime", "completetime")
+    return _run_learn(spark, data_dir).detail()
 
 
 def stream_video_total_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total viewing seconds per user, courseware and video, replays included."""
-    return _run_learn(spark, data_dir).detail.read().select(*activity.VIDEO_KEY, "totaltime")
+    return _run_learn(spark, data_dir, "totals").totals.read()
 
 
 def stream_video_complete_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds of distinct content watched per user, courseware and video."""
-    return _run_learn(spark, data_dir).detail.read().select(*activity.VIDEO_KEY, "completetime")
+    return activity.complete_time(_run_learn(spark, data_dir, "ranges").intervals())
 
 
 def stream_video_effective_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wall time spent on not-yet-seen content per user, courseware and video."""
-    return _run_learn(spark, data_dir).detail.read().select(*activity.VIDEO_KEY, "effecttime")
+    return _run_learn(spark, data_dir, "effective").effective.read()
 
 
 def stream_video_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged watched ranges per user, courseware and video."""
-    return _run_learn(spark, data_dir).intervals.read()
+    return _run_learn(spark, data_dir, "ranges").intervals()
 
 
 def _dimension_total(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return _run_learn(spark, data_dir).dimensions[table][1].read()
+    return _run_learn(spark, data_dir, "dimensions").dimensions[table][1].read()
 
 
 def stream_chapter_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,11 +224,26 @@ def stream_subject_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- raw archive -------------------------------------------------------------
 
+def _archive(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> RawArchive:
+    archive = RawArchive(spark, new_run_dir(spark, "raw_log_archive"))
+    topics = {topic: stream_messages(spark, table_path(data_dir, table), files_per_batch) for table, topic in TOPICS.items()}
+    archive.start(topics, {"availableNow": True}).awaitTermination()
+    return archive
+
+
 def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all four topics by topic and arrival day; returns ``topic, dt, value`` as archived."""
-    root = new_run_dir(spark, "raw_log_archive")
-    topics = {topic: stream_messages(spark, table_path(data_dir, table)) for table, topic in TOPICS.items()}
-    query = start_raw_archive(topics, f"{root}/archive", f"{root}/_checkpoint", {"availableNow": True})
-    query.awaitTermination()
-    archived = spark.read.schema("value string, topic string, dt string").json(f"{root}/archive")
-    return archived.select("topic", "dt", F.col("value"))
+    return _archive(spark, data_dir).read()
+
+
+def raw_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all four topics in small batches and merge the files of each topic and day.
+
+    Returns, as read back, ``topic, dt, messages, text_bytes, files``.
+    """
+    archive = _archive(spark, data_dir, files_per_batch=1)
+    archive.compact()
+    files = archive.files().groupBy("topic", "dt").agg(F.count("*").alias("files"))
+    return archive.read().groupBy("topic", "dt").agg(
+        F.count("*").alias("messages"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("text_bytes"),
+    ).join(files, ["topic", "dt"]).select("topic", "dt", "messages", "text_bytes", "files")

@@ -3,18 +3,18 @@
 Each job is a set of Structured Streaming queries over one topic.  Running
 figures live in Spark's state store: counts, sums and question sets are
 streaming aggregations in update mode, and the watched ranges of a video
-are kept by ``applyInPandasWithState``.  Every micro-batch therefore emits
+are rows of such an aggregation, too.  Every micro-batch therefore emits
 only the keys it changed, with their absolute values, and ``foreachBatch``
-upserts those rows into the serving tables (see
-:mod:`learnlytics.streaming.serving`), once per batch even when a batch is
-replayed.  Rejected messages go to a checkpointed file sink.  A job stopped
+writes just those rows to the serving tables (see
+:mod:`learnlytics.streaming.batches`); a replayed batch writes them again in
+the same place.  Rejected messages go to a checkpointed file sink.  A job stopped
 and started again resumes from its checkpoints after the last finished
 batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,7 +27,7 @@ from learnlytics.functions import utc_day_of
 from learnlytics.operators import activity, events, geo
 from learnlytics.sinks import COMPRESSION
 from learnlytics.streaming import video_state
-from learnlytics.streaming.serving import ServingTable
+from learnlytics.streaming.batches import BatchTable, KeyedTable
 
 VIDEO_KEY_DDL = "userid int, cwareid int, videoid int"
 POINT_KEY_DDL = "userid int, courseid int, pointid int"
@@ -63,8 +63,12 @@ class StreamJob:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str, schema: str) -> ServingTable:
-        return ServingTable(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
+
+    def state_table(self, name: str, schema: str) -> BatchTable:
+        """A small table that each batch writes whole."""
+        return BatchTable(self.spark, f"{self.root}/{name}", schema)
 
     def quarantine(self, rejected: DataFrame) -> Output:
         return Output("quarantine", rejected, path=f"{self.root}/_quarantine")
@@ -72,10 +76,12 @@ class StreamJob:
     def outputs(self, messages: DataFrame) -> list[Output]:
         raise NotImplementedError
 
-    def start(self, messages: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start every query of the job on a stream of messages; batches every 3 seconds by default."""
+    def start(self, messages: DataFrame, trigger: dict | None = None, only: Sequence[str] | None = None) -> list[StreamingQuery]:
+        """Start every query of the job on a stream of messages, or ``only`` some outputs; batches every 3 seconds by default."""
         queries = []
         for out in self.outputs(messages):
+            if only is not None and out.name not in only:
+                continue
             writer = (
                 out.frame.writeStream
                 .option("checkpointLocation", f"{self.root}/_checkpoint/{out.name}")
@@ -89,9 +95,9 @@ class StreamJob:
             queries.append(writer.start())
         return queries
 
-    def run_available(self, messages: DataFrame) -> None:
+    def run_available(self, messages: DataFrame, only: Sequence[str] | None = None) -> None:
         """Process every message available now, then stop."""
-        for query in self.start(messages, {"availableNow": True}):
+        for query in self.start(messages, {"availableNow": True}, only):
             query.awaitTermination()
 
 
@@ -110,22 +116,23 @@ class RegisterJob(StreamJob):
                  watermark: str | None = None, print_windows: bool = False):
         super().__init__(spark, root)
         self.window, self.slide, self.watermark, self.print_windows = window, slide, watermark, print_windows
-        self.totals = self.table("register_totals", "app_name string, num bigint")
+        self.totals = self.table("register_totals", "app_name string, num bigint", ["app_name"])
         self.windows = self.table(
-            "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint")
+            "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint",
+            ["window_start", "window_end", "app_name"])
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         ev = events.clean_register_events(messages)
         timed = ev.withWatermark("timestamp", self.watermark) if self.watermark else ev
 
         def windows(batch: DataFrame, batch_id: int) -> None:
-            self.windows.upsert(batch_id, batch, ["window_start", "window_end", "app_name"])
+            self.windows.upsert(batch_id, batch)
             if self.print_windows:
                 batch.orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
 
         return [
             Output("totals", activity.register_counts(ev),
-                   lambda batch, batch_id: self.totals.upsert(batch_id, batch, ["app_name"])),
+                   lambda batch, batch_id: self.totals.upsert(batch_id, batch)),
             Output("windows", activity.register_window_counts(timed, self.window, self.slide), windows),
         ]
 
@@ -138,22 +145,21 @@ class AnswerJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, questions_per_point: int = 30):
         super().__init__(spark, root)
         self.questions_per_point = questions_per_point
-        self.history = self.table("qz_point_history", f"{POINT_KEY_DDL}, questionids array<string>, createtime string")
+        self.history = self.table("qz_point_history", f"{POINT_KEY_DDL}, questionids array<string>, createtime string",
+                                  activity.POINT_KEY)
         self.detail = self.table("qz_point_detail", f"{POINT_KEY_DDL}, qz_sum bigint, qz_count bigint, "
                                                     "qz_istrue bigint, correct_rate double, mastery_rate double, "
-                                                    "createtime string")
+                                                    "createtime string", activity.POINT_KEY)
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         parsed = events.clean_answer_events(messages)
-        key = activity.POINT_KEY
 
         def points(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
                 together(
-                    lambda: self.history.upsert(batch_id, activity.history_from_figures(batch), key),
-                    lambda: self.detail.upsert(
-                        batch_id, activity.mastery_from_figures(batch, self.questions_per_point), key),
+                    lambda: self.history.upsert(batch_id, activity.history_from_figures(batch)),
+                    lambda: self.detail.upsert(batch_id, activity.mastery_from_figures(batch, self.questions_per_point)),
                 )
             finally:
                 batch.unpersist()
@@ -169,10 +175,10 @@ class PageJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, ip_blocks: DataFrame, blocks_bound: int | None = None):
         super().__init__(spark, root)
         self.ip_blocks, self.blocks_bound = ip_blocks, blocks_bound
-        self.paths = self.table("page_paths", "last_page_id int, page_id int, next_page_id int, num bigint")
-        self.pages = self.table("page_jump_rate", "page_id int, num bigint, jump_rate string")
-        self.provinces = self.table("tmp_city_num_detail", "province string, num bigint")
-        self.top = self.table("top_city_num", "province string, num bigint")
+        self.paths = self.table("page_paths", "last_page_id int, page_id int, next_page_id int, num bigint", activity.PATH_KEY)
+        self.pages = self.state_table("page_jump_rate", "page_id int, num bigint, jump_rate string")
+        self.provinces = self.table("tmp_city_num_detail", "province string, num bigint", ["province"])
+        self.top = self.state_table("top_city_num", "province string, num bigint")
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         parsed = events.clean_page_events(messages)
@@ -180,12 +186,12 @@ class PageJob(StreamJob):
 
         def paths(batch: DataFrame, batch_id: int) -> None:
             # Pages are few, so the per-page rates are recomputed from all paths.
-            self.paths.upsert(batch_id, batch, activity.PATH_KEY)
-            self.pages.replace(batch_id, activity.page_jump_rates(activity.page_totals(self.paths.read())))
+            self.paths.upsert(batch_id, batch)
+            self.pages.write(batch_id, activity.page_jump_rates(activity.page_totals(self.paths.read())))
 
         def provinces(batch: DataFrame, batch_id: int) -> None:
-            self.provinces.upsert(batch_id, batch, ["province"])
-            self.top.replace(batch_id, activity.top_provinces(self.provinces.read()))
+            self.provinces.upsert(batch_id, batch)
+            self.top.write(batch_id, activity.top_provinces(self.provinces.read()))
 
         return [
             Output("paths", activity.page_path_counts(parsed.rows), paths),
@@ -195,48 +201,50 @@ class PageJob(StreamJob):
 
 
 class LearnJob(StreamJob):
-    """Watched ranges, total, complete and effective time per video, and totals per dimension."""
+    """Watched ranges, total and effective time per video, and totals per dimension.
+
+    The state of a watched range is one row, so an event reads and changes that alone; ranges are
+    put together when they are read.  Only the effective time, which depends on what was
+    seen before, needs a function of its own.
+    """
 
     name = "learn_stream_job"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.intervals = self.table("video_interval", f"{VIDEO_KEY_DDL}, play_interval array<struct<ps:int,pe:int>>")
-        self.detail = self.table("video_learn_detail", f"{VIDEO_KEY_DDL}, totaltime bigint, effecttime bigint, "
-                                                       "completetime bigint")
+        key = activity.VIDEO_KEY
+        self.ranges = self.table("video_interval", f"{VIDEO_KEY_DDL}, ps int, pe int", [*key, "ps"])
+        self.totals = self.table("video_learn_detail", f"{VIDEO_KEY_DDL}, totaltime bigint", key)
+        self.effective = self.table("video_effective_time", f"{VIDEO_KEY_DDL}, effecttime bigint", key)
         dims_ddl = {"sourcetype": "string"}
         self.dimensions = {
-            name: (dim, self.table(name, f"{dim} {dims_ddl.get(dim, 'int')}, totaltime bigint"))
+            name: (dim, self.table(name, f"{dim} {dims_ddl.get(dim, 'int')}, totaltime bigint", [dim]))
             for name, dim in activity.PLAYBACK_DIMENSIONS.items()
         }
 
+    def intervals(self) -> DataFrame:
+        """Merged watched ranges per user, courseware and video."""
+        return activity.merged_intervals(self.ranges.read())
+
+    def detail(self) -> DataFrame:
+        """Total and complete time per user, courseware and video."""
+        return self.totals.read().join(activity.complete_time(self.intervals()), activity.VIDEO_KEY)
+
     def outputs(self, messages: DataFrame) -> list[Output]:
         parsed = events.clean_learn_events(messages)
         key = activity.VIDEO_KEY
-        videos = parsed.rows.select(*key, "ps", "pe", "ts", "te").groupBy(*key).applyInPandasWithState(
+        effective = parsed.rows.select(*key, "ps", "pe", "ts", "te").groupBy(*key).applyInPandasWithState(
             video_state.update_video, video_state.OUTPUT_SCHEMA, video_state.STATE_SCHEMA, "update",
             GroupStateTimeout.NoTimeout,
         )
 
-        def video(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                together(
-                    lambda: self.intervals.upsert(
-                        batch_id, batch.select(*key, F.arrays_zip("ps", "pe").alias("play_interval")), key),
-                    lambda: self.detail.upsert(
-                        batch_id, batch.select(*key, "totaltime", "effecttime", "completetime"), key),
-                )
-            finally:
-                batch.unpersist()
-
         def dimensions(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
 
-            def one(table: str, dim: str, serving: ServingTable) -> Callable[[], None]:
+            def one(table: str, dim: str, serving: KeyedTable) -> Callable[[], None]:
                 value = "text_value" if dim == "sourcetype" else "int_value"
                 rows = batch.where(F.col("dimension") == table).select(F.col(value).alias(dim), "totaltime")
-                return lambda: serving.upsert(batch_id, rows, [dim])
+                return lambda: serving.upsert(batch_id, rows)
 
             try:
                 together(*[one(table, dim, serving) for table, (dim, serving) in self.dimensions.items()])
@@ -244,7 +252,9 @@ class LearnJob(StreamJob):
                 batch.unpersist()
 
         return [
-            Output("videos", videos, video),
+            Output("ranges", activity.range_ends(parsed.rows), lambda batch, batch_id: self.ranges.upsert(batch_id, batch)),
+            Output("totals", activity.playback_totals(parsed.rows, key), lambda batch, batch_id: self.totals.upsert(batch_id, batch)),
+            Output("effective", effective, lambda batch, batch_id: self.effective.upsert(batch_id, batch)),
             Output("dimensions", activity.dimension_seconds(parsed.rows), dimensions),
             self.quarantine(parsed.quarantine),
         ]
@@ -260,19 +270,29 @@ def archive_stream(topics: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def start_raw_archive(topics: dict[str, DataFrame], path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Archive every message value under ``topic=<topic>/dt=<yyyyMMdd>`` as compressed JSON lines.
+class RawArchive(BatchTable):
+    """Every message value of several topics below ``topic=<topic>/dt=<yyyyMMdd>``, as compressed JSON lines.
 
-    JSON lines keep a NULL value NULL and a value holding line breaks whole;
-    the file sink and its checkpoint write each message exactly once across
-    restarts.
+    JSON lines keep a NULL value NULL and a value holding line breaks whole.
     """
-    return (
-        archive_stream(topics).writeStream.format("json")
-        .option("compression", "gzip")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("topic", "dt")
-        .trigger(**(trigger or {"processingTime": "3 seconds"}))
-        .start(path)
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "value string, topic string, dt string", ["topic", "dt"], "json", "gzip")
+
+    def start(self, topics: dict[str, DataFrame], trigger: dict | None = None) -> StreamingQuery:
+        """Archive new messages, from where the last run stopped; batches every 3 seconds by default."""
+        return (
+            archive_stream(topics).writeStream
+            .option("checkpointLocation", f"{self.path}/_checkpoint")
+            .trigger(**(trigger or {"processingTime": "3 seconds"}))
+            .foreachBatch(lambda batch, batch_id: self.write(batch_id, batch))
+            .start()
+        )
+
+    def compact(self) -> None:
+        """Merge the small files of each topic and day with new messages, also while the stream runs."""
+        self.merge(F.coalesce(F.octet_length("value"), F.lit(0)))
+
+    def read(self) -> DataFrame:
+        """``topic, dt, value`` of every message archived."""
+        return self.rows().select("topic", "dt", "value")

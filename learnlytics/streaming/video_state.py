@@ -1,17 +1,16 @@
-"""Per-video state of the playback stream: watched ranges and time counters.
+"""Effective playback time: seconds spent on parts of a video that weren't watched before.
 
-The state of one user, courseware and video is its merged watched ranges
-(disjoint closed ranges sorted by start) and its total and effective
-seconds.  Each micro-batch's events of the key are applied in order of
-``ps, pe, ts, te``: an event adds its wall seconds to the total, earns
-``seconds * new div (pe - ps)`` effective seconds where ``new`` is the part
-of its range not watched before, and its range is merged in.  Ranges that
-overlap or touch merge; an empty range earns nothing.
+The state of one user, courseware and video is its watched ranges (disjoint closed
+ranges sorted by start) and its effective seconds.  Each micro-batch's events of the key
+are applied in order of ``ps, pe, ts, te``: an event earns ``seconds * new div (pe - ps)``,
+where ``new`` is the part of its range not watched before, and its range is merged in.
+Ranges that overlap or touch merge; an empty range earns nothing.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,55 +21,27 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Output and state layouts of the per-video state function.
-OUTPUT_SCHEMA = ("userid int, cwareid int, videoid int, ps array<int>, pe array<int>, "
-                 "totaltime bigint, effecttime bigint, completetime bigint")
-STATE_SCHEMA = "ps array<int>, pe array<int>, totaltime bigint, effecttime bigint"
+OUTPUT_SCHEMA = "userid int, cwareid int, videoid int, effecttime bigint"
+STATE_SCHEMA = "ps array<int>, pe array<int>, effecttime bigint"
 
 
-def uncovered(ranges: list[tuple[int, int]], ps: int, pe: int) -> int:
-    """Length of ``[ps, pe]`` not covered by the disjoint ``ranges``."""
-    covered = sum(max(0, min(pe, b) - max(ps, a)) for a, b in ranges if a < pe and b > ps)
-    return max(0, pe - ps - covered)
-
-
-def merged_with(ranges: list[tuple[int, int]], ps: int, pe: int) -> list[tuple[int, int]]:
-    """``ranges`` with ``[ps, pe]`` merged in; overlapping or touching ranges join."""
-    out, start, end = [], ps, pe
-    for a, b in ranges:
-        if b < start or a > end:
-            out.append((a, b))
-        else:
-            start, end = min(start, a), max(end, b)
-    out.append((start, end))
-    return sorted(out)
-
-
-def apply_events(ranges: list[tuple[int, int]], events: pd.DataFrame) -> tuple[list[tuple[int, int]], int, int]:
-    """Apply one batch of a key's events; returns the new ranges, added total and added effective seconds."""
-    total = effect = 0
-    ordered = events.sort_values(["ps", "pe", "ts", "te"], kind="mergesort")
-    for ps, pe, ts, te in ordered[["ps", "pe", "ts", "te"]].itertuples(index=False, name=None):
-        secs = (int(te) - int(ts)) // 1000
-        total += secs
-        if pe > ps:
-            effect += secs * uncovered(ranges, int(ps), int(pe)) // (int(pe) - int(ps))
-        ranges = merged_with(ranges, int(ps), int(pe))
-    return ranges, total, effect
+def watch(starts: list[int], ends: list[int], ps: int, pe: int) -> int:
+    """Merge ``[ps, pe]`` into the sorted ranges and return how much of it is new; only ranges it meets are read."""
+    first, last = bisect_left(ends, ps), bisect_right(starts, pe)
+    met = range(first, last)
+    new = pe - ps - sum(min(pe, ends[k]) - max(ps, starts[k]) for k in met)
+    start, end = min([ps, *starts[first:last][:1]]), max([pe, *ends[first:last][-1:]])
+    starts[first:last], ends[first:last] = [start], [end]
+    return new
 
 
 def update_video(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """State function for ``applyInPandasWithState`` grouped by ``userid, cwareid, videoid``."""
-    if state.exists:
-        starts, ends, total, effect = state.get
-        ranges = list(zip(starts, ends))
-    else:
-        ranges, total, effect = [], 0, 0
-    events = pd.concat(list(chunks), ignore_index=True)
-    ranges, added_total, added_effect = apply_events(ranges, events)
-    total, effect = total + added_total, effect + added_effect
-    starts, ends = [a for a, _ in ranges], [b for _, b in ranges]
-    state.update((starts, ends, total, effect))
-    yield pd.DataFrame({
-        "userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "ps": [starts], "pe": [ends],
-        "totaltime": [total], "effecttime": [effect], "completetime": [sum(b - a for a, b in ranges)],
-    })
+    starts, ends, effect = state.get if state.exists else ([], [], 0)
+    starts, ends = list(starts), list(ends)
+    events = pd.concat(list(chunks), ignore_index=True).sort_values(["ps", "pe", "ts", "te"], kind="mergesort")
+    for ps, pe, ts, te in events[["ps", "pe", "ts", "te"]].astype(int).itertuples(index=False, name=None):
+        new = watch(starts, ends, ps, pe)
+        effect += (te - ts) // 1000 * new // (pe - ps) if pe > ps else 0
+    state.update((starts, ends, effect))
+    yield pd.DataFrame({"userid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "effecttime": [effect]})

@@ -4,6 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from learnlytics.operators import members
 from learnlytics.plans import daily, members as member_plans, quiz as quiz_plans, sales as sales_plans
 from learnlytics.sinks import read_table
 from learnlytics.sources.logs import RawLogs
@@ -18,17 +19,17 @@ def days_of(spark, small_dir):
     return sorted(r.dt for r in wide.select("dt").distinct().collect() if r.dt is not None)
 
 
-def test_member_days_build_the_history(spark, small_dir, scratch):
+def test_member_days_in_any_order_give_the_same_tables(spark, small_dir, scratch):
     days = days_of(spark, small_dir)
-    for day in days + days[:1]:
+    for day in [*days[::-1], days[1]]:
         out = daily.run_member_day(spark, small_dir, day, scratch)
     expected = member_plans.dws_member_zipper(spark, small_dir).where(F.col("start_time").isNotNull())
     assert multiset(out["dws_member_zipper"]) == multiset(expected)
-    # A day joins what was loaded so far; days rerun at the end have seen all registrations and payments.
-    daily.run_member_day(spark, small_dir, days[-1], scratch)
-    for day in (days[0], days[-1]):
-        wide = read_table(spark, f"{scratch}/dws_member", out["dws_member"].schema).where(F.col("dt") == day)
-        assert multiset(wide) == multiset(member_plans.member_wide_table(spark, small_dir).where(F.col("dt") == day))
+    full = member_plans.member_wide_table(spark, small_dir).where("dt is not null").persist()
+    wide = read_table(spark, f"{scratch}/dws_member", out["dws_member"].schema)
+    assert multiset(wide) == multiset(full)
+    top = read_table(spark, f"{scratch}/ads_register_top3memberpay", out["ads_register_top3memberpay"].schema)
+    assert multiset(top) == multiset(members.top_payers(full))
 
 
 def test_rerun_of_a_day_keeps_no_rows_of_a_missing_site(spark, small_dir, scratch):

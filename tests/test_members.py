@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators import history, members
 from learnlytics.operators.cleanse import clean_log
+from learnlytics.plans import members as member_plans
 from learnlytics.sources.logs import SPECS
 
 
@@ -67,19 +68,20 @@ def test_history_worked_example(spark):
                    (Decimal("150.0000"), dt.date(2019, 7, 22), dt.date(9999, 12, 31))]
 
 
-def test_folding_days_equals_rebuild_and_reruns_do_not_double(spark):
+def test_folding_days_equals_rebuild_and_reruns_do_not_double(spark, scratch):
     data = [(1, "100", "a", dt.date(2019, 7, 20)), (1, None, "b", dt.date(2019, 7, 21)),
             (1, "50", "c", dt.date(2019, 7, 22)), (2, None, "a", dt.date(2019, 7, 21)),
             (2, "5", "b", dt.date(2019, 7, 23)), (3, "1", "a", dt.date(2019, 7, 22))]
     daily = daily_rows(spark, data)
     expected = sorted(map(tuple, history.rebuild_history(daily).select(*history.HISTORY_COLUMNS).collect()), key=str)
-    schema = history.rebuild_history(daily).select(*history.HISTORY_COLUMNS).schema
-    current = spark.createDataFrame([], schema)
+    stored = member_plans.member_history(spark, scratch)
     days = [dt.date(2019, 7, d) for d in (20, 21, 22, 23)]
-    # Fold in order, rerun one day, then fold an earlier day again late.
-    for day in days + [dt.date(2019, 7, 22), dt.date(2019, 7, 20)]:
-        rows = daily.where(F.col("start_time") == F.lit(day))
-        current = spark.createDataFrame(history.fold_day(current, rows, day).collect(), schema)
+    # Fold in order, rerun one day, then fold an earlier day again late, and take a day's payments away and bring them back.
+    for day, share in [(d, 1) for d in days] + [(days[2], 1), (days[0], 1), (days[1], 0), (days[1], 1)]:
+        rows = daily.where(F.col("start_time") == F.lit(day)).where(F.lit(share == 1))
+        member_plans.fold_member_day(stored, rows, day)
+    assert stored.rows().where("batch = 3").select("uid").collect() == [(2,)]  # the only one who paid on the last day
+    current = history.history_rows(stored.read())
     got = sorted(map(tuple, current.select(*history.HISTORY_COLUMNS).collect()), key=str)
     assert got == expected
     open_rows = [r for r in got if r[4] == dt.date(9999, 12, 31)]

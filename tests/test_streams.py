@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from learnlytics.operators import activity, events, geo
 from learnlytics.sources.messages import read_messages, stream_messages
-from learnlytics.streaming.jobs import LearnJob, RegisterJob
-from learnlytics.streaming.serving import ServingTable
+from learnlytics.streaming.batches import KeyedTable
+from learnlytics.streaming.jobs import LearnJob, RawArchive, RegisterJob, archive_stream
 
 MSG = "partition int, offset bigint, timestamp timestamp, value string"
 
@@ -118,16 +118,65 @@ def test_register_job_survives_restart(spark, small_dir, scratch):
         job.run_available(stream_messages(spark, incoming, max_files_per_trigger=1))
     expected = activity.register_counts(events.clean_register_events(read_messages(spark, src)))
     assert sorted(map(tuple, job.totals.read().collect())) == sorted(map(tuple, expected.collect()))
-    assert job.totals.version() == 3
-
+    assert job.totals.last_batch() == 3
+
+
+def keyed(rows):
+    return sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_batches_write_only_what_they_change(spark, scratch):
+    schema = "k string, num bigint"
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schema, ["k"], slots=2)
+    assert table.read().count() == 0 and table.last_batch() == -1
+    table.merge()  # nothing to merge yet
+    table.upsert(0, spark.createDataFrame([("a", 1), (None, 1), ("c", 1)], schema))
+    for _ in range(2):  # a replayed batch
+        table.upsert(1, spark.createDataFrame([("a", 2)], schema))
+    assert table.rows().where("batch = 1").count() == 1
+    expected = [("a", 2), ("c", 1), (None, 1)]
+    assert keyed(table.read()) == expected
+    table.merge()
+    table.upsert(1, spark.createDataFrame([("a", 2)], schema))  # replayed after the merge
+    again = KeyedTable(spark, os.path.join(scratch, "t"), schema, ["k"], slots=2)
+    assert keyed(again.read()) == expected and again.rows().count() == 3
+    again.upsert(2, spark.createDataFrame([("c", 5), ("d", 1)], schema))
+    assert keyed(again.read()) == [("a", 2), ("c", 5), ("d", 1), (None, 1)]
+    again.merge()
+    assert keyed(again.read()) == [("a", 2), ("c", 5), ("d", 1), (None, 1)]
+    assert again.read(with_time=True).where("updatetime is null").count() == 0
+
+
+def test_archive_keeps_every_message_once(spark, small_dir, scratch):
+    split_table(os.path.join(small_dir, "quiz_msgs.parquet"), os.path.join(scratch, "all"), 4)
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    names = sorted(os.listdir(os.path.join(scratch, "all")))
+    # Made-up odd values: null, empty, line breaks, outer white space.
+    odd = messages(spark, [None, "", " a\n b\t", "a"]).toArrow()
+    pq.write_table(odd, os.path.join(scratch, "all", names[0]))
 
-def test_replayed_batch_is_applied_once(spark, scratch):
-    table = ServingTable(spark, os.path.join(scratch, "t"), "k string, num bigint")
-    new = spark.createDataFrame([("a", 2), (None, 1)], "k string, num bigint")
-    for batch in (0, 0, 1, 1):
-        table.fold(batch, lambda cur: activity.merge_running_totals(cur, new, ["k"]))
-    fresh = ServingTable(spark, os.path.join(scratch, "t"), "k string, num bigint")
-    assert sorted(map(tuple, fresh.read().collect()), key=str) == sorted([("a", 4), (None, 2)], key=str)
+    def archive_more(chunk):
+        for n in chunk:
+            shutil.copy(os.path.join(scratch, "all", n), incoming)
+        archive = RawArchive(spark, os.path.join(scratch, "archive"))
+        archive.start({"t": stream_messages(spark, incoming, 1)}, {"availableNow": True}).awaitTermination()
+        expected = archive_stream({"t": read_messages(spark, incoming)}).select("topic", "dt", "value")
+        assert keyed(archive.read()) == keyed(expected)
+        return archive, expected
+
+    archive_more(names[:2])[0].compact()
+    archive, expected = archive_more(names[2:])
+    days = expected.select("dt").distinct().count()
+    assert archive.files().count() > days
+    for _ in range(2):
+        archive.compact()
+        assert keyed(archive.read()) == keyed(expected)
+        assert archive.files().count() == days
+    # An interrupted compaction leaves files that no line names.
+    merged = os.path.join(scratch, "archive", "merged")
+    shutil.copytree(os.path.join(merged, sorted(os.listdir(merged))[0]), os.path.join(merged, "merge=interrupted"))
+    assert keyed(archive.read()) == keyed(expected)
 
 
 def test_learn_job_batches_match_one_pass(spark, small_dir, scratch):
@@ -138,19 +187,8 @@ def test_learn_job_batches_match_one_pass(spark, small_dir, scratch):
     job.run_available(stream_messages(spark, folder, max_files_per_trigger=1))
     ev = events.clean_learn_events(read_messages(spark, src)).rows
     intervals = activity.merged_intervals(activity.range_ends(ev))
-    assert sorted(map(str, job.intervals.read().collect())) == sorted(map(str, intervals.collect()))
+    assert sorted(map(str, job.intervals().collect())) == sorted(map(str, intervals.collect()))
     expected = activity.playback_totals(ev, activity.VIDEO_KEY).join(activity.complete_time(intervals),
                                                                     activity.VIDEO_KEY)
-    got = job.detail.read().select(*activity.VIDEO_KEY, "totaltime", "completetime")
+    got = job.detail()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-
-
-def test_superseded_versions_are_removed(spark, scratch):
-    path = os.path.join(scratch, "kept")
-    table = ServingTable(spark, path, "k string, num bigint")
-    new = spark.createDataFrame([("a", 1)], "k string, num bigint")
-    for batch in range(4):
-        table.fold(batch, lambda cur: activity.merge_running_totals(cur, new, ["k"]))
-    versions = sorted(n for n in os.listdir(path) if n.startswith("version-"))
-    assert versions == ["version-000000000002", "version-000000000003"]
-    assert ServingTable(spark, path, "k string, num bigint").read().first().num == 4
