@@ -4,22 +4,14 @@ All of them are built-in Spark SQL expressions, so they run inside
 whole-stage code generation, on batch and streaming frames alike.
 """
 
-from learnlytics.functions.json_lines import is_json_object, is_json_object_sql, json_fields
+from learnlytics.functions.json_lines import is_json_object, is_json_object_sql, numbers_as_text_sql
 from learnlytics.functions.values import (
-    decode_register_source,
     decode_register_source_sql,
     is_signed_integer_sql,
-    is_signed_integer_text,
-    lenient_decimal,
     lenient_decimal_sql,
-    lenient_int,
     lenient_int_sql,
-    lenient_long,
-    mask_fullname,
     mask_fullname_sql,
-    mask_password,
     mask_password_sql,
-    mask_phone,
     mask_phone_sql,
     partition_day_to_date,
     play_seconds,
@@ -30,14 +22,11 @@ from learnlytics.functions.values import (
     score_segment_sql,
     utc_day_of,
     utc_timestamp_sql,
-    utc_timestamp_text,
 )
 
 __all__ = [
-    "decode_register_source", "decode_register_source_sql", "is_json_object", "is_json_object_sql",
-    "is_signed_integer_sql", "is_signed_integer_text", "json_fields", "lenient_decimal", "lenient_decimal_sql",
-    "lenient_int", "lenient_int_sql", "lenient_long", "mask_fullname", "mask_fullname_sql", "mask_password",
-    "mask_password_sql", "mask_phone", "mask_phone_sql", "partition_day_to_date", "play_seconds",
-    "play_seconds_sql", "quote", "round_half_up_ratio", "score_segment", "score_segment_sql", "utc_day_of",
-    "utc_timestamp_sql", "utc_timestamp_text",
+    "decode_register_source_sql", "is_json_object", "is_json_object_sql", "is_signed_integer_sql",
+    "lenient_decimal_sql", "lenient_int_sql", "mask_fullname_sql", "mask_password_sql", "mask_phone_sql",
+    "numbers_as_text_sql", "partition_day_to_date", "play_seconds", "play_seconds_sql", "quote",
+    "round_half_up_ratio", "score_segment", "score_segment_sql", "utc_day_of", "utc_timestamp_sql",
 ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +23,17 @@ def is_json_object_sql(x: str) -> str:
     return f"(json_object_keys({x}) IS NOT NULL AND coalesce(json_array_length(concat('[', {x}, ']')) = 1, false))"
 
 
-def json_fields(line: Column | str, keys: Iterable[str]) -> Column:
-    """Read every key of the line as text in a single parse.
+# A number with a fraction or an exponent, as the value of a key.
+_FRACTION = r":\s*-?[0-9]+[.eE]"
+# What stands before a number of the outer object: keys, texts and other values, skipped as a whole.
+_BEFORE_NUMBER = r"""\G((?:^\s*+\{)?(?:[^"{}\[\]:]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]))*+:\s*+)"""
+_NUMBER = r"(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+
 
-    ``json_tuple`` parses the line once however many keys are asked for, and
-    being a generator it keeps filters on its outputs from being pushed below
-    it and re-parsing the line per field.  Quoted numbers (``"7"``) stay text
-    for the typing step; numbers come back as their JSON text and a missing
-    key or ``null`` as NULL.  Outputs come in key order; alias them.
+def numbers_as_text_sql(x: str) -> str:
+    """SQL for a flat JSON object with its numbers in quotes, so that reading them as text keeps every character.
+
+    A JSON parser turns ``1.50`` into ``1.5`` and ``1e3`` into ``1000.0``.  Only lines that hold
+    such a number are changed; numbers inside or after a nested object or array stay as they are.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    return F.json_tuple(line, *dict.fromkeys(keys))
+    return f"CASE WHEN {x} RLIKE r'{_FRACTION}' THEN regexp_replace({x}, r'{_BEFORE_NUMBER}{_NUMBER}', '$1\"$2\"') ELSE {x} END"

@@ -31,14 +31,6 @@ def lenient_int_sql(x: str, target: str = "int") -> str:
     return f"try_cast(try_cast({x} as decimal(38,18)) as {target})"
 
 
-def lenient_int(text: str) -> Column:
-    """Column form of :func:`lenient_int_sql`."""
-    return F.expr(lenient_int_sql(_text(text)))
-
-
-def lenient_long(text: str) -> Column:
-    """As :func:`lenient_int`, as a 64-bit value (epoch milliseconds)."""
-    return F.expr(lenient_int_sql(_text(text), "bigint"))
 
 
 def lenient_decimal_sql(x: str, precision: int, scale: int) -> str:
@@ -46,27 +38,18 @@ def lenient_decimal_sql(x: str, precision: int, scale: int) -> str:
     return f"try_cast({x} as decimal({precision},{scale}))"
 
 
-def lenient_decimal(text: str, precision: int, scale: int) -> Column:
-    return F.expr(lenient_decimal_sql(_text(text), precision, scale))
-
 
 def utc_timestamp_sql(x: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> str:
     """SQL for text in ``pattern`` read as a UTC time, whatever the session time zone; NULL if it does not parse."""
     return f"try_to_timestamp(concat({x}, ' UTC'), '{pattern} z')"
 
 
-def utc_timestamp_text(text: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    return F.expr(utc_timestamp_sql(_text(text), pattern))
-
 
 def is_signed_integer_sql(x: str) -> str:
     """SQL test for an optionally signed run of decimal digits with no spaces."""
     return f"({x} rlike '^[+-]?[0-9]+\\\\z')"
 
 
-def is_signed_integer_text(text: str) -> Column:
-    return F.expr(is_signed_integer_sql(_text(text)))
-
 
 def mask_fullname_sql(x: str) -> str:
     """First character followed by ``xx``; an empty name gives ``xx``, NULL stays NULL."""
@@ -84,17 +67,8 @@ def mask_password_sql(x: str) -> str:
     return f"CASE WHEN {x} IS NOT NULL THEN '******' END"
 
 
-def mask_fullname(name: str) -> Column:
-    return F.expr(mask_fullname_sql(_text(name)))
 
 
-def mask_phone(phone: str) -> Column:
-    return F.expr(mask_phone_sql(_text(phone)))
-
-
-def mask_password(password: str) -> Column:
-    return F.expr(mask_password_sql(_text(password)))
-
 
 # Registration channel codes of the member log and their names.
 REGISTER_SOURCE_NAMES = {"1": "PC", "2": "Mobile", "3": "App", "4": "WeChat"}
@@ -106,9 +80,6 @@ def decode_register_source_sql(x: str) -> str:
     return f"CASE {whens} ELSE 'other' END"
 
 
-def decode_register_source(code: str) -> Column:
-    return F.expr(decode_register_source_sql(_text(code)))
-
 
 # Score bands of the paper reports: (lower bound, upper bound, label); the
 # first band includes its lower bound, every band includes its upper bound.

@@ -21,6 +21,7 @@ from learnlytics.functions import (
     mask_fullname_sql,
     mask_password_sql,
     mask_phone_sql,
+    numbers_as_text_sql,
     quote,
     utc_timestamp_sql,
 )
@@ -91,7 +92,7 @@ def clean_log(lines: DataFrame, spec: LogSpec, keep_parsed: bool = False) -> Cle
 
     def parsed(source: DataFrame, is_object: str) -> DataFrame:
         return source.selectExpr(
-            "line", f"{is_object} AS _object", f"json_tuple(line, {key_list}) AS ({', '.join(fields.values())})",
+            "line", f"{is_object} AS _object", f"json_tuple({numbers_as_text_sql('line')}, {key_list}) AS ({', '.join(fields.values())})",
         ).selectExpr("line", "_object", *typed, f"{bad} AS _bad")
 
     def rejected(lines: DataFrame, reason: str) -> DataFrame:

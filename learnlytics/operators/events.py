@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from learnlytics.functions import is_json_object_sql, is_signed_integer_sql, lenient_int_sql, quote
+from learnlytics.functions import is_json_object_sql, is_signed_integer_sql, lenient_int_sql, numbers_as_text_sql, quote
 
 
 class Events(NamedTuple):
@@ -80,7 +80,7 @@ def clean_page_events(messages: DataFrame) -> Events:
     keys = ", ".join(f"'{k}'" for k in PAGE_KEYS)
     parsed = messages.where(is_json_object_sql("value")).selectExpr(
         "partition", "offset", "value", "json_object_keys(value) AS _keys",
-        f"json_tuple(value, {keys}) AS ({fields})",
+        f"json_tuple({numbers_as_text_sql('value')}, {keys}) AS ({fields})",
     )
     texts = [f"CASE WHEN array_contains(_keys, '{k}') THEN _p{i} ELSE '' END AS {k}" for i, k in enumerate(PAGE_KEYS)]
     typed = parsed.selectExpr("partition", "offset", "value", *texts)

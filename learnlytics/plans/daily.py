@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.operators import history, members, quiz, sales
@@ -57,12 +57,12 @@ def load_day(logs: RawLogs, tables: tuple[str, ...], day: str, warehouse: str) -
 
 def days_with_members_of(spark: SparkSession, day: str, warehouse: str) -> set[str]:
     """The days whose members paid or registered on ``day``, as far as loaded."""
-    def stored(table: str) -> DataFrame:
-        spec = SPECS[table]
-        return read_table(spark, f"{warehouse}/{table}", clean_log(spark.createDataFrame([], "line string"), spec).rows.schema)
+    def stored(table: str, where: Column | None = None) -> DataFrame:
+        schema = clean_log(spark.createDataFrame([], "line string"), SPECS[table]).rows.schema
+        return read_table(spark, f"{warehouse}/{table}", schema, where)
 
     try:
-        changed = [stored(t).where(F.col("dt") == day).select("uid", "dn") for t in ("dwd_pcentermempaymoney", "dwd_member_regtype")]
+        changed = [stored(t, F.col("dt") == day).select("uid", "dn") for t in ("dwd_pcentermempaymoney", "dwd_member_regtype")]
         days = stored("dwd_member").join(changed[0].union(changed[1]), ["uid", "dn"], "left_semi").select("dt").distinct()
         return {r.dt for r in days.collect()}
     except AnalysisException as error:
@@ -83,13 +83,14 @@ def run_member_day(spark: SparkSession, data_dir: str, day: str, warehouse: str)
     days = {day} | days_with_members_of(spark, day, warehouse)
     t = load_day(logs, MEMBER_TABLES, day, warehouse)
     days |= days_with_members_of(spark, day, warehouse)
-    every_day = {name: read_table(spark, f"{warehouse}/{name}", t[name].schema)
-                 for name in ("dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney")}
+    these_days = F.col("dt").isin(*days)
+    people, registrations, payments = (read_table(spark, f"{warehouse}/{name}", t[name].schema, where) for name, where in (
+        ("dwd_member", these_days), ("dwd_member_regtype", None), ("dwd_pcentermempaymoney", None)))
     bounds = {role: logs.bound(name) for role, name in (
         ("ad", "dwd_base_ad"), ("website", "dwd_base_website"), ("vip", "dwd_vip_level"))}
     wide = write_report(members.member_wide(
-        every_day["dwd_member"].where(F.col("dt").isin(*days)), every_day["dwd_member_regtype"], t["dwd_base_ad"], t["dwd_base_website"],
-        every_day["dwd_pcentermempaymoney"], t["dwd_vip_level"], bounds), warehouse, "dws_member").where(F.col("dt").isin(*days))
+        people, registrations, t["dwd_base_ad"], t["dwd_base_website"], payments, t["dwd_vip_level"], bounds),
+        warehouse, "dws_member").where(these_days)
     daily = members.member_daily_payments(t["dwd_pcentermempaymoney"], t["dwd_vip_level"], bounds["vip"])
     zipper = member_history(spark, warehouse)
     fold_member_day(zipper, daily, datetime.datetime.strptime(day, "%Y%m%d").date())

@@ -1,4 +1,4 @@
-"""Writing tables: partitioned appends and replacements, bucketed tables, published lines.
+"""Writing tables: partition replacements, bucketed tables, published lines.
 
 Tables are Parquet folders below a warehouse path.  A fact table is
 partitioned by ``dt, dn``; a current-state dimension by ``dn``.
@@ -8,30 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMPRESSION = "snappy"
 
+# Folder names can't tell an empty value from NULL, so rows keep the names of their empty partition columns.
+EMPTY = "_empty"
+
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
     # Rebalancing on the partition columns sends each day and site to few
     # tasks, so a day is written as a few files rather than one per task;
     # adaptive execution still splits a partition that is too large.
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        empty = F.concat_ws(",", *[F.when(F.col(c).cast("string") == "", c) for c in partition_by])
+        df = df.withColumn(EMPTY, F.nullif(empty, F.lit(""))).hint("rebalance", *partition_by)
     w = df.write.option("compression", COMPRESSION)
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w
 
 
-def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("dt", "dn")) -> None:
-    """Append rows to the partitions their values choose."""
-    _writer(df, partition_by).mode("append").parquet(path)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("dt", "dn")) -> None:
     """Replace only the partitions present in ``df``; every other partition stays.
 
@@ -45,23 +44,27 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("dn",
     _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, where: Column | None = None) -> DataFrame:
     """Read a written table with its declared schema, columns in declared order.
 
     Passing the schema keeps partition values such as ``dt=20190722`` as text
-    instead of letting the reader guess a number.
+    instead of letting the reader guess a number.  A condition on partition
+    columns given as ``where`` prunes the other folders before any file is opened.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(StructType([*schema.fields, StructField(EMPTY, StringType())])).parquet(path)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.select(*[
+        F.when(F.contains(F.col(EMPTY), F.lit(c)), "").otherwise(F.col(c)).alias(c) if c in ("dt", "dn") else c for c in schema.fieldNames()])
 
 
 def read_day(spark: SparkSession, path: str, schema: StructType, day: str, columns: Sequence[str] | None = None,
              ) -> DataFrame:
     """One day of a table partitioned by ``dt``: only that day's folder is listed and read.
 
-    ``columns`` picks (and orders) the columns; the filter on the partition
-    column prunes the other days before any file is opened.
+    ``columns`` picks (and orders) the columns.
     """
-    df = read_table(spark, path, schema).where(F.col("dt") == day)
+    df = read_table(spark, path, schema, F.col("dt") == day)
     return df.select(*columns) if columns else df
 
 

@@ -114,3 +114,14 @@ def test_one_object_per_line_and_whole_fields(spark):
     got = spark.createDataFrame([("1\n",), ("1",), (" 1",)], "x string").selectExpr(is_signed_integer_sql("x")).collect()
     assert [r[0] for r in got] == [False, True, False]
     assert spark.createDataFrame([("7.99999999999",)], "x string").selectExpr(lenient_int_sql("x")).first()[0] == 7
+
+
+def test_numbers_keep_their_characters(spark):
+    # Made-up lines: numbers in texts, escaped quotes, nested values.
+    df = lines(spark, '{"uid":7.9,"paymoney":1.50,"vip_id":"3","dn":"webA"}', ' { "uid" : 1e1, "paymoney" : 1e3 ,"dn":"a: 2.50,"}',
+               '{"dn":"x\\": 1.50","paymoney":-0.10,"uid":2}', '{"dn":{"a":1.50},"paymoney":"2.50","uid":3}', '{"paymoney":150,"uid":4,"dt":2.0}')
+    rows = {r.uid: (r.paymoney, r.dn) for r in clean_log(df, SPECS["dwd_pcentermempaymoney"]).rows.collect()}
+    assert rows == {7: ("1.50", "webA"), 10: ("1e3", "a: 2.50,"), 2: ("-0.10", 'x": 1.50'), 3: ("2.50", '{"a":1.5}'), 4: ("150", None)}
+    # A very long text is skipped without recursion.
+    long = lines(spark, '{"uid":1,"paymoney":"' + "a\\n" * 200_000 + '","vip_id":2.50}')
+    assert len(clean_log(long, SPECS["dwd_pcentermempaymoney"]).rows.first().paymoney) == 400_000

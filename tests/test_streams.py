@@ -44,6 +44,8 @@ def test_page_missing_keys_and_nulls(spark):
         '{"last_page_id":"1","next_page_id":"3"}', "[1]"]))
     rows = result.rows.collect()
     assert len(rows) == 1 and rows[0].app_id == "" and rows[0].page_id == 2
+    exact = events.clean_page_events(messages(spark, ['{"uid":1.50,"last_page_id":1,"page_id":2,"next_page_id":3}']))
+    assert exact.rows.first().uid == "1.50"
     assert result.quarantine.count() == 2
 
 

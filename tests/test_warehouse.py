@@ -30,8 +30,10 @@ def test_replacing_one_day_keeps_the_others(spark, scratch):
     path = os.path.join(scratch, "t")
     replace_partitions(rows, path)
     replace_partitions(spark.createDataFrame([(9, "20190721", "webA")], "x int, dt string, dn string"), path)
+    replace_partitions(spark.createDataFrame([(4, "20190722", ""), (5, "20190722", None)], "x int, dt string, dn string"), path)
     got = sorted(map(tuple, read_table(spark, path, rows.schema).collect()), key=str)
-    assert got == sorted([(1, "20190720", "webA"), (9, "20190721", "webA"), (3, None, "webB")], key=str)
+    assert got == sorted([(1, "20190720", "webA"), (9, "20190721", "webA"), (3, None, "webB"), (4, "20190722", ""),
+                          (5, "20190722", None)], key=str)
 
 
 def test_scan_json_lines_matches_plain_parsing(spark, data_root):
