@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions import play_seconds_sql
+from learnlytics.functions import play_seconds_sql, utc_day_of
 
 # --- registrations -----------------------------------------------------------
 
@@ -146,6 +146,38 @@ def mastery_from_figures(figures: DataFrame, questions_per_point: int = 30) -> D
     )
 
 
+def point_day_figures(events: DataFrame) -> DataFrame:
+    """As :func:`point_figures`, per UTC day of the message (``dt``), with the time of its latest message.
+
+    ``events`` also has the message's ``timestamp``.  A stream changes only the days that its new messages belong to.
+    """
+    return events.groupBy(*POINT_KEY, utc_day_of("timestamp").alias("dt")).agg(
+        F.count(F.lit(1)).alias("qz_sum"),
+        F.count_if(F.col("istrue") == "1").alias("qz_istrue"),
+        F.collect_set("questionid").alias("questions"),
+        F.max("timestamp").alias("latest"),
+    )
+
+
+def point_progress(days: DataFrame, questions_per_point: int = 30) -> DataFrame:
+    """Mastery after each day on which a user, course and point had answers, from :func:`point_day_figures`.
+
+    Figures cover the day and all earlier ones; ``new_questions`` were tried on no earlier
+    day, and ``updatetime`` is the day's latest message in UTC.
+    """
+    first_days = days.select(*POINT_KEY, "dt", F.explode("questions").alias("question")).groupBy(*POINT_KEY, "question").agg(F.min("dt").alias("dt"))
+    new = first_days.groupBy(*POINT_KEY, "dt").agg(F.count(F.lit(1)).alias("new_questions"))
+    so_far = Window.partitionBy(*POINT_KEY).orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = days.drop("questions").join(new, [*POINT_KEY, "dt"], "left").withColumn("new_questions", F.coalesce("new_questions", F.lit(0)))
+    running = joined.withColumns({name: F.sum(of).over(so_far) for name, of in (
+        ("qz_sum", "qz_sum"), ("qz_istrue", "qz_istrue"), ("qz_count", "new_questions"))})
+    correct = F.col("qz_istrue") / F.col("qz_sum")
+    return running.select(
+        *POINT_KEY, "dt", "qz_sum", "qz_count", "qz_istrue", correct.alias("correct_rate"),
+        (F.col("qz_count") / F.lit(questions_per_point) * correct).alias("mastery_rate"), "new_questions",
+        F.date_format(F.to_utc_timestamp("latest", F.current_timezone()), "yyyy-MM-dd HH:mm:ss").alias("updatetime"))
+
+
 # --- page views --------------------------------------------------------------
 
 PATH_KEY = ["last_page_id", "page_id", "next_page_id"]

@@ -287,21 +287,24 @@ def paper_max_min(weighted: DataFrame) -> DataFrame:
     ).select("paperviewid", "paperviewname", "maxscore", "minscore", "dt", "dn")
 
 
+def paper_score_segment_userdetail(weighted: DataFrame) -> DataFrame:
+    """Users per paper version and score band, one row each, with their number of answer rows in the band."""
+    return weighted.withColumn("score_segment", score_segment("score")).groupBy(
+        "paperviewid", "paperviewname", "score_segment", "userid", "dt", "dn").agg(F.sum("w").cast("bigint").alias("num")).select(
+        "paperviewid", "paperviewname", "score_segment", "userid", "num", "dt", "dn")
+
+
 def paper_score_segment_users(weighted: DataFrame) -> DataFrame:
     """Comma-joined user ids per paper version and score band, ascending, repeats kept.
 
-    Repeats are counted per user before the list is built, so a crowded
-    paper's list holds one entry per distinct user with its count rather
-    than one per answer.
+    One row holds all users of a band; :func:`paper_score_segment_userdetail` has a row for each.
     """
-    per_user = weighted.withColumn("score_segment", score_segment("score")).groupBy(
-        *PAPER_KEY, "score_segment", "userid"
-    ).agg(F.sum("w").alias("times"))
+    per_user = paper_score_segment_userdetail(weighted)
     listed = per_user.groupBy(*PAPER_KEY, "score_segment").agg(
-        F.sort_array(F.collect_list(F.struct("userid", "times"))).alias("_users")
+        F.sort_array(F.collect_list(F.struct("userid", "num"))).alias("_users")
     )
     ids = F.flatten(F.transform(
-        "_users", lambda u: F.array_repeat(u["userid"].cast("string"), u["times"].cast("int"))
+        "_users", lambda u: F.array_repeat(u["userid"].cast("string"), u["num"].cast("int"))
     ))
     return listed.select("paperviewid", "paperviewname", "score_segment", F.array_join(ids, ",").alias("userids"),
                          "dt", "dn")

@@ -135,6 +135,7 @@ def run_quiz_day(spark: SparkSession, data_dir: str, day: str, warehouse: str, d
         ("ads_paper_avgtimeandscore", quiz.paper_avg_time_and_score(weighted)),
         ("ads_paper_maxdetail", quiz.paper_max_min(weighted)),
         ("ads_paper_scoresegment_user", quiz.paper_score_segment_users(weighted)),
+        ("ads_paper_scoresegment_userdetail", quiz.paper_score_segment_userdetail(weighted)),
         ("ads_user_paper_detail", quiz.paper_pass_detail(weighted)),
         ("ads_user_question_detail", quiz.question_error_detail(weighted)),
         ("ads_top3_userdetail", quiz.ranked_scorers(weighted, dims, highest=True)),

@@ -120,6 +120,11 @@ def ads_paper_maxdetail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write("ads_paper_maxdetail", quiz.paper_max_min(weighted_answers(spark, data_dir)))
 
 
+def ads_paper_scoresegment_userdetail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per paper version and score band, one row per user."""
+    return _write("ads_paper_scoresegment_userdetail", quiz.paper_score_segment_userdetail(weighted_answers(spark, data_dir)))
+
+
 def ads_paper_scoresegment_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids per paper version and score band."""
     report = _write("ads_paper_scoresegment_user", quiz.paper_score_segment_users(weighted_answers(spark, data_dir)))
@@ -189,6 +194,7 @@ def quiz_ads_reports(spark: SparkSession, data_dir: str, day: str | None = None,
     write_report(quiz.paper_avg_time_and_score(weighted), warehouse, "ads_paper_avgtimeandscore")
     write_report(quiz.paper_max_min(weighted), warehouse, "ads_paper_maxdetail")
     write_report(quiz.paper_score_segment_users(weighted), warehouse, "ads_paper_scoresegment_user")
+    write_report(quiz.paper_score_segment_userdetail(weighted), warehouse, "ads_paper_scoresegment_userdetail")
     write_report(quiz.question_error_detail(weighted), warehouse, "ads_user_question_detail")
     write_report(quiz.ranked_scorers(weighted, dims, highest=True), warehouse, "ads_top3_userdetail")
     write_report(quiz.ranked_scorers(weighted, dims, highest=False), warehouse, "ads_low3_userdetail")

@@ -16,7 +16,7 @@ from learnlytics.session import new_run_dir
 from learnlytics.sinks import publish_lines
 from learnlytics.sources.logs import ANSWER_LOGS, RawLogs, table_path
 from learnlytics.sources.messages import TOPICS, read_messages, stream_messages
-from learnlytics.streaming.jobs import AnswerJob, LearnJob, PageJob, RawArchive, RegisterJob
+from learnlytics.streaming.jobs import AnswerJob, LearnJob, PageJob, PointProgressJob, RawArchive, RegisterJob
 
 #: Files that a stream takes at once, so that a first start doesn't take the whole backlog in one batch.
 FILES_PER_BATCH = 100
@@ -125,6 +125,13 @@ def stream_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_answers(spark, data_dir).history.read()
 
 
+def point_mastery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mastery figures after each day, for the users, courses and points that changed on it."""
+    job = PointProgressJob(spark, new_run_dir(spark, PointProgressJob.name))
+    job.run_available(stream_messages(spark, table_path(data_dir, "quiz_msgs"), FILES_PER_BATCH))
+    return activity.point_progress(job.days.read())
+
+
 # --- page views --------------------------------------------------------------
 
 def _run_pages(spark: SparkSession, data_dir: str, *only: str) -> PageJob:

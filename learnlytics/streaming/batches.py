@@ -115,12 +115,14 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """The latest row of each key: a batch writes the rows of the keys that it changes.
 
-    Keys are spread over ``slots`` partitions; a merge rewrites those with changes.  Rows also
+    Rows are partitioned by those key columns named in ``partition_by`` and spread over ``slots``
+    partitions each; a merge rewrites those with changes.  Rows also
     hold ``updatetime``, the time of their last change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], slots: int = 1):
-        super().__init__(spark, path, f"{schema}, updatetime timestamp, slot int", ["slot"])
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], slots: int = 1,
+                 partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, f"{schema}, updatetime timestamp, slot int", [*partition_by, "slot"])
         self.keys, self.slots = list(keys), slots
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:

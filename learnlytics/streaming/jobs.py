@@ -167,6 +167,26 @@ class AnswerJob(StreamJob):
         return [Output("points", activity.point_figures(parsed.rows), points), self.quarantine(parsed.quarantine)]
 
 
+class PointProgressJob(StreamJob):
+    """What each user, course and knowledge point had answered, day by day.
+
+    A batch adds rows to the days of its messages and leaves other days alone.
+    """
+
+    name = "point_progress_job"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.days = KeyedTable(
+            spark, f"{self.root}/qz_point_days", f"{POINT_KEY_DDL}, dt string, qz_sum bigint, qz_istrue bigint, questions array<string>, latest timestamp",
+            [*activity.POINT_KEY, "dt"], partition_by=["dt"])
+
+    def outputs(self, messages: DataFrame) -> list[Output]:
+        parsed = events.clean_answer_events(messages, (*events.POSITION, "timestamp"))
+        return [Output("days", activity.point_day_figures(parsed.rows), lambda batch, batch_id: self.days.upsert(batch_id, batch)),
+                self.quarantine(parsed.quarantine)]
+
+
 class PageJob(StreamJob):
     """Page path counts, views and funnel rates per page, clicks per province and the top provinces."""
 
