@@ -24,18 +24,25 @@ def register_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("app_name").agg(F.count(F.lit(1)).alias("num"))
 
 
-def register_window_counts(events: DataFrame, length: str = "60 seconds", slide: str = "6 seconds",
-                           time_column: str = "timestamp") -> DataFrame:
-    """Registrations per platform in sliding windows ``[start, start + length)``, starts every ``slide``.
+def register_pane_counts(events: DataFrame, seconds: int = 6) -> DataFrame:
+    """Registrations per platform in adjoining panes of some seconds: ``pane, app_name, num``."""
+    return events.groupBy(F.window("timestamp", f"{seconds} seconds").alias("w"), "app_name").agg(
+        F.count(F.lit(1)).alias("num")).select(F.col("w.start").alias("pane"), "app_name", "num")
 
-    Each event falls in ``length / slide`` windows.  Output:
-    ``window_start, window_end, app_name, num``.
+
+def register_window_counts(panes: DataFrame, length: int = 60, slide: int = 6) -> DataFrame:
+    """Registrations per platform in sliding windows ``[start, start + length)``, starts every ``slide`` seconds.
+
+    ``panes`` are those of :func:`register_pane_counts` with ``slide`` seconds.  Each adds its count
+    to the ``length / slide`` windows that cover it, so an event is counted once and not once per window.
+    Output: ``window_start, window_end, app_name, num``.
     """
-    return (
-        events.groupBy(F.window(time_column, length, slide).alias("w"), "app_name")
-        .agg(F.count(F.lit(1)).alias("num"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "app_name", "num")
-    )
+    if length % slide:
+        raise ValueError("the length of a window must be a multiple of its slide")
+    start = F.explode(F.expr(f"sequence(pane - INTERVAL {length - slide} SECONDS, pane, INTERVAL {slide} SECONDS)"))
+    return panes.select(start.alias("window_start"), "app_name", "num").groupBy("window_start", "app_name").agg(
+        F.sum("num").cast("bigint").alias("num")).select(
+        "window_start", F.expr(f"window_start + INTERVAL {length} SECONDS").alias("window_end"), "app_name", "num")
 
 
 def salted_two_phase_count(events: DataFrame, key: str = "app_name", salts: int = 3) -> DataFrame:

@@ -7,14 +7,16 @@ physical plans:
 
 * ``salecourse_detail``: the course table broadcast when its size allows,
   payments joined by shuffling on the order id;
-* ``salted_detail``: cart lines spread over ``salts`` buckets per course so
-  a course holding a large share of all lines is split over many tasks;
+* ``salted_detail``: lines of courses that hold a large share of all lines
+  are spread over many join keys and tasks;
 * ``bucketed_detail``: cart and payment tables bucketed on ``orderid`` are
   joined bucket by bucket, without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ _COURSE_COLUMNS = ["coursename", "status", "pointlistid", "majorid", "chapterid"
                    "edusubjectname", "teacherid", "teachername", "coursemanager", "money"]
 
 
-def _course(course: DataFrame) -> DataFrame:
-    return course.select(F.col("courseid").alias("_cid"), *_COURSE_COLUMNS,
+def _course(course: DataFrame, *more: str) -> DataFrame:
+    return course.select(F.col("courseid").alias("_cid"), *_COURSE_COLUMNS, *more,
                          F.col("dt").alias("_cdt"), F.col("dn").alias("_cdn"))
 
 
@@ -76,20 +78,31 @@ def broadcast_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, course_
     return salecourse_detail(course, cart, pay, course_bound)
 
 
+def hot_courses(cart: DataFrame, share: float) -> list[int]:
+    """Courses that hold more than ``share`` of the cart lines, by a sketch of the most frequent ones.
+
+    There are at most ``1 / share`` of them.  The sketch tracks a bounded number of courses per task.
+    """
+    most = math.ceil(1 / share)
+    found = cart.agg(F.expr(f"approx_top_k(courseid, {most}, {most * 100})").alias("top"), F.count("courseid").alias("lines")).first()
+    return [item["item"] for item in found.top or [] if item["item"] is not None and item["count"] > share * found.lines]
+
+
 def salted_detail(course: DataFrame, cart: DataFrame, pay: DataFrame, salts: int = 100) -> DataFrame:
     """The sales wide table joined on ``(course, day, site, salt)`` to split hot courses.
 
-    Each cart line gets a salt in ``[0, salts)`` from a hash of its own
-    values, so reruns salt identically; each course row is repeated once per
-    salt.  A course with a large share of the lines is thus spread over
-    ``salts`` join keys and tasks.  The course side grows by ``salts`` times
-    the course table, which is small next to the cart.
+    Courses with more than one ``salts``-th of the cart lines are hot.  Each of their lines gets a
+    salt in ``[0, salts)`` from a hash of its own values, so reruns salt identically, and
+    their course rows are repeated once per salt: such a course is spread over ``salts`` join
+    keys and tasks.  All other courses keep one row and one key.
     """
+    hot = F.coalesce(F.col("courseid").isin(hot_courses(cart, 1 / salts)), F.lit(False))
     salted_cart = _cart(cart).withColumn(
-        "_salt", F.pmod(F.xxhash64("orderid", "courseid", "sellmoney", "cart_discount", "cart_createtime", "dt", "dn"),
-                        F.lit(salts)).cast("int")
+        "_salt", F.when(hot, F.pmod(F.xxhash64("orderid", "courseid", "sellmoney", "cart_discount", "cart_createtime", "dt", "dn"),
+                                    F.lit(salts)).cast("int")).otherwise(F.lit(0))
     )
-    salted_course = _course(course).withColumn("_csalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted_course = _course(course.withColumn("_copies", F.when(hot, salts).otherwise(1)), "_copies").withColumn(
+        "_csalt", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
     # An explicit number of partitions keeps adaptive execution from merging the salts again.
     partitions = int(cart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = salted_cart.repartition(partitions, "courseid", "dt", "dn", "_salt").join(

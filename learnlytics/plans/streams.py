@@ -99,7 +99,7 @@ def stream_register_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_register_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per platform in 60-second windows sliding every 6 seconds."""
-    return _run_register(spark, data_dir, "windows").windows.read()
+    return _run_register(spark, data_dir, "windows").windows()
 
 
 # --- answers -----------------------------------------------------------------

@@ -104,36 +104,37 @@ class StreamJob:
 class RegisterJob(StreamJob):
     """All-time registrations per platform and sliding 60-second counts every 6 seconds.
 
-    Windows count every registration however late it arrives; give
-    ``watermark`` (for example ``"10 minutes"``) to let windows older than
-    that be finalised and their state dropped, at the price of ignoring
-    registrations that arrive later than the watermark.
+    Registrations are counted in panes of 6 seconds, which add up to windows when these are read.
+    Panes count every registration however late it arrives; give ``watermark`` (for
+    example ``"10 minutes"``) to let panes older than that be finalised and their state
+    dropped, at the price of ignoring registrations that arrive later than the watermark.
     """
 
     name = "register_stream_job"
 
-    def __init__(self, spark: SparkSession, root: str, window: str = "60 seconds", slide: str = "6 seconds",
+    def __init__(self, spark: SparkSession, root: str, window: int = 60, slide: int = 6,
                  watermark: str | None = None, print_windows: bool = False):
         super().__init__(spark, root)
         self.window, self.slide, self.watermark, self.print_windows = window, slide, watermark, print_windows
         self.totals = self.table("register_totals", "app_name string, num bigint", ["app_name"])
-        self.windows = self.table(
-            "register_windows", "window_start timestamp, window_end timestamp, app_name string, num bigint",
-            ["window_start", "window_end", "app_name"])
+        self.panes = self.table("register_panes", "pane timestamp, app_name string, num bigint", ["pane", "app_name"])
+
+    def windows(self) -> DataFrame:
+        """Registrations per window and platform."""
+        return activity.register_window_counts(self.panes.read(), self.window, self.slide)
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         ev = events.clean_register_events(messages)
         timed = ev.withWatermark("timestamp", self.watermark) if self.watermark else ev
 
-        def windows(batch: DataFrame, batch_id: int) -> None:
-            self.windows.upsert(batch_id, batch)
+        def panes(batch: DataFrame, batch_id: int) -> None:
+            self.panes.upsert(batch_id, batch)
             if self.print_windows:
-                batch.orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
+                self.windows().orderBy(F.col("window_start").desc(), "app_name").show(20, truncate=False)
 
         return [
-            Output("totals", activity.register_counts(ev),
-                   lambda batch, batch_id: self.totals.upsert(batch_id, batch)),
-            Output("windows", activity.register_window_counts(timed, self.window, self.slide), windows),
+            Output("totals", activity.register_counts(ev), lambda batch, batch_id: self.totals.upsert(batch_id, batch)),
+            Output("windows", activity.register_pane_counts(timed, self.slide), panes),
         ]
 
 

@@ -35,6 +35,18 @@ def test_unpaid_line_of_unknown_course_keeps_its_keys(spark):
         assert rows["o3"].courseid is None
 
 
+def test_only_hot_courses_are_copied(spark):
+    # Made-up carts: one course has half of all lines, others a few each, some none.
+    hot = [f'{{"courseid":5,"orderid":"h{k}","dt":"20190720","dn":"webA"}}' for k in range(400)]
+    rest = [f'{{"courseid":{k % 100 + 10},"orderid":"r{k}","dt":"20190720","dn":"webA"}}' for k in range(400)]
+    cart = lines(spark, "dwd_course_shopping_cart", *hot, *rest, '{"orderid":"n"}')
+    course = lines(spark, "dwd_sale_course", *[f'{{"courseid":{k},"coursename":"c{k}","dt":"20190720","dn":"webA"}}' for k in range(60)])
+    pay = lines(spark, "dwd_course_pay", '{"orderid":"h1","paymoney":"5","dt":"20190720","dn":"webA"}')
+    assert sales.hot_courses(cart, 0.05) == [5]
+    same = [sorted(map(tuple, d.collect()), key=str) for d in (sales.salted_detail(course, cart, pay, 20), sales.salecourse_detail(course, cart, pay))]
+    assert same[0] == same[1] and len(same[0]) == 801
+
+
 def test_bucketed_join_reads_buckets_without_exchange(spark, small_dir):
     from learnlytics.plans.warehouse import cleaned, load_bucketed
     from learnlytics.session import new_run_dir

@@ -54,8 +54,9 @@ def test_ip_lookup(spark):
                                    "ip_start long, ip_end long, region string")
     ev = spark.createDataFrame([("10.0.0.1",), ("10.1.2.3",), ("10.9.0.1",), ("10.0.0.256",), ("junk",), (None,)],
                                "ip string")
-    got = [r.province for r in geo.with_province(ev, blocks, 2).collect()]
-    assert sorted(got, key=str) == sorted(["North", "0", "unknown", "unknown", "unknown", "unknown"], key=str)
+    for broadcast_rows in (100_000, 0):  # a table small enough to send, and one that isn't
+        got = [r.province for r in geo.with_province(ev, blocks, 2, broadcast_rows=broadcast_rows).collect()]
+        assert sorted(got, key=str) == sorted(["North", "0", "unknown", "unknown", "unknown", "unknown"], key=str)
 
 
 def learn_events(spark, ranges):

@@ -24,7 +24,7 @@ def test_play_seconds_truncate(spark):
 
 def test_one_event_falls_in_ten_windows(spark):
     ev = spark.createDataFrame([(dt.datetime(2019, 7, 20, 0, 0, 7), "PC")], "timestamp timestamp, app_name string")
-    windows = activity.register_window_counts(ev).collect()
+    windows = activity.register_window_counts(activity.register_pane_counts(ev)).collect()
     assert len(windows) == 10
     assert all(w.window_start <= dt.datetime(2019, 7, 20, 0, 0, 7) < w.window_end for w in windows)
     assert all(w.window_start.second % 6 == 0 for w in windows)
