@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.llm.store import save
 
+#: Larger shards mean fewer searches for each query, but a beam of this width then misses more neighbours.
 SHARD_VECTORS, QUERY_BLOCK = 5000, 1000
 #: Edges of a vector, candidates that a search holds, and those it follows at a time.
 DEGREE, BEAM, FRONT = 32, 64, 4
@@ -144,23 +145,23 @@ def _search(k: int):
     return search
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries``: ``query_id, rank, vec_id, score``.
 
     Both have ``vec_id, embedding``; a query's own id is no answer.  Ties go to the
-    smaller id.  Vectors that are null, zero or not finite throughout take no part, and
-    only vectors of equal length are compared.  Of equal vectors, the graph holds one
-    with its ``k + 1`` smallest ids.
+    smaller id.  Rows without an id and vectors that are null, zero or not finite throughout take no part, and
+    only vectors of equal length are compared.  Repeated rows count once; an id with several vectors answers, and
+    asks, with the nearest of them.  Of equal vectors, the graph holds one with its ``k + 1`` smallest ids.
     """
     def usable(df: DataFrame) -> DataFrame:
         return df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where(
-            "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-        ).withColumn("size", F.size("embedding"))
+            "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
+        ).distinct().withColumn("size", F.size("embedding"))
 
     first = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = usable(vectors).withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
     distinct = save(distinct.groupBy("size", "embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
-    shards = distinct.count() // SHARD_VECTORS + 1
+    shards = distinct.count() // shard_vectors + 1
     index = save(distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards))).groupBy("size", "shard").applyInArrow(
         _index, "size int, shard long, entry long, graph binary, vectors binary, ids array<array<long>>"), "graphs")
     asked = save(usable(queries), "queries")
@@ -168,5 +169,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
     everywhere = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     found = everywhere.repartition("shard").join(index, ["size", "shard"]).mapInArrow(_search(k), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

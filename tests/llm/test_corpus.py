@@ -172,6 +172,22 @@ def test_neighbours_reach_recall(spark):
     assert [r.vec_id for r in got if r.query_id == 0 and r["rank"] == 1] == [2003]
 
 
+def test_neighbours_with_repeated_rows_in_several_shards(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(600, 8)).tolist()
+    rows = [(k, v) for k, v in enumerate(vectors)] + [(0, vectors[0])] * 9 + [(None, vectors[0])] * 9 + [(3000, vectors[0]), (1, vectors[2])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    x = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    got = neighbours.nearest(df, df.where("vec_id % 20 = 0"), shard_vectors=150).collect()
+    answers = collections.defaultdict(list)
+    for r in sorted(got, key=lambda r: r["rank"]):
+        answers[r.query_id].append(r.vec_id)
+    assert set(answers) == {*range(0, 600, 20), 3000} and all(len(set(a)) == 5 for a in answers.values())
+    assert answers[0][0] == 3000 and answers[3000][0] == 0
+    hits = [i in np.argsort(-(x @ x[q]))[:7] for q, a in answers.items() if q not in (0, 3000) for i in a]
+    assert np.mean(hits) >= 0.9
+
+
 def test_quality_keeps_normal_texts_and_drops_junk(spark):
     rows = [(k, words(80, k), "en", "a") for k in range(200)] + [(900, words(80, 7).replace(" ", "%%% "), "en", "a"), (901, "a b " * 60, "en", None), (902, None, None, None)]
     got = {r.doc_id: r for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
