@@ -2,7 +2,7 @@
 
 Softmax regression over the words and word pairs of a passage rates the licence
 families and "unknown".  It is trained on the notices below, whole and damaged, and on
-ordinary paragraphs of the corpus, and its confidence is calibrated on examples it
+ordinary paragraphs and denied notices, and its confidence is calibrated on examples it
 didn't learn from.  Every family likelier than "unknown" counts if the passage also
 holds most word pairs of one of the family's notices.  Passages are single lines and,
 as notices are often wrapped, overlapping stretches of each run of lines.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Short notices by which texts declare their licence.
 NOTICES = {
+    "agpl": ("This work is licensed under the GNU Affero General Public License, version 3.",
+             "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     "apache": ("Licensed under the Apache License, Version 2.0.",
                "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     "bsd": ("Released under the BSD License.", "Licensed under the 3-clause BSD License.",
@@ -41,6 +43,8 @@ NOTICES = {
     "public-domain": ("Released into the public domain.", "Dedicated to the public domain under CC0 1.0."),
 }
 FAMILIES = ("unknown", *NOTICES)
+#: Words by which a notice gives its licence, and words that take it back: "not licensed under".
+GIVING, DENYING = frozenset((b"licensed", b"released", b"dedicated", b"granted")), (b"not", b"never")
 #: Words of a stretch, about as many as a training example has, and from one stretch to the next.
 #: What is left to overlap exceeds the longest notice.
 STRETCH, STEP = 48, 24
@@ -60,8 +64,14 @@ def _features(tokens: list[bytes]) -> set:
     return {*tokens, *zip(tokens, tokens[1:], strict=False)}
 
 
+def _denied(words: list[bytes], by: bytes) -> list[bytes]:
+    """A notice with ``by`` before the word that gives the licence, if it has one."""
+    at = next((k for k, w in enumerate(words) if w in GIVING), None)
+    return words if at is None else [*words[:at], by, *words[at:]]
+
+
 def _examples(ordinary: list[list[bytes]], rng: np.random.Generator) -> tuple[list[set], np.ndarray]:
-    """Notices with words lost and ordinary words around them; as unknown, ordinary paragraphs and notices out of order."""
+    """Notices with words lost and ordinary words around them; as unknown, ordinary paragraphs and notices out of order or denied."""
     texts, labels = [], []
     filler = [w for p in ordinary for w in p][:20_000] or [b"text"]
     for k, family in enumerate(NOTICES, 1):
@@ -73,6 +83,10 @@ def _examples(ordinary: list[list[bytes]], rng: np.random.Generator) -> tuple[li
                 cut = rng.integers(0, len(around) + 1)
                 texts.append(_features([*around[:cut], *kept, *around[cut:]]))
                 labels.append(k)
+                denied = _denied(kept, DENYING[n % len(DENYING)])
+                if denied != kept:
+                    texts.append(_features([*around[:cut], *denied, *around[cut:]]))
+                    labels.append(0)
             for _ in range(20):
                 texts.append(_features([words[i] for i in rng.permutation(len(words))]))
                 labels.append(0)
@@ -83,6 +97,8 @@ def _examples(ordinary: list[list[bytes]], rng: np.random.Generator) -> tuple[li
 def train(ordinary: list[bytes], steps: int = 300, ridge: float = 1e-4) -> Model:
     """Features, weights (the last row is the intercept) and the factor that calibrates confidence."""
     known = set().union(*(_features(_tokens(n.encode())) for notices in NOTICES.values() for n in notices))
+    # Denials count as pairs only: the words alone are common around notices, too.
+    known |= {(by, word) for by in DENYING for word in GIVING}
     index = {f: k for k, f in enumerate(sorted(known, key=repr))}
     plain = [t for t in map(_tokens, sorted(ordinary)) if max(_similarity(_pairs(t), f) for f in NOTICES) < 0.5]
     texts, labels = _examples(plain, np.random.default_rng(0))
@@ -200,7 +216,7 @@ def find_notices(docs: DataFrame, model: Model, least_similarity: float = 0.8) -
 
 
 def license_notices(docs: DataFrame, most_texts: int = 300) -> DataFrame:
-    """Train with the paragraphs of at most ``most_texts`` texts as ordinary ones, then search all of ``docs``."""
+    """Train with the paragraphs of at most ``most_texts`` texts under 20,000 bytes as ordinary ones, then search all of ``docs``."""
     # The smallest hashes are found among ids alone; only the chosen texts are sent.
     chosen = docs.where("octet_length(text) < 20000").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
     sample = docs.where("octet_length(text) < 20000").join(chosen.distinct(), "doc_id", "left_semi").select(

@@ -242,3 +242,15 @@ def test_licence_notices_of_all_versions(spark):
     found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train(ordinary)).collect()
     assert sorted((r.doc_id, r.family) for r in found) == [
         (1, "cc-by-sa"), (2, "cc-by-sa"), (3, "cc-by"), (4, "cc-by-nc"), (5, "cc-by-sa"), (6, "lgpl"), (7, "cc-by")]
+
+
+def test_the_classifier_rejects_denied_notices(spark):
+    # Made-up lines: templates alone would take the denied ones for notices.
+    given = ["Licensed under the MIT License.", "Released under the BSD License.", "This work is licensed under the GNU General Public License, version 3.",
+             "Released into the public domain.", "It was not long ago. Licensed under the Apache License, Version 2.0."]
+    denied = ["Not licensed under the MIT License.", "Never released under the BSD License.",
+              "This work is not licensed under the GNU General Public License, version 3.", "Not released into the public domain."]
+    rows = list(enumerate([*given, *denied, "This work is licensed under the GNU Affero General Public License, version 3."]))
+    assert all(licences._similarity(licences._pairs(licences._tokens(t.encode())), f) >= 0.8 for t, f in zip(denied, ["mit", "bsd", "gpl", "public-domain"], strict=True))
+    found = licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licences.train([words(30, k).encode() for k in range(200)]))
+    assert sorted((r.doc_id, r.family) for r in found.collect()) == [(0, "mit"), (1, "bsd"), (2, "gpl"), (3, "public-domain"), (4, "apache"), (9, "agpl")]
