@@ -32,6 +32,8 @@ SKIPPABLE = "<II"  # zstandard: a frame that decoders pass over, and its size
 SKIP_MAGIC = 0x184D2A5E
 #: Compressed bytes that go into one row of the text writer.
 ROW_BYTES = 4_000_000
+#: Text in one file; its ids take less.
+LEAST_FILE_BYTES, MOST_FILE_BYTES = 1 << 25, 1 << 28
 
 
 def _frames(tokenizer_json: str, end_id: int, wide: bool, level: int):
@@ -72,19 +74,30 @@ def _frames(tokenizer_json: str, end_id: int, wide: bool, level: int):
     return write
 
 
+def file_count(text_bytes: int, slots: int) -> int:
+    """Files for texts of some size: a few per core, of 32 to 256 MB of text each.
+
+    A file is read back as one row, so it must stay far below 2 GB whatever the size of the corpus.
+    """
+    each = min(max(text_bytes // (3 * slots), LEAST_FILE_BYTES), MOST_FILE_BYTES)
+    return text_bytes // each + 1
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, level: int = 1) -> None:
     """Encode ``doc_id, text`` and write token files in ascending ``doc_id`` order (null ids first).
 
     A null or empty text gives the end id alone.  Files follow each other in the
-    order of their names; their number is that of Spark's shuffle partitions.
+    order of their names.  Texts that share an id follow each other in a fixed order, over several files if need be.
     """
     from tokenizers import Tokenizer
 
     wide = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) > 1 << 16
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    order = ["doc_id", F.xxhash64("text")]
     (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .repartitionByRange(file_count(size, docs.sparkSession.sparkContext.defaultParallelism), *order)
+        .sortWithinPartitions(*order)
         .mapInArrow(_frames(tokenizer_json, end_id, wide, level), "value binary")
         .select(F.col("value").cast("string"))
         .write.text(path)

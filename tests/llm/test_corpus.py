@@ -69,6 +69,26 @@ def test_token_files_round_trip(spark, docs, ids):
     assert [r.doc_id for r in token_files.read_token_files(spark, path, doc_ids=[9]).collect()] == [9]
 
 
+def test_token_files_follow_the_input(spark, monkeypatch):
+    assert [token_files.file_count(n, 6) for n in (0, 1 << 20, 1 << 29, 1 << 40)] == [1, 1, 17, 4097]
+    monkeypatch.setattr(token_files, "LEAST_FILE_BYTES", 1000)
+    monkeypatch.setattr(token_files, "MOST_FILE_BYTES", 1000)
+    # Made-up rows: most share an id, so that their texts need several files.
+    rows = [(7, words(20, k)) for k in range(60)] + [(k, "a b") for k in range(5)] + [(None, None)]
+    path = new_run_dir(spark, "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, read_tokenizer())
+    found = token_files.read_token_files(spark, path).collect()
+    plain = WordEncoder(read_tokenizer()).tokenizer
+    expected = sorted(crc([*plain.encode(t or "", add_special_tokens=False).ids, 1]) for _, t in rows)
+    assert sorted(r.ids_crc32 for r in found) == expected
+    found.sort(key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, 0, 1, 2, 3, 4] + [7] * 60
+    assert all(a.start + a.n_tokens == b.start for a, b in zip(found, found[1:], strict=False))
+    assert len(spark.read.text(path).inputFiles()) > 5
+    token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path + "-none", read_tokenizer())
+    assert token_files.read_token_files(spark, path + "-none").count() == 0
+
+
 def test_packing_places_every_token_once(spark, docs, ids):
     pieces = packing.pack(docs, read_tokenizer(), max_tokens=256).collect()
     sequences, back = collections.defaultdict(list), collections.defaultdict(list)
