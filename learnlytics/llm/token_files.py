@@ -36,14 +36,14 @@ ROW_BYTES = 4_000_000
 LEAST_FILE_BYTES, MOST_FILE_BYTES = 1 << 25, 1 << 28
 
 
-def _frames(tokenizer_json: str, end_id: int, wide: bool, level: int):
+def _frames(tokenizer_json: str, end_id: int, wide: bool, level: int, cached_words: int):
     """Turns sorted documents into the rows of one token file."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         import zstandard
 
-        encoder = word_encoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json, cached_words)
         compress = zstandard.ZstdCompressor(level=level).compress
         end = struct.pack("<I", end_id)
         table, row, held = [], [], 0
@@ -83,11 +83,13 @@ def file_count(text_bytes: int, slots: int) -> int:
     return text_bytes // each + 1
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, level: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, level: int = 1,
+                      cached_words: int = 350_000) -> None:
     """Encode ``doc_id, text`` and write token files in ascending ``doc_id`` order (null ids first).
 
     A null or empty text gives the end id alone.  Files follow each other in the
     order of their names.  Texts that share an id follow each other in a fixed order, over several files if need be.
+    A task keeps the ids of at least ``cached_words`` words in memory, at about 400 bytes each.
     """
     from tokenizers import Tokenizer
 
@@ -98,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         .repartitionByRange(file_count(size, docs.sparkSession.sparkContext.defaultParallelism), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_frames(tokenizer_json, end_id, wide, level), "value binary")
+        .mapInArrow(_frames(tokenizer_json, end_id, wide, level, cached_words), "value binary")
         .select(F.col("value").cast("string"))
         .write.text(path)
     )
