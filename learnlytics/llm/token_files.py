@@ -84,7 +84,7 @@ def file_count(text_bytes: int, slots: int) -> int:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, level: int = 1,
-                      cached_words: int = 350_000) -> None:
+                      cached_words: int = 150_000) -> None:
     """Encode ``doc_id, text`` and write token files in ascending ``doc_id`` order (null ids first).
 
     A null or empty text gives the end id alone.  Files follow each other in the
