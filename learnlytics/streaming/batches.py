@@ -101,10 +101,11 @@ class BatchTable:
         rows = self.current(rows.join(touched, self._same_part(rows, touched), "left_semi"))
         size = F.sum(F.lit(100) if row_bytes is None else row_bytes)
         sizes = rows.groupBy(*self.partition_by).agg((F.floor(size / FILE_BYTES) + 1).alias("files"))
-        rows = rows.withColumn("row", F.monotonically_increasing_id())
-        spread = rows.join(sizes, self._same_part(rows, sizes)).select(*[rows[c] for c in rows.columns], (F.col("row") % F.col("files")).alias("file"))
+        # A hash of the row itself: a task that runs again sends each row to the same file.
+        rows = rows.withColumn("hash", F.xxhash64(*rows.columns))
+        spread = rows.join(sizes, self._same_part(rows, sizes)).select(*[rows[c] for c in rows.columns], F.pmod("hash", "files").alias("file"))
         folder = f"{self.path}/merged/merge={merge}"
-        (spread.repartition(*self.partition_by, "file").drop("row", "file").write.option("compression", self.compression)
+        (spread.repartition(*self.partition_by, "file").drop("hash", "file").write.option("compression", self.compression)
          .format(self.file_format).partitionBy(*self.partition_by).save(folder))
         parts = StructType([self.schema[c] for c in self.partition_by])
         # One task writes one file, which appears as a whole or not at all.
