@@ -20,6 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 #: Bytes of rows that a merged file holds at most.
 FILE_BYTES = 1 << 27
+#: Batches of a keyed table after which it is merged, so that reading it doesn't slow down.
+MERGE_EVERY = 100
 
 
 class BatchTable:
@@ -35,7 +37,7 @@ class BatchTable:
     def _load(self, folder: str, schema: StructType, file_format: str) -> DataFrame:
         """A folder's rows and their ``file``; none before the first write."""
         try:
-            return self.spark.read.schema(schema).format(file_format).load(f"{self.path}/{folder}").withColumn("file", F.input_file_name())
+            return self.spark.read.schema(schema).format(file_format).load(f"{self.path}/{folder}").withColumn("file", F.col("_metadata.file_path"))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -50,26 +52,33 @@ class BatchTable:
          .option("compression", self.compression).format(self.file_format).partitionBy(*self.partition_by)
          .save(f"{self.path}/batches/batch={batch_id}"))
 
-    def _merges(self) -> DataFrame:
-        """Per partition, the folder of its last merge and the last batch that it covers."""
+    def _merges(self) -> tuple[DataFrame, list[str], int]:
+        """Per partition, the folder of its last merge; these folders; and the last batch merged, -1 before the first merge.
+
+        A merge covers all partitions with new rows, so only batches after the last merge are left to read.
+        """
         parts = [self.schema[c] for c in self.partition_by]
         done = self._load("merges", StructType(parts).add("merge", "string").add("through", "long"), "json")
-        return done.groupBy(*self.partition_by).agg(F.max_by("merge", "through").alias("last_merge"), F.max("through").alias("through"))
+        last = done.groupBy(*self.partition_by).agg(F.max_by("merge", "through").alias("last_merge"), F.max("through").alias("through"))
+        folders = last.select("last_merge", "through").distinct().where("through is not null").collect()
+        return last, [f["last_merge"] for f in folders], max([f["through"] for f in folders], default=-1)
 
     def _same_part(self, a: DataFrame, b: DataFrame) -> Column:
-        return reduce(Column.__and__, [a[c].eqNullSafe(b[c]) for c in self.partition_by])
+        return reduce(Column.__and__, [a[c].eqNullSafe(b[c]) for c in self.partition_by], F.lit(True))
 
-    def _unmerged(self) -> DataFrame:
-        rows = self._load("batches", self._columns(batch="long"), self.file_format)
-        merges = self._merges()
-        return rows.join(merges, self._same_part(rows, merges), "left").where("through is null or batch > through").select(
-            *[rows[c] for c in self.schema.fieldNames()], "batch", "file")
+    def _batches_after(self, batch: int) -> DataFrame:
+        # A plain value to compare with: Spark then lists and reads the folders of later batches only.
+        return self._load("batches", self._columns(batch="long"), self.file_format).where(F.col("batch") > batch)
 
     def _all_rows(self) -> DataFrame:
-        stored = self._load("merged", self._columns(batch="long", merge="string"), self.file_format)
-        merges = self._merges()
-        merged = stored.join(merges, self._same_part(stored, merges) & (stored["merge"] == merges["last_merge"]))
-        return merged.select(*[stored[c] for c in self.schema.fieldNames()], "batch", "file").union(self._unmerged())
+        merges, folders, through = self._merges()
+        columns = [*self.schema.fieldNames(), "batch", "file"]
+        new = self._batches_after(through).select(*columns)
+        if not folders:
+            return new
+        stored = self._load("merged", self._columns(batch="long", merge="string"), self.file_format).where(F.col("merge").isin(folders))
+        merged = stored.join(merges, self._same_part(stored, merges) & (stored["merge"] == merges["last_merge"]), "left_semi")
+        return merged.select(*columns).union(new)
 
     def rows(self) -> DataFrame:
         """All rows, each once, with the ``batch`` that wrote it."""
@@ -80,9 +89,9 @@ class BatchTable:
         return self._all_rows().groupBy(*self.partition_by, "file").agg(F.count("*").alias("rows"))
 
     def last_batch(self) -> int:
-        """The latest batch, or -1 before the first one."""
+        """The latest batch, or -1 before the first one; merged ones count when their folders have expired."""
         last = self._load("batches", StructType().add("batch", "long"), self.file_format).agg(F.max("batch")).first()[0]
-        return -1 if last is None else last
+        return max(-1 if last is None else last, self._merges()[2])
 
     def snapshot(self) -> DataFrame:
         """The rows of the latest batch alone: the current state where each batch writes all of it."""
@@ -93,10 +102,17 @@ class BatchTable:
         """The rows that a merge keeps: here, all."""
         return rows
 
-    def merge(self, row_bytes: Column | None = None) -> None:
-        """Rewrite each partition with new batches as files of FILE_BYTES; ``row_bytes`` is the size of a row (100 by default)."""
-        last, merge = self.last_batch(), uuid.uuid4().hex
-        touched = self._unmerged().where(F.col("batch") <= last).select(*self.partition_by).distinct()
+    def merge(self, through: int | None = None, row_bytes: Column | None = None) -> None:
+        """Rewrite each partition with new batches as files of FILE_BYTES; ``row_bytes`` is the size of a row (100 by default).
+
+        ``through`` is the last batch to merge, by default the latest.  It and all before it must be finished:
+        what a merged batch writes afterwards is never read.
+        """
+        last, merge = self.last_batch() if through is None else through, uuid.uuid4().hex
+        before = self._merges()[2]
+        if last <= before:
+            return
+        touched = self._batches_after(before).where(F.col("batch") <= last).select(*self.partition_by).distinct()
         rows = self.rows().where(F.col("batch") <= last)
         rows = self.current(rows.join(touched, self._same_part(rows, touched), "left_semi"))
         size = F.sum(F.lit(100) if row_bytes is None else row_bytes)
@@ -117,7 +133,7 @@ class KeyedTable(BatchTable):
     """The latest row of each key: a batch writes the rows of the keys that it changes.
 
     Rows are partitioned by those key columns named in ``partition_by`` and spread over ``slots``
-    partitions each; a merge rewrites those with changes.  Rows also
+    partitions each; a merge, once in MERGE_EVERY batches, rewrites those with changes.  Rows also
     hold ``updatetime``, the time of their last change.
     """
 
@@ -127,7 +143,12 @@ class KeyedTable(BatchTable):
         self.keys, self.slots = list(keys), slots
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace the rows of the keys in ``rows`` (one row each) and add new keys."""
+        """Replace the rows of the keys in ``rows`` (one row each) and add new keys.
+
+        Batches are written one after the other, so all before this one are finished and can be merged.
+        """
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            self.merge(batch_id - 1)
         slot = F.pmod(F.hash(*self.keys), F.lit(self.slots))
         self.write(batch_id, rows.withColumns({"updatetime": F.current_timestamp(), "slot": slot}))
 

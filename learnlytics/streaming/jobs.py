@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from learnlytics.functions import utc_day_of
 from learnlytics.operators import activity, events, geo
@@ -311,8 +312,14 @@ class RawArchive(BatchTable):
         )
 
     def compact(self) -> None:
-        """Merge the small files of each topic and day with new messages, also while the stream runs."""
-        self.merge(F.coalesce(F.octet_length("value"), F.lit(0)))
+        """Merge the small files of each topic and day with new messages, also while the stream runs.
+
+        Only batches that the stream's checkpoint lists as committed are merged: another may be half written.
+        """
+        commits = self._load("_checkpoint/commits", StructType().add("value", "string"), "text")
+        done = commits.agg(F.max(F.regexp_extract("file", r"(\d+)$", 1).try_cast("long"))).first()[0]
+        if done is not None:
+            self.merge(done, F.coalesce(F.octet_length("value"), F.lit(0)))
 
     def read(self) -> DataFrame:
         """``topic, dt, value`` of every message archived."""

@@ -1,5 +1,6 @@
 """Event cleaners, playback intervals and the stream jobs' restarts and replays."""
 
+import glob
 import os
 import shutil
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from learnlytics.operators import activity, events, geo
 from learnlytics.sources.messages import read_messages, stream_messages
+from learnlytics.streaming import batches
 from learnlytics.streaming.batches import KeyedTable
 from learnlytics.streaming.jobs import LearnJob, RawArchive, RegisterJob, archive_stream
 
@@ -150,6 +152,41 @@ def test_batches_write_only_what_they_change(spark, scratch):
     assert again.read(with_time=True).where("updatetime is null").count() == 0
 
 
+def test_keyed_tables_merge_themselves(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 3)
+    path = os.path.join(scratch, "t")
+    table = KeyedTable(spark, path, "k string, num bigint", ["k"])
+    for batch in range(8):
+        table.upsert(batch, spark.createDataFrame([("all", batch), (f"k{batch}", batch)], "k string, num bigint"))
+    expected = [("all", 7), *[(f"k{batch}", batch) for batch in range(8)]]
+    assert keyed(table.read()) == expected
+    # Batches 0 to 5 are merged, so reading skips their files, spoilt here, and those of the first merge.
+    first = min(glob.glob(os.path.join(path, "merged", "*")), key=os.path.getmtime)
+    for folder in [first, *[os.path.join(path, "batches", f"batch={batch}") for batch in range(6)]]:
+        for file in glob.glob(f"{folder}/**/*.parquet", recursive=True):
+            with open(file, "wb") as spoilt:
+                spoilt.write(b"not a table")
+    assert keyed(table.read()) == expected
+    for batch in range(8):
+        shutil.move(os.path.join(path, "batches", f"batch={batch}"), os.path.join(scratch, f"expired-{batch}"))
+    assert table.last_batch() == 5
+
+
+def test_half_written_batches_are_not_merged(spark, small_dir, scratch):
+    split_table(os.path.join(small_dir, "quiz_msgs.parquet"), os.path.join(scratch, "all"), 2)
+    archive = RawArchive(spark, os.path.join(scratch, "archive"))
+    archive.compact()  # nothing to merge yet
+    archive.start({"t": stream_messages(spark, os.path.join(scratch, "all"), 1)}, {"availableNow": True}).awaitTermination()
+    before = archive.read().count()
+    # Made-up rows: a crash leaves one of two, and the stream writes the batch again when it restarts.
+    rows = [("x", "t", "20190720"), ("y", "t", "20190720")]
+    schema = "value string, topic string, dt string"
+    archive.write(2, spark.createDataFrame(rows[:1], schema))
+    archive.compact()
+    archive.write(2, spark.createDataFrame(rows, schema))
+    assert archive.read().count() == before + 2 and archive.read().where("value in ('x', 'y')").count() == 2
+
+
 def test_archive_keeps_every_message_once(spark, small_dir, scratch):
     split_table(os.path.join(small_dir, "quiz_msgs.parquet"), os.path.join(scratch, "all"), 4)
     incoming = os.path.join(scratch, "incoming")
