@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from learnlytics.llm.store import save, shuffle_files_removed
 
 #: Any difference of two positions is, modulo PERIOD, one of two members of COVER.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
-#: Text of a block, and names that one task sorts, in bytes; a Python worker needs about 30 times the larger.
+#: Least text of a block, and names that one task sorts, in bytes; a Python worker needs about 30 times the latter.
 BLOCK_BYTES, SORT_BYTES = 1_000_000, 6_000_000
 #: Positions named at a time, and the stretch whose names all others are made of.
 SLICE, BASE = 1 << 14, 81
@@ -152,9 +153,8 @@ def _ask(step: int, min_bytes: int, tasks: int):
             new = _changes(names)
             twice = np.diff(np.r_[np.flatnonzero(new), len(names)]) > 1
             names = names[new]
-            cuts = np.searchsorted(names, _range_starts(tasks))
-            rows = [(t, number, names[a:b].astype(width).tobytes(), np.packbits(twice[a:b]).tobytes())
-                    for t, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(names)], strict=True)) if b > a]
+            rows = [(task, number, names[a:b].astype(width).tobytes(), np.packbits(twice[a:b]).tobytes())
+                    for task, (a, b) in _ranges(names, tasks).items()]
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=["task", "block", "names", "twice"])
 
     return ask
@@ -167,8 +167,11 @@ def _changes(ordered: np.ndarray) -> np.ndarray:
     return new
 
 
-def _range_starts(tasks: int) -> np.ndarray:
-    return np.array([(t << 64) // tasks for t in range(tasks)], np.uint64)
+def _ranges(names: np.ndarray, tasks: int) -> dict[int, tuple[int, int]]:
+    """Which stretch of sorted names each sort task gets, for those that get any; tasks have equal shares of all numbers."""
+    task = (names >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+    starts = np.flatnonzero(_changes(task))
+    return dict(zip(task[starts].tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(names)], strict=True), strict=True))
 
 
 def _answer(step: int):
@@ -205,10 +208,10 @@ def _locate(step: int, min_bytes: int, tasks: int):
                 names = position_names(block.body, positions, length)
                 distinct = np.sort(names)
                 distinct = distinct[_changes(distinct)]
-                cuts = [*np.searchsorted(distinct, _range_starts(tasks)), len(distinct)]
+                ranges = _ranges(distinct, tasks)
                 flags = np.zeros((2, len(distinct)), bool)
                 for answer in flags_of[number]:
-                    a, b = cuts[answer["task"]], cuts[answer["task"] + 1]
+                    a, b = ranges[answer["task"]]
                     bits = np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=2 * (b - a))
                     flags[:, a:b] = bits.reshape(2, b - a)
                 repeated, first = distinct[flags[0]], flags[1][flags[0]]
@@ -246,32 +249,41 @@ def _finish(min_bytes: int, schema: StructType, text: bool):
     return finish
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, as_text: bool = False) -> DataFrame:
+def _block_bytes(size: int, sort_bytes: int) -> int:
+    """Text of a block: each may send names to every sort task, so blocks grow with the root of the input, up to a task's memory."""
+    return min(max(BLOCK_BYTES, 45 * isqrt(size)), max(BLOCK_BYTES, sort_bytes))
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, as_text: bool = False, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """Cut from each ``text`` all bytes covered by a ``min_bytes`` string that also starts elsewhere.
 
     Matches lie within one text; they may overlap and may be in the same text.  All
     copies go, the first one too, judged on the texts as given.  Returns the columns
     of ``docs`` except ``text``, with ``_kept`` (the bytes left, joined; with ``as_text`` a
     string without characters cut in two) and ``_spans`` (``start, length`` of each run
-    of removed bytes).  Null texts count as empty.  The blocks are a table of the
-    warehouse that is dropped at the end.
+    of removed bytes).  Null texts count as empty; repeated rows stay rows of their own.  The
+    blocks are a table of the warehouse that is dropped at the end.
+
+    ``sort_bytes`` bounds the names that a task sorts.  With more memory for each Python worker, a larger
+    value saves messages between blocks and sorts, whose number grows faster than the input.
     """
     spark = docs.sparkSession
     carried = [c for c in docs.columns if c.lower() != "text"]
-    rows = docs.select(*[f"`{c}`" for c in carried], F.col("text").cast("binary").alias("_bytes"))
+    # Rows are numbered as written, so a task that runs again numbers them alike, and equal rows spread over all blocks.
+    rows = save(docs.select(*[f"`{c}`" for c in carried], F.col("text").cast("binary").alias("_bytes")), "texts")
     size = rows.agg(F.coalesce(F.sum(F.octet_length("_bytes")), F.lit(0))).first()[0]
-    n_blocks = size // BLOCK_BYTES + 1
+    n_blocks = size // _block_bytes(size, sort_bytes) + 1
     buckets = min(n_blocks, 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    number = F.pmod(F.xxhash64("_bytes", *[f"`{c}`" for c in carried]), F.lit(n_blocks))
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
     name = f"text_blocks_{uuid.uuid4().hex}"
     with shuffle_files_removed(spark):
-        (rows.select(number.alias("block"), F.struct(*rows.columns).alias("doc")).groupBy("block")
+        (rows.select(number.alias("block"), F.struct(*[f"`{c}`" for c in rows.columns]).alias("doc")).groupBy("block")
          .agg(F.collect_list("doc").alias("docs"))
          .write.bucketBy(buckets, "block").saveAsTable(name))
     blocks = spark.table(name)
     sampled = size * len(COVER) // PERIOD
     for step, names_bytes in enumerate((4 * sampled, 8 * sampled, size)):
-        tasks = names_bytes // SORT_BYTES + 1
+        tasks = names_bytes // sort_bytes + 1
         asked = blocks.mapInArrow(_ask(step, min_bytes, tasks), "task long, block long, names binary, twice binary")
         flags = asked.groupBy("task").applyInArrow(_answer(step), "task long, block long, flags binary")
         flags = save(flags.groupBy("block").agg(F.collect_list(F.struct("task", "flags")).alias("flags")), "repeat-flags")

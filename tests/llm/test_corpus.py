@@ -160,22 +160,40 @@ def test_components_of_a_path(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
-def test_repeats_equal_brute_force(docs, texts):
-    data = {k: (t or "").encode() for k, t in texts.items()}
-    seen = collections.Counter(b[i:i + 200] for b in data.values() for i in range(len(b) - 199))
-    got = {r.doc_id: r for r in repeats.repeat_report(docs).collect()}
-    for k, b in data.items():
+def without_repeats(data):
+    """Per text, in order: its bytes, those removed, runs removed, and the hash of the rest."""
+    seen = collections.Counter(b[i:i + 200] for b in data for i in range(len(b) - 199))
+    for b in data:
         gone = np.zeros(len(b), bool)
         for i in range(len(b) - 199):
             if seen[b[i:i + 200]] > 1:
                 gone[i:i + 200] = True
         left = np.frombuffer(b, np.uint8)[~gone].tobytes()
-        spans = int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
-        assert tuple(got[k]) == (k, len(b), int(gone.sum()), spans, hashlib.sha256(left).hexdigest())
+        yield len(b), int(gone.sum()), int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum()), hashlib.sha256(left).hexdigest()
+
+
+def test_repeats_equal_brute_force(docs, texts):
+    expected = without_repeats([(t or "").encode() for t in texts.values()])
+    got = {r.doc_id: r for r in repeats.repeat_report(docs).collect()}
+    for k, found in zip(texts, expected, strict=True):
+        assert tuple(got[k]) == (k, *found)
     assert set(repeats.remove_repeats(docs, as_text=True).columns) == {"doc_id", "lang", "source", "score", "_kept", "_spans"}
     assert repeats.repeat_report(docs.limit(0)).count() == 0
 
 
+def test_repeats_across_many_blocks_and_sorts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(repeats, "isqrt", lambda size: 0)
+    # Made-up texts: shared passages at many offsets, rows equal in every column, and a column that can't be hashed.
+    passages = [words(n, 50 + n) for n in (30, 45, 60)]
+    texts = [words(60 + k, 100 + k) + passages[k % 3] * (k % 5 < 2) + words(k, 200 + k) for k in range(60)] + [words(50, 7)] * 40
+    rows = [(min(k, 60), t, {"k": 1}) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, extra map<string, int>").repartition(3)
+    found = repeats.remove_repeats(df, sort_bytes=3000)
+    got = sorted((r.doc_id, sum(s["length"] for s in r._spans), len(r._spans), hashlib.sha256(r._kept).hexdigest()) for r in found.collect())
+    assert got == sorted((k, *e[1:]) for (k, _, _), e in zip(rows, without_repeats([t.encode() for t in texts]), strict=True))
+
+
 def test_every_difference_is_covered():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
