@@ -56,7 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     alone = docs.join(gone, same(gone), "left_anti").select(*_names(docs))
     repeated = first.where("n > 1")
     chosen = docs.join(repeated, same(repeated)).select(
-        repeated["text_key"], F.struct(*[docs[c] for c in _names(docs)]).alias("document")).groupBy("text_key").agg(F.min("document").alias("document"))
+        repeated["text_key"], F.struct(*[docs[c] for c in _names(docs)]).alias("document")).groupBy("text_key").agg(
+            F.min_by("document", F.to_json("document")).alias("document"))  # maps have no order, their JSON has
     return alone.union(chosen.select("document.*"))
 
 

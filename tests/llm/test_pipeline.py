@@ -48,6 +48,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted([(1, base), (5, other), (8, None), (None, "no id")], key=repr)
 
 
+def test_rows_may_hold_maps(spark):
+    docs = table_of(spark, [(1, words(300, 1)), (1, words(300, 1)), (2, words(300, 1)), (3, words(300, 2))])
+    docs = docs.withColumn("more", F.create_map(F.lit("k"), F.col("doc_id")))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, "").where("doc_id is not null")
+        assert {(r.doc_id, r.more["k"]) for r in docs.collect()} == {(1, 1), (3, 3)}
+
+
 def test_texts_that_share_the_smallest_id_both_stay(spark):
     one, two = words(300, 1), words(300, 2)
     docs = table_of(spark, [(5, one), (5, two), (6, two), (7, one), (7, one + " end")])
