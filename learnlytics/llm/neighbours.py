@@ -168,7 +168,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: i
     blocks = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(asked.count() // QUERY_BLOCK + 1)).alias("block")).agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
     everywhere = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    found = everywhere.repartition("shard").join(index, ["size", "shard"]).mapInArrow(_search(k), "query_id long, vec_id long, score double")
+    # Both sides are shuffled: one copy of the queries for each shard soon exceeds what a broadcast can hold, though their table looks small.
+    found = everywhere.hint("merge").join(index, ["size", "shard"]).mapInArrow(_search(k), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

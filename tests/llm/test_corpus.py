@@ -226,6 +226,15 @@ def test_neighbours_with_repeated_rows_in_several_shards(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_neighbours_never_broadcast_the_copies_of_queries(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df, shard_vectors=50)
+    assert found.count() == 1500
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_quality_keeps_normal_texts_and_drops_junk(spark):
     rows = [(k, words(80, k), "en", "a") for k in range(200)] + [(900, words(80, 7).replace(" ", "%%% "), "en", "a"), (901, "a b " * 60, "en", None), (902, None, None, None)]
     got = {r.doc_id: r for r in quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
