@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 _LEARNER = ["userid", "dn"]
 _FEATURES = ["x0", "x1", "x2", "x3"]
+#: Scores of coursewares for learners that one task adds up.
+TASK_ROWS = 1_000_000
 
 
 def active_days(answers: DataFrame) -> DataFrame:
@@ -67,21 +69,35 @@ def return_chances(days: DataFrame) -> DataFrame:
     return days.where(F.col("day") == F.lit(last)).select(*_LEARNER, (1 / (1 + F.exp(-_score(weights)))).alias("return_chance"))
 
 
-def recommend_coursewares(plays: DataFrame, most: int = 5) -> DataFrame:
+def recommend_coursewares(plays: DataFrame, most: int = 5, task_rows: int = TASK_ROWS) -> DataFrame:
     """Up to ``most`` coursewares that each learner hasn't watched, by what learners with similar viewing watched.
 
     Two coursewares are alike by the number of learners who watched both, over the root of the product of
     the numbers who watched each.  A courseware's score is its summed likeness to those that the learner watched.
     Returns ``userid, rk, cwareid, score``; equal scores go by ``cwareid``.
+
+    A few watched coursewares lead to very many scores.  Their number is estimated first, so that a task
+    handles about ``task_rows`` of them however small the tables look that they come from.
     """
     watched = plays.where("userid <> 0").select("userid", "cwareid").distinct()
-    learners = watched.groupBy("cwareid").agg(F.count(F.lit(1)).alias("n"))
+    # Learners who watched n coursewares link each of them to n, itself included.
+    linked = watched.withColumn("links", F.count(F.lit(1)).over(Window.partitionBy("userid")))
+    learners = linked.groupBy("cwareid").agg(F.count(F.lit(1)).alias("n"), F.sum("links").alias("links"))
+    scored = F.col("n") * F.least("links", F.lit(learners.count()))
+    tasks = (learners.agg(F.sum(scored)).first()[0] or 0) // task_rows + 1
+    learners = learners.select("cwareid", "n", (F.floor(scored / task_rows) + 1).alias("parts"))
+
     other = watched.select("userid", F.col("cwareid").alias("other"))
     # A learner gives a row per pair of coursewares: their number is bounded by the catalogue, and counts are partial sums per task.
-    both = watched.join(other, "userid").where("cwareid <> other").groupBy("cwareid", "other").agg(F.count(F.lit(1)).alias("both"))
-    likeness = both.join(learners, "cwareid").join(learners.select(F.col("cwareid").alias("other"), F.col("n").alias("m")), "other").select(
-        "cwareid", "other", (F.col("both") / F.sqrt(F.col("n") * F.col("m"))).alias("likeness"))
-    scores = other.join(likeness, "other").groupBy("userid", "cwareid").agg(F.round(F.sum("likeness"), 6).cast("decimal(18,6)").alias("score"))
-    unseen = scores.join(watched, ["userid", "cwareid"], "left_anti").where("score > 0")
-    ranked = unseen.withColumn("rk", F.row_number().over(Window.partitionBy("userid").orderBy(F.desc("score"), "cwareid")))
+    both = watched.join(other, "userid").groupBy("cwareid", "other").agg(F.count(F.lit(1)).alias("both"))
+    of_other = learners.select(F.col("cwareid").alias("other"), F.col("n").alias("m"), "parts")
+    likeness = both.join(learners.select("cwareid", "n"), "cwareid").join(of_other, "other").select(
+        "cwareid", "other", (F.col("both") / F.sqrt(F.col("n") * F.col("m"))).alias("likeness"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    # The learners of a popular courseware are dealt into parts, each with a copy of its likenesses.
+    dealt = other.join(of_other, "other").select("userid", "other", F.pmod(F.xxhash64("userid"), "parts").alias("part"))
+    pairs = dealt.repartition(tasks, "other", "part").join(likeness.repartition(tasks, "other", "part"), ["other", "part"])
+    scores = pairs.select("userid", "cwareid", "likeness", (F.col("cwareid") == F.col("other")).alias("seen")).repartition(tasks, "userid").groupBy(
+        "userid", "cwareid").agg(F.round(F.sum("likeness"), 6).cast("decimal(18,6)").alias("score"), F.bool_or("seen").alias("seen"))
+    ranked = scores.where("not seen and score > 0").withColumn("rk", F.row_number().over(Window.partitionBy("userid").orderBy(F.desc("score"), "cwareid")))
     return ranked.where(F.col("rk") <= most).select("userid", "rk", "cwareid", "score")
