@@ -212,12 +212,14 @@ def answer_detail(answers: DataFrame, dims: QuizDims) -> DataFrame:
         "questag": "question_questag", "vanalysisaddr": "question_vanalysisaddr",
         "difficulty": "question_difficulty", "description": "question_description",
         "splitscoretype": "question_splitscoretype", "optnum": "question_optnum"})
+    # A join that shuffles moves everything joined before it: narrow tables come first, long question
+    # texts late, and chapters, which repeat an answer for each of their point questions, last.
     return (
         fact.join(course, ["sitecourseid", *DAY_SITE])
-        .join(chapter, ["chapterid", *DAY_SITE])
         .join(major, ["majorid", *DAY_SITE])
         .join(paper, ["paperviewid", *DAY_SITE])
         .join(question, ["questionid", *DAY_SITE])
+        .join(chapter, ["chapterid", *DAY_SITE])
         .select(*ANSWER_DETAIL_COLUMNS)
     )
 

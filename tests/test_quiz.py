@@ -60,6 +60,13 @@ def test_detail_reports_match_the_expanded_table(spark, small_dir):
     assert len(detail.columns) == 119
 
 
+def test_detail_repeats_answers_for_point_questions_last(spark, small_dir):
+    logs = RawLogs(spark, small_dir)
+    plan = quiz.answer_detail(quiz_plans._answers(logs), quiz_plans.quiz_dims(logs))._jdf.queryExecution().optimizedPlan().toString()
+    outermost = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "chapterid" in outermost
+
+
 def test_top_scores_rank_without_gaps(spark, small_dir):
     logs = RawLogs(spark, small_dir)
     dims = quiz_plans.quiz_dims(logs)
